@@ -1,0 +1 @@
+"""DuckDB reference SQL of the jobs, one file per job."""
