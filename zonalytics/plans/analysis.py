@@ -18,7 +18,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonalytics.operators import clean, indicators
+from zonalytics.operators import autocorrelation, clean, geometry, indicators, weights
 from zonalytics.sources import zones as zone_source
 from zonalytics.sources.tables import TableSet
 
@@ -153,6 +153,108 @@ class ZoneAnalysis:
     def indicator_table(self, year: int | None = None) -> DataFrame:
         return indicators.long_indicators(self.zone_table(year), self.categories)
 
+    # ---- geometry and weights ------------------------------------------------
+    @property
+    def measures(self) -> DataFrame:
+        """Projected area and centroids of every usable feature."""
+        return self.stage("measures", lambda: geometry.zone_geometry_measures(self.features))
+
+    @property
+    def spatial_features(self) -> DataFrame:
+        """Kept features (outliers dropped) with a usable geometry."""
+        return self.kept_features.where(F.col("usable"))
+
+    @property
+    def spatial_zone_ids(self) -> DataFrame:
+        return self.stage("spatial_zone_ids", lambda: self.spatial_features.select("zone_id"))
+
+    @property
+    def queen(self) -> DataFrame:
+        return self.stage("queen", lambda: weights.queen_neighbors(self.spatial_features))
+
+    @property
+    def islands(self) -> DataFrame:
+        return self.stage("islands", lambda: weights.islands(self.spatial_zone_ids, self.queen))
+
+    @property
+    def knn(self) -> DataFrame:
+        return self.stage(
+            "knn",
+            lambda: weights.knn_neighbors(
+                self.measures.join(self.spatial_zone_ids, "zone_id", "left_semi"), self.config.knn_k
+            ),
+        )
+
+    @property
+    def scheme(self) -> str:
+        return self.stage("scheme", lambda: "queen" if self.islands.isEmpty() else "knn", persist=False)
+
+    @property
+    def weights(self) -> DataFrame:
+        """Row-standardised analysis graph: Queen, or KNN for all when any island exists."""
+
+        def build() -> DataFrame:
+            edges = self.queen if self.scheme == "queen" else self.knn.select("src", "dst")
+            return weights.row_standardize(edges).withColumn("scheme", F.lit(self.scheme))
+
+        return self.stage("weights", build)
+
+    # ---- autocorrelation -----------------------------------------------------
+    @property
+    def variables(self) -> list[str]:
+        """Tested variables: the composite index, then each category's rate."""
+        return ["composite_index"] + list(self.categories)
+
+    @property
+    def spatial_values(self) -> DataFrame:
+        """(zone_id, y) for the zones of the weights: index and rates as one vector."""
+
+        def build() -> DataFrame:
+            zt = self.zone_table()
+            cols = [F.col("composite_index")] + [F.col(indicators.rate_col(c)) for c in self.categories]
+            return zt.join(self.spatial_zone_ids, "zone_id", "left_semi").select(
+                "zone_id", F.array(*[c.cast("double") for c in cols]).alias("y")
+            )
+
+        return self.stage("spatial_values", build)
+
+    @property
+    def moran(self) -> DataFrame:
+        """Global Moran's I with its permutation test, one row per variable."""
+        return self.stage(
+            "moran",
+            lambda: autocorrelation.moran_permutation_test(
+                self.spatial_values,
+                self.weights,
+                self.variables,
+                self.config.permutations,
+                self.config.alpha,
+                self.config.seed,
+            ),
+        )
+
+    @property
+    def moran_observed(self) -> DataFrame:
+        return self.stage(
+            "moran_observed", lambda: autocorrelation.moran_global(self.spatial_values, self.weights, self.variables)
+        )
+
+    @property
+    def local_moran(self) -> DataFrame:
+        """(zone_id, variable, lisa_i, quadrant, lisa_p, hotspot) for every variable."""
+
+        def build() -> DataFrame:
+            stats = autocorrelation.lisa(self.spatial_values, self.weights, self.variables)
+            pvals = autocorrelation.lisa_permutation_test(
+                self.spatial_values, self.weights, self.variables, self.config.permutations, self.config.seed
+            )
+            joined = stats.join(pvals, ["zone_id", "variable"], "left")
+            return joined.withColumn(
+                "hotspot", autocorrelation.hotspot_label(F.col("quadrant"), F.col("lisa_p"), self.config.alpha)
+            )
+
+        return self.stage("local_moran", build)
+
 
 _CACHE: dict[tuple[str, str], ZoneAnalysis] = {}
 _CACHE_LOCK = threading.Lock()

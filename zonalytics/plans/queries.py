@@ -162,3 +162,149 @@ def yearly_composite_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---- geometry and weights -----------------------------------------------------
+
+
+def usable_geometries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _a(spark, tables_dir).features.select("zone_id", "usable", "reason")
+
+
+def reproject_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from zonalytics.operators.geometry import vertex_table
+
+    return vertex_table(_a(spark, tables_dir).features)
+
+
+def zone_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _a(spark, tables_dir).measures.select("zone_id", "centroid_x", "centroid_y", "centroid_lon", "centroid_lat")
+
+
+def zone_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _a(spark, tables_dir).measures.select("zone_id", "area_km2")
+
+
+def queen_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _a(spark, tables_dir).queen
+
+
+def row_standardized_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from zonalytics.operators.weights import row_standardize
+
+    return row_standardize(_a(spark, tables_dir).queen)
+
+
+def island_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _a(spark, tables_dir).islands
+
+
+def knn_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _a(spark, tables_dir).knn
+
+
+def spatial_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _a(spark, tables_dir).weights.select("src", "dst", "weight", "scheme")
+
+
+def weights_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    a = _a(spark, tables_dir)
+    n = a.spatial_zone_ids.count()
+    edges = a.queen.count()
+    isl = a.islands.count()
+    return spark.createDataFrame(
+        [(n, edges, edges / n if n else None, 100.0 * edges / (n * n) if n else None, isl)],
+        "n bigint, edges bigint, mean_neighbors double, pct_nonzero double, islands bigint",
+    )
+
+
+def spatial_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from zonalytics.operators.weights import spatial_lag as lag_of
+
+    a = _a(spark, tables_dir)
+    values = a.zone_table().select("zone_id", "composite_index")
+    lag = lag_of(values, a.weights, "composite_index")
+    return values.join(lag, "zone_id").select("zone_id", "composite_index", "lag")
+
+
+# ---- autocorrelation -----------------------------------------------------------
+
+
+def moran_global(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _a(spark, tables_dir).moran_observed.where(F.col("variable") == "composite_index").select(
+        "n", "s0", "moran_i", "expected_i"
+    )
+
+
+def moran_permutation_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _a(spark, tables_dir).moran.where(F.col("variable") == "composite_index").select(
+        "moran_i", "expected_i", "p", "z", "significant", "sign"
+    )
+
+
+def moran_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _a(spark, tables_dir).moran.where(F.col("variable") != "composite_index").select(
+        F.col("variable").alias("category"), "moran_i", "p", "z", F.coalesce("significant", F.lit(False)).alias("significant")
+    )
+
+
+def defined_category_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return moran_by_category(spark, tables_dir).where(F.col("moran_i").isNotNull())
+
+
+def rates_with_category_moran(spark: SparkSession, tables_dir: str) -> DataFrame:
+    a = _a(spark, tables_dir)
+    stats = moran_by_category(spark, tables_dir).select("category", "moran_i", "significant")
+    return a.indicator_table().select("zone_id", "category", "rate").join(F.broadcast(stats), "category", "left").select(
+        "zone_id", "category", "rate", "moran_i", "significant"
+    )
+
+
+def moran_scatter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from zonalytics.operators.autocorrelation import moran_scatter as scatter
+
+    a = _a(spark, tables_dir)
+    values = a.spatial_values.select("zone_id", F.array(F.col("y")[0]).alias("y"))
+    return scatter(values, a.weights)
+
+
+def _local(spark: SparkSession, tables_dir: str, variable: str | None = "composite_index") -> DataFrame:
+    lm = _a(spark, tables_dir).local_moran
+    if variable is None:
+        return lm.where(F.col("variable") != "composite_index")
+    return lm.where(F.col("variable") == variable)
+
+
+def local_moran(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _local(spark, tables_dir).select("zone_id", "lisa_i", "quadrant")
+
+
+def local_moran_pvalues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _local(spark, tables_dir).select("zone_id", "lisa_p")
+
+
+def hotspot_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _local(spark, tables_dir).select("zone_id", "quadrant", "lisa_p", "hotspot")
+
+
+def category_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _local(spark, tables_dir, None).select(
+        F.col("variable").alias("category"), "zone_id", "lisa_i", "quadrant", "lisa_p", "hotspot"
+    )
+
+
+def hotspot_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zone table with the local statistic, p-value and hotspot class of the index."""
+    a = _a(spark, tables_dir)
+    local = _local(spark, tables_dir)
+    zt = a.zone_table().select("zone_id", "zone", "composite_index")
+    return zt.join(local, "zone_id").select(
+        "zone_id",
+        "zone",
+        "composite_index",
+        "lisa_i",
+        "quadrant",
+        "lisa_p",
+        (F.col("lisa_p") < F.lit(a.config.alpha)).alias("lisa_significant"),
+        "hotspot",
+    )
