@@ -16,10 +16,16 @@ from pyspark.sql import functions as F
 from zonalytics.session import cut_lineage
 
 
-def dense_index(df: DataFrame, key: str, out: str = "pos") -> DataFrame:
-    """Add ``out`` = 0-based rank of ``key`` (unique) in ascending order."""
+def dense_index(df: DataFrame, key, out: str = "pos") -> DataFrame:
+    """Add ``out`` = 0-based position in ascending order of ``key``.
+
+    ``key`` is a column name or a list of sort columns that together are
+    unique.  A range-partitioned sort puts rows in global order; each
+    partition's offset comes from one small count per partition.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
     parts = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
-    ordered = cut_lineage(df.repartitionByRange(parts, key).sortWithinPartitions(key))
+    ordered = cut_lineage(df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys))
     tagged = ordered.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
     counts = sorted((r["_pid"], r["n"]) for r in tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect())
     offsets: list = []

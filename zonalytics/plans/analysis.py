@@ -14,12 +14,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonalytics.operators import autocorrelation, clean, geometry, indicators, weights
+from zonalytics.operators import autocorrelation, clean, clustering, geometry, indicators, weights
 from zonalytics.sources import zones as zone_source
+from zonalytics.session import cut_lineage
 from zonalytics.sources.tables import TableSet
 
 
@@ -67,7 +67,9 @@ class ZoneAnalysis:
             if name not in self._stages:
                 value = build()
                 if persist and isinstance(value, DataFrame):
-                    value = value.persist(StorageLevel.MEMORY_AND_DISK)
+                    # A reliable checkpoint both survives lost executors and
+                    # keeps later plans small: they start from this table.
+                    value = cut_lineage(value)
                 self._stages[name] = value
             return self._stages[name]
 
@@ -255,6 +257,234 @@ class ZoneAnalysis:
 
         return self.stage("local_moran", build)
 
+    # ---- clustering ------------------------------------------------------------
+    @property
+    def cluster_columns(self) -> list[str]:
+        return self.rate_columns + ["centroid_x", "centroid_y"]
+
+    @property
+    def forest_columns(self) -> list[str]:
+        return self.rate_columns + ["area_km2", "composite_index"]
+
+    @property
+    def zone_attributes(self) -> DataFrame:
+        """Zone table with centroid and area attached (null for unusable shapes)."""
+        return self.stage(
+            "zone_attributes",
+            lambda: self.zone_table().join(
+                self.measures.select("zone_id", "centroid_x", "centroid_y", "area_km2"), "zone_id", "left"
+            ),
+        )
+
+    @property
+    def cluster_points(self) -> DataFrame:
+        """(zone_id, raw, features): z-scored rates and projected centroid."""
+        return self.stage("cluster_points", lambda: clustering.standardize(self.zone_attributes, self.cluster_columns))
+
+    @property
+    def forest_points(self) -> DataFrame:
+        """(zone_id, raw, features): z-scored rates, area and index."""
+        return self.stage("forest_points", lambda: clustering.standardize(self.zone_attributes, self.forest_columns))
+
+    @property
+    def distinct_points(self) -> int:
+        return self.stage("distinct_points", lambda: self.cluster_points.select("features").distinct().count(), persist=False)
+
+    @property
+    def kmeans_models(self) -> dict:
+        """k -> (inertia, centres) for every swept k (and the chosen one)."""
+
+        def build():
+            ks = [k for k in self.config.ks if k < self.distinct_points]
+            runs = clustering.KMeansRuns(
+                self.cluster_points, len(self.cluster_columns), ks, self.config.kmeans_starts, self.config.seed
+            )
+            return runs.best()
+
+        return self.stage("kmeans_models", build, persist=False)
+
+    def kmeans_fit(self, k: int) -> DataFrame:
+        """(zone_id, cluster) of the best start for k."""
+
+        def build() -> DataFrame:
+            models = self.kmeans_models
+            if k in models:
+                centres = models[k][1]
+            else:
+                centres = clustering.KMeansRuns(
+                    self.cluster_points, len(self.cluster_columns), [k], self.config.kmeans_starts, self.config.seed
+                ).best()[k][1]
+            return clustering.kmeans_labels(self.cluster_points, centres, len(self.cluster_columns))
+
+        return self.stage(f"kmeans:{k}", build)
+
+    @property
+    def sweep(self) -> DataFrame:
+        """(k, inertia, silhouette) for each k below the number of distinct points."""
+
+        def build() -> DataFrame:
+            dims = len(self.cluster_columns)
+            models = self.kmeans_models
+            ks = sorted(models)
+            if not ks:
+                return self.spark.createDataFrame([], "k int, inertia double, silhouette double")
+            labelled = [self.kmeans_fit(k).withColumn("k", F.lit(k)) for k in ks]
+            all_labels = labelled[0]
+            for lab in labelled[1:]:
+                all_labels = all_labels.unionByName(lab)
+            sil = clustering.silhouette(self.cluster_points, all_labels, dims, ["k"])
+            means = sil.groupBy("k").agg(F.avg("silhouette").alias("silhouette"))
+            inert = self.spark.createDataFrame([(k, float(models[k][0])) for k in ks], "k int, inertia double")
+            return inert.join(means, "k").select(F.col("k").cast("int").alias("k"), "inertia", "silhouette")
+
+        return self.stage("sweep", build)
+
+    @property
+    def chosen_k(self) -> DataFrame:
+        return self.stage("chosen_k", lambda: clustering.select_k(self.sweep, self.config.min_k))
+
+    @property
+    def k(self) -> int:
+        return self.stage("k", lambda: self.chosen_k.collect()[0]["k"], persist=False)
+
+    @property
+    def kmeans_labels(self) -> DataFrame:
+        return self.kmeans_fit(self.k)
+
+    @property
+    def silhouettes(self) -> DataFrame:
+        return self.stage(
+            "silhouettes",
+            lambda: clustering.silhouette(self.cluster_points, self.kmeans_labels, len(self.cluster_columns)),
+        )
+
+    @property
+    def profiles(self) -> DataFrame:
+        return self.stage(
+            "profiles", lambda: clustering.cluster_profiles(self.zone_table(), self.kmeans_labels, self.rate_columns)
+        )
+
+    @property
+    def tiers(self) -> DataFrame:
+        """(zone_id, cluster, risk_tier)."""
+        return self.stage("tiers", lambda: clustering.risk_tiers(self.kmeans_labels, self.profiles))
+
+    @property
+    def close_pairs(self) -> DataFrame:
+        """Pairs of clustering points within the largest swept radius."""
+        from zonalytics.operators import neighbors
+
+        eps = max(list(self.config.dbscan_sweep) + [self.config.dbscan_eps])
+        pts = self.cluster_points.select(F.col("zone_id").alias("id"), F.col("features").alias("p"))
+        return self.stage("close_pairs", lambda: neighbors.pairs_within(pts, eps, len(self.cluster_columns)))
+
+    def dbscan(self, eps: float | None = None) -> DataFrame:
+        e = self.config.dbscan_eps if eps is None else eps
+        return self.stage(
+            f"dbscan:{e}",
+            lambda: clustering.dbscan(
+                self.cluster_points, len(self.cluster_columns), e, self.config.dbscan_min_samples, self.close_pairs
+            ),
+        )
+
+
+    @property
+    def ward_tree(self) -> DataFrame:
+        return self.stage("ward_tree", lambda: clustering.ward_linkage(self.cluster_points, len(self.cluster_columns)))
+
+    # ---- classification ----------------------------------------------------------
+    @property
+    def model_frame(self):
+        """((zone_id, vec, code, risk_tier), tier names) for the forests."""
+        from zonalytics.operators import classification
+
+        def build():
+            frame, names = classification.model_frame(self.forest_points, self.tiers)
+            return cut_lineage(frame), names
+
+        return self.stage("model_frame", build, persist=False)
+
+    @property
+    def forest(self):
+        """(predictions, model) of the balanced forest fitted on every zone."""
+        from zonalytics.operators import classification
+
+        def build():
+            frame, names = self.model_frame
+            pred, model = classification.forest_predict(
+                frame, names, len(self.forest_columns), self.config.forest_trees, self.config.forest_depth, self.config.seed
+            )
+            return cut_lineage(pred), model
+
+        return self.stage("forest", build, persist=False)
+
+    @property
+    def loo(self) -> DataFrame:
+        from zonalytics.operators import classification
+
+        def build() -> DataFrame:
+            frame, names = self.model_frame
+            rows = classification.loo_cross_validate(
+                frame, names, len(self.forest_columns), self.config.forest_trees, self.config.forest_depth,
+                self.config.seed, self.config.parallel_fits,
+            )
+            return self.spark.createDataFrame(
+                rows, "zone_id bigint, test_accuracy double, test_f1_macro double, train_accuracy double"
+            )
+
+        return self.stage("loo", build)
+
+    @property
+    def folds(self) -> DataFrame:
+        from zonalytics.operators import classification
+
+        return self.stage(
+            "folds",
+            lambda: classification.spatial_folds(
+                self.zone_table().select("zone_id"), self.tiers, self.weights, self.config.min_train,
+                self.config.min_train_classes,
+            ),
+        )
+
+    @property
+    def spatial_cv(self) -> DataFrame:
+        from zonalytics.operators import classification
+
+        def build() -> DataFrame:
+            frame, names = self.model_frame
+            rows = classification.spatial_cross_validate(
+                frame, names, self.folds, self.weights, len(self.forest_columns), self.config.spatial_trees,
+                self.config.spatial_depth, self.config.seed, self.config.parallel_fits,
+            )
+            hits = self.spark.createDataFrame(rows, "zone_id bigint, risk_tier string, predicted_tier string, hit int")
+            acc = sum(r[3] for r in rows) / len(rows) if rows else None
+            return hits.withColumn("accuracy_spatial", F.lit(acc).cast("double"))
+
+        return self.stage("spatial_cv", build)
+
+    @property
+    def cv_summary(self) -> DataFrame:
+        def build() -> DataFrame:
+            loo = self.loo
+            parts = [
+                loo.select(F.lit(name).alias("score"), F.col(col).alias("v"))
+                for name, col in (
+                    ("loo_test_accuracy", "test_accuracy"),
+                    ("loo_test_f1_macro", "test_f1_macro"),
+                    ("loo_train_accuracy", "train_accuracy"),
+                )
+            ]
+            parts.append(self.spatial_cv.select(F.lit("spatial_accuracy").alias("score"), F.col("hit").cast("double").alias("v")))
+            allv = parts[0]
+            for p in parts[1:]:
+                allv = allv.unionByName(p)
+            return allv.groupBy("score").agg(
+                F.count(F.lit(1)).alias("n_folds"), F.avg("v").alias("mean"), F.coalesce(F.stddev_pop("v"), F.lit(0.0)).alias("std")
+            )
+
+        return self.stage("cv_summary", build)
+
+
 
 _CACHE: dict[tuple[str, str], ZoneAnalysis] = {}
 _CACHE_LOCK = threading.Lock()

@@ -308,3 +308,513 @@ def hotspot_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("lisa_p") < F.lit(a.config.alpha)).alias("lisa_significant"),
         "hotspot",
     )
+
+
+# ---- clustering ------------------------------------------------------------------
+
+
+def standardized_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    a = _a(spark, tables_dir)
+    parts = []
+    for name, points, cols in (
+        ("cluster", a.cluster_points, a.cluster_columns),
+        ("forest", a.forest_points, a.forest_columns),
+    ):
+        cells = F.array(
+            *[
+                F.struct(F.lit(c).alias("feature"), F.col("raw")[i].alias("raw"), F.col("features")[i].alias("standardized"))
+                for i, c in enumerate(cols)
+            ]
+        )
+        parts.append(points.select("zone_id", F.lit(name).alias("feature_set"), F.inline(cells)))
+    return parts[0].unionByName(parts[1])
+
+
+def kmeans_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _a(spark, tables_dir).kmeans_labels.select("zone_id", "cluster")
+
+
+def silhouette_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sil = _a(spark, tables_dir).silhouettes
+    mean = sil.agg(F.avg("silhouette").alias("m")).collect()[0]["m"]
+    return sil.select("zone_id", "cluster", "silhouette", F.lit(mean).cast("double").alias("mean_silhouette"))
+
+
+def kmeans_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _a(spark, tables_dir).sweep
+
+
+def select_k(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _a(spark, tables_dir).chosen_k
+
+
+def cluster_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _a(spark, tables_dir).profiles.select(
+        F.col("cluster").cast("int").alias("cluster"), F.col("n_zones").cast("bigint").alias("n_zones"), *[
+            c for c in _a(spark, tables_dir).profiles.columns if c.startswith("mean_")
+        ]
+    )
+
+
+def risk_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _a(spark, tables_dir).tiers
+
+
+def k_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from zonalytics.operators.clustering import k_distance as kdist
+
+    a = _a(spark, tables_dir)
+    return kdist(a.cluster_points, len(a.cluster_columns), 3)
+
+
+def dbscan_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _a(spark, tables_dir).dbscan().select("zone_id", "cluster")
+
+
+def dbscan_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    a = _a(spark, tables_dir)
+    rows = []
+    for eps in a.config.dbscan_sweep:
+        r = a.dbscan(eps).agg(
+            F.count_distinct(F.when(F.col("cluster") >= 0, F.col("cluster"))).alias("c"),
+            F.count_if(F.col("cluster") < 0).alias("noise"),
+        ).collect()[0]
+        rows.append((float(eps), r["c"], r["noise"]))
+    return spark.createDataFrame(rows, "eps double, n_clusters bigint, n_noise bigint")
+
+
+# ---- classification ---------------------------------------------------------------
+
+
+def label_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from zonalytics.operators.classification import label_codes
+
+    coded, _ = label_codes(_a(spark, tables_dir).tiers)
+    return coded.select("zone_id", "risk_tier", "code")
+
+
+def class_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from zonalytics.operators.classification import class_weights as weights_of
+
+    return weights_of(_a(spark, tables_dir).tiers)
+
+
+def forest_risk_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _a(spark, tables_dir).forest[0]
+
+
+def feature_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from zonalytics.operators.classification import importances
+
+    a = _a(spark, tables_dir)
+    rows = importances(a.forest[1], a.forest_columns)
+    return spark.createDataFrame(rows, "feature string, importance double, rank int")
+
+
+def loo_cross_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _a(spark, tables_dir).loo
+
+
+def spatial_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _a(spark, tables_dir).folds
+
+
+def spatial_cross_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _a(spark, tables_dir).spatial_cv
+
+
+def cv_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _a(spark, tables_dir).cv_summary
+
+
+def validation_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    a = _a(spark, tables_dir)
+    s = {r["score"]: r["mean"] for r in a.cv_summary.collect()}
+    sil = a.chosen_k.collect()[0]["best_silhouette"]
+    acc_loo, acc_sp, f1 = s.get("loo_test_accuracy"), s.get("spatial_accuracy"), s.get("loo_test_f1_macro")
+    gap = None if acc_loo is None or acc_sp is None else acc_loo - acc_sp
+    row = (
+        acc_loo,
+        acc_sp,
+        sil,
+        f1,
+        gap,
+        None if gap is None else gap > 0.05,
+        None if gap is None else abs(gap) <= 0.05,
+        None if sil is None else sil > 0.5,
+        None if f1 is None else f1 > 0.75,
+    )
+    return spark.createDataFrame(
+        [row],
+        "accuracy_loo double, accuracy_spatial double, silhouette double, f1_macro double, gap double, "
+        "optimistic boolean, robust boolean, separated boolean, balanced boolean",
+    )
+
+
+def classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from zonalytics.operators.classification import classification_report as report
+
+    return report(_a(spark, tables_dir).forest[0])
+
+
+# ---- reporting --------------------------------------------------------------------
+
+
+def _wide(a: ZoneAnalysis) -> DataFrame:
+    """Zone rows with the rate columns as in the top-zones table (3 places)."""
+    zt = a.zone_table()
+    return zt.select(
+        "zone_id",
+        "zone",
+        "composite_index",
+        *[round_half_even(indicators.rate_col(c), 3).alias(indicators.rate_col(c)) for c in a.categories],
+    )
+
+
+def _matches(zone_col, text: str):
+    """Case-insensitive literal substring test; null names match only empty text."""
+    if text == "":
+        return F.lit(True)
+    return F.coalesce(F.lower(zone_col).contains(F.lit(text.lower())), F.lit(False))
+
+
+def ranking_table(
+    spark: SparkSession, tables_dir: str, text: str = "", key: str = "composite_index", ascending: bool = False
+) -> DataFrame:
+    """Top ten by index first, then searched, re-sorted by ``key`` and numbered."""
+    a = _a(spark, tables_dir)
+    top = top_zones(a.zone_table(), a.categories).drop("rank").where(_matches(F.col("zone"), text))
+    k = F.coalesce(F.col(key).cast("double"), F.lit(0.0))
+    order = [k.asc() if ascending else k.desc(), F.asc("zone_id")]
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"), *top.columns)
+
+
+def zone_search(spark: SparkSession, tables_dir: str, text: str = "alto") -> DataFrame:
+    a = _a(spark, tables_dir)
+    zones = a.zone_table().select("zone_id", "zone")
+    counts = zones.agg(F.count(F.lit(1)).alias("t"), F.count_if(_matches(F.col("zone"), text)).alias("m")).collect()[0]
+    return zones.where(_matches(F.col("zone"), text)).select(
+        "zone_id", "zone", F.lit(counts["m"]).cast("bigint").alias("n_matched"), F.lit(counts["t"]).cast("bigint").alias("n_total")
+    )
+
+
+def zone_profile(spark: SparkSession, tables_dir: str, names: Sequence[str] | None = None) -> DataFrame:
+    """Each tracked rate, index, hotspot class and risk tier of the named zones."""
+    from zonalytics.functions.text import fold_text
+
+    a = _a(spark, tables_dir)
+    if names is None:
+        wanted = [r["zone"] for r in top_zones(a.zone_table(), a.categories, 3).collect() if r["zone"] is not None]
+    else:
+        wanted = [fold_text(n) for n in names if n is not None]
+    long = a.indicator_table().where(F.col("zone").isin(wanted))
+    hot = _local(spark, tables_dir).select("zone_id", "hotspot")
+    return (
+        long.join(hot, "zone_id", "left")
+        .join(a.tiers.select("zone_id", "risk_tier"), "zone_id", "left")
+        .select(
+            "zone_id",
+            "zone",
+            "category",
+            F.coalesce("rate", F.lit(0.0)).alias("rate"),
+            "composite_index",
+            F.coalesce("hotspot", F.lit("Not significant")).alias("hotspot"),
+            "risk_tier",
+        )
+    )
+
+
+def _pct_of_category_max(a: ZoneAnalysis, scope: str) -> DataFrame:
+    if scope == "top10":
+        top = top_zones(a.zone_table(), a.categories)
+        cells = F.array(*[F.struct(F.lit(c).alias("category"), F.col(indicators.rate_col(c)).alias("rate")) for c in a.categories])
+        long = top.select("zone_id", F.inline(cells))
+    else:
+        long = a.indicator_table().select("zone_id", "category", "rate")
+    maxima = long.groupBy("category").agg(F.max("rate").alias("max_rate"))
+    joined = long.join(F.broadcast(maxima), "category")
+    pct = F.when(F.col("max_rate") == 0, F.lit(0.0)).otherwise(F.least(F.lit(100.0), 100.0 * F.col("rate") / F.col("max_rate")))
+    return joined.select("zone_id", "category", "rate", F.coalesce(pct, F.lit(0.0)).alias("pct"))
+
+
+def percent_of_category_max(spark: SparkSession, tables_dir: str, scope: str = "all") -> DataFrame:
+    return _pct_of_category_max(_a(spark, tables_dir), scope)
+
+
+def percent_of_zone_max(spark: SparkSession, tables_dir: str) -> DataFrame:
+    a = _a(spark, tables_dir)
+    zt = a.zone_table()
+    top = F.greatest(*[F.col(indicators.rate_col(c)) for c in a.categories])
+    cells = F.array(*[F.struct(F.lit(c).alias("category"), F.col(indicators.rate_col(c)).alias("rate")) for c in a.categories])
+    long = zt.select("zone_id", top.alias("zmax"), F.inline(cells))
+    pct = F.when(F.col("zmax") == 0, F.lit(0.0)).otherwise(100.0 * F.col("rate") / F.col("zmax"))
+    return long.select("zone_id", "category", "rate", F.coalesce(pct, F.lit(0.0)).alias("pct"))
+
+
+def dominant_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Highest-rate category per zone; ties go to the first in display order."""
+    a = _a(spark, tables_dir)
+    cells = F.array(
+        *[
+            F.struct(F.col(indicators.rate_col(c)).alias("rate"), F.lit(-i).alias("neg_order"), F.lit(c).alias("category"))
+            for i, c in enumerate(a.categories)
+        ]
+    )
+    best = F.array_max(cells)
+    return a.zone_table().select("zone_id", best["category"].alias("category"), best["rate"].alias("rate"))
+
+
+def display_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from zonalytics.functions.text import title_case
+
+    a = _a(spark, tables_dir)
+    cats = spark.createDataFrame([(c,) for c in a.categories], "raw string").select(
+        F.lit("category").alias("kind"), "raw", F.concat(F.lit("rate_"), F.replace(F.lower("raw"), F.lit(" "), F.lit("_"))).alias("rate_column")
+    )
+    zones = a.zone_table().where(F.col("zone").isNotNull()).select(
+        F.lit("zone").alias("kind"), F.col("zone").alias("raw"), F.lit(None).cast("string").alias("rate_column")
+    ).distinct()
+    both = cats.unionByName(zones).withColumn("title", title_case("raw"))
+    return both.select(
+        "kind",
+        "raw",
+        "title",
+        F.split("title", " ")[0].alias("first_word"),
+        F.substring("title", 1, 8).alias("prefix8"),
+        "rate_column",
+    )
+
+
+def index_bands(spark: SparkSession, tables_dir: str, cuts: tuple[float, float] = (0.8, 1.5)) -> DataFrame:
+    zt = _a(spark, tables_dir).zone_table()
+    band = F.when(F.col("composite_index") > cuts[1], "high").when(F.col("composite_index") > cuts[0], "medium").otherwise("low")
+    return zt.select("zone_id", "composite_index", band.alias("band"))
+
+
+def heat_bands(spark: SparkSession, tables_dir: str, scope: str = "all", cuts: tuple[float, float] = (0.33, 0.66)) -> DataFrame:
+    pct = _pct_of_category_max(_a(spark, tables_dir), scope)
+    share = F.col("pct") / 100.0
+    band = F.when(share > cuts[1], "high").when(share > cuts[0], "medium").otherwise("low")
+    return pct.select("zone_id", "category", share.alias("share"), band.alias("band"))
+
+
+def capped_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    a = _a(spark, tables_dir)
+    factors = a.tables.catalog.where(F.col("tracked")).select("category", "radar_factor", "gauge_ceiling")
+    long = a.indicator_table().select("zone_id", "category", "rate").join(F.broadcast(factors), "category", "left")
+    r = F.coalesce(F.col("rate"), F.lit(0.0))
+    gauge = F.least(F.lit(100.0), F.coalesce(F.try_divide(100.0 * r, F.col("gauge_ceiling")), F.lit(0.0)))
+    return long.select(
+        "zone_id",
+        "category",
+        "rate",
+        F.least(F.lit(100.0), F.coalesce(r * F.col("radar_factor"), F.lit(0.0))).alias("radar"),
+        gauge.alias("gauge"),
+        F.when(gauge > 60, "high").when(gauge > 30, "medium").otherwise("low").alias("gauge_band"),
+    )
+
+
+def choropleth_classes(spark: SparkSession, tables_dir: str, stops: int = 5) -> DataFrame:
+    zt = _a(spark, tables_dir).zone_table()
+    b = zt.agg(F.min("composite_index").alias("lo"), F.max("composite_index").alias("hi")).collect()[0]
+    lo, hi = b["lo"], b["hi"]
+    span = (hi - lo) if lo is not None else 0.0
+    t = F.lit(0.0) if not span else F.least(F.lit(1.0), F.greatest(F.lit(0.0), (F.col("composite_index") - F.lit(lo)) / F.lit(span)))
+    cls = F.least(F.lit(stops - 1), F.floor(F.lit(float(stops)) * F.col("position"))).cast("int")
+    out = zt.select("zone_id", "composite_index", t.alias("position")).withColumn("class_index", cls)
+    return out.select(
+        "zone_id",
+        "composite_index",
+        "position",
+        "class_index",
+        (F.lit(lo) + F.col("class_index") * F.lit(span / stops)).alias("lower_break"),
+        (F.lit(lo) + (F.col("class_index") + 1) * F.lit(span / stops)).alias("upper_break"),
+        (F.lit(float(stops)) * F.col("position") - F.col("class_index")).alias("fraction"),
+    )
+
+
+def _shares(df: DataFrame, col: str) -> DataFrame:
+    total = df.count()
+    return df.groupBy(col).agg(F.count(F.lit(1)).alias("n")).select(
+        col, "n", (100.0 * F.col("n") / F.lit(float(total))).alias("pct")
+    )
+
+
+def hotspot_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _shares(_local(spark, tables_dir).select("zone_id", "hotspot"), "hotspot")
+
+
+def risk_tier_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _shares(_a(spark, tables_dir).tiers, "risk_tier")
+
+
+def tier_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    a = _a(spark, tables_dir)
+    named = a.tiers.join(a.zone_table().select("zone_id", "zone"), "zone_id")
+    return named.groupBy("risk_tier").agg(
+        F.array_join(F.sort_array(F.collect_list("zone")), ", ").alias("members"),
+        F.count("zone").alias("n_members"),
+    )
+
+
+def top_total_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    a = _a(spark, tables_dir)
+    top = top_zones(a.zone_table(), a.categories)
+    total = sum((F.coalesce(F.col(indicators.rate_col(c)), F.lit(0.0)) for c in a.categories[1:]), F.coalesce(F.col(indicators.rate_col(a.categories[0])), F.lit(0.0)))
+    return top.agg(F.count(F.lit(1)).alias("n_zones"), F.coalesce(F.sum(total), F.lit(0.0)).alias("total_rate"))
+
+
+def sorted_zones(spark: SparkSession, tables_dir: str, key: str = "composite_index", ascending: bool = False) -> DataFrame:
+    """Every zone ordered by ``key``; text keys use case-insensitive Unicode collation."""
+    from zonalytics.operators.components import dense_index
+
+    a = _a(spark, tables_dir)
+    wide = _wide(a)
+    if key == "zone":
+        k = F.collate(F.col("zone"), "UNICODE_CI")
+        order = [k.asc_nulls_last() if ascending else k.desc_nulls_last()]
+    else:
+        k = F.coalesce(F.col(key).cast("double"), F.lit(0.0))
+        order = [k.asc() if ascending else k.desc()]
+    ranked = dense_index(wide, order + [F.asc("zone_id")], "pos")
+    return ranked.select((F.col("pos") + 1).alias("position"), *wide.columns)
+
+
+def top_zones_by_category(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    a = _a(spark, tables_dir)
+    wide = _wide(a)
+    cells = F.array(*[F.struct(F.lit(c).alias("category"), F.col(indicators.rate_col(c)).alias("rate")) for c in a.categories])
+    long = wide.select("*", F.inline(cells))
+    w = Window.partitionBy("category").orderBy(F.desc("rate"), F.asc("zone_id"))
+    ranked = long.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
+    return ranked.select("category", "rank", "zone_id", "zone", "rate", *[indicators.rate_col(c) for c in a.categories])
+
+
+def headline_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    a = _a(spark, tables_dir)
+    zt = a.zone_table()
+    lead = F.greatest(*[F.col(indicators.rate_col(c)) for c in a.categories])
+    worst = zt.orderBy(F.desc("composite_index"), F.asc("zone_id")).limit(1).select("zone", "composite_index", lead.alias("lead")).collect()
+    n = zt.count()
+    n_high = a.tiers.where(F.col("risk_tier") == "High").count()
+    hh = _local(spark, tables_dir).where(F.col("hotspot") == "High-High").count()
+    w = worst[0] if worst else None
+    row = (
+        n,
+        a.year,
+        w["zone"] if w else None,
+        w["composite_index"] if w else None,
+        w["lead"] if w else None,
+        n_high,
+        100.0 * n_high / n if n else 0.0,
+        100.0 * hh / n if n else 0.0,
+    )
+    return spark.createDataFrame(
+        [row],
+        "n_zones bigint, year int, worst_zone string, worst_index double, worst_lead_rate double, "
+        "n_high bigint, pct_high double, pct_high_high double",
+    )
+
+
+def run_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    a = _a(spark, tables_dir)
+    m = a.moran.where(F.col("variable") == "composite_index").collect()[0]
+    s = {r["score"]: r["mean"] for r in a.cv_summary.collect()}
+    k = a.chosen_k.collect()[0]
+    top = sorted(
+        [(f, v, r) for f, v, r in __import__("zonalytics.operators.classification", fromlist=["importances"]).importances(a.forest[1], a.forest_columns)],
+        key=lambda t: t[2],
+    )[-1][0]
+
+    def r4(v):
+        return None if v is None else float(round(v, 4))
+
+    row = (
+        a.year,
+        a.zone_table().count(),
+        r4(m["moran_i"]),
+        r4(m["p"]),
+        r4(m["z"]),
+        bool(m["significant"]) if m["significant"] is not None else False,
+        r4(s.get("loo_test_accuracy")),
+        r4(s.get("spatial_accuracy")),
+        r4(s.get("loo_test_f1_macro")),
+        int(k["k"]),
+        r4(k["best_silhouette"]),
+        top,
+    )
+    return spark.createDataFrame(
+        [row],
+        "year int, n_zones bigint, moran_i double, moran_p double, moran_z double, moran_significant boolean, "
+        "accuracy_loo double, accuracy_spatial double, f1_macro double, k int, silhouette double, top_feature string",
+    )
+
+
+def chart_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Six nested series in one row: each is a sorted array of structs."""
+    a = _a(spark, tables_dir)
+    from zonalytics.operators.classification import importances
+
+    def series(df: DataFrame, fields: Sequence[str], name: str) -> DataFrame:
+        return df.agg(F.sort_array(F.collect_list(F.struct(*fields))).alias(name))
+
+    sil = series(a.sweep.select("k", "silhouette"), ["k", "silhouette"], "silhouette_by_k")
+    imp = spark.createDataFrame(importances(a.forest[1], a.forest_columns), "feature string, importance double, rank int")
+    imp_s = imp.agg(F.transform(F.sort_array(F.collect_list(F.struct("rank", "feature", "importance"))), lambda x: F.struct(x["feature"].alias("feature"), x["importance"].alias("importance"))).alias("importances"))
+    mor = series(
+        moran_by_category(spark, tables_dir).select("category", "moran_i", F.col("p"), "significant"),
+        ["category", "moran_i", "p", "significant"],
+        "moran_by_category",
+    )
+    hs = series(hotspot_shares(spark, tables_dir).select(F.col("hotspot").alias("label"), "n"), ["label", "n"], "hotspot_distribution")
+    ts = series(risk_tier_shares(spark, tables_dir).select(F.col("risk_tier").alias("label"), "n"), ["label", "n"], "tier_distribution")
+    top = top_zones(a.zone_table(), a.categories)
+    top = top.join(_local(spark, tables_dir).select("zone_id", "hotspot"), "zone_id", "left").join(
+        a.tiers.select("zone_id", "risk_tier"), "zone_id", "left"
+    )
+    top_s = top.agg(
+        F.transform(
+            F.sort_array(F.collect_list(F.struct("rank", *[c for c in top.columns if c != "rank"]))),
+            lambda x: x.dropFields("rank"),
+        ).alias("top_zones")
+    )
+    # Each part is a one-row aggregate of a bounded series; they are put
+    # side by side in one row.
+    from pyspark.sql.types import StructType
+
+    parts = [sil, imp_s, mor, hs, ts, top_s]
+    fields = [f for p in parts for f in p.schema.fields]
+    values = [v for p in parts for v in p.collect()[0]]
+    return spark.createDataFrame([tuple(values)], StructType(fields))
+
+
+def ward_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _a(spark, tables_dir).ward_tree
+
+
+def ward_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    a = _a(spark, tables_dir)
+    from zonalytics.operators.clustering import flat_clusters
+
+    n = a.cluster_points.count()
+    return flat_clusters(a.ward_tree, a.cluster_points, F.col("step") < F.lit(n - a.k)).select("zone_id", "cluster")
+
+
+def ward_cut(spark: SparkSession, tables_dir: str, fraction: float = 0.7) -> DataFrame:
+    a = _a(spark, tables_dir)
+    from zonalytics.operators.clustering import flat_clusters
+
+    top = a.ward_tree.agg(F.max("height").alias("h")).collect()[0]["h"] or 0.0
+    threshold = fraction * top
+    labels = flat_clusters(a.ward_tree, a.cluster_points, F.col("height") <= F.lit(threshold))
+    return labels.select("zone_id", "cluster", F.lit(threshold).alias("threshold"))
+
+
+def clustering_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    a = _a(spark, tables_dir)
+    zt = a.zone_table().select("zone_id", "zone")
+    return (
+        zt.join(a.kmeans_labels.select("zone_id", F.col("cluster").alias("kmeans_cluster")), "zone_id", "left")
+        .join(a.dbscan().select("zone_id", F.col("cluster").alias("dbscan_cluster")), "zone_id", "left")
+        .join(ward_clusters(spark, tables_dir).select("zone_id", F.col("cluster").alias("ward_cluster")), "zone_id", "left")
+    )
