@@ -818,3 +818,120 @@ def clustering_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
         .join(a.dbscan().select("zone_id", F.col("cluster").alias("dbscan_cluster")), "zone_id", "left")
         .join(ward_clusters(spark, tables_dir).select("zone_id", F.col("cluster").alias("ward_cluster")), "zone_id", "left")
     )
+
+
+# ---- streaming ----------------------------------------------------------------------
+
+
+def incremental_incident_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the incremental totals stream over the incident table and read the result."""
+    from zonalytics.session import fresh_path
+    from zonalytics.streaming.incremental import read_totals, start_incremental_totals
+
+    a = _a(spark, tables_dir)
+    output = fresh_path(spark, "incident_totals")
+    checkpoint = fresh_path(spark, "incident_totals_checkpoint")
+    query = start_incremental_totals(
+        spark, f"{tables_dir.rstrip('/')}/incident_records.parquet", output, checkpoint, a.categories, a.excluded
+    )
+    query.awaitTermination()
+    return read_totals(spark, output)
+
+
+# ---- exports and the whole run ---------------------------------------------------------
+
+
+def enriched_zones(spark: SparkSession, tables_dir: str, with_ward: bool = False) -> DataFrame:
+    """One row per zone with every derived column of the analysis and its geometry."""
+    a = _a(spark, tables_dir)
+    zt = a.zone_attributes
+    local = _local(spark, tables_dir).select(
+        "zone_id", "lisa_i", "lisa_p", (F.col("lisa_p") < F.lit(a.config.alpha)).alias("lisa_significant"), "hotspot"
+    )
+    pred = a.forest[0].select("zone_id", "predicted_tier")
+    out = (
+        zt.join(local, "zone_id", "left")
+        .join(a.tiers.select("zone_id", "risk_tier", F.col("cluster").alias("kmeans_cluster")), "zone_id", "left")
+        .join(pred, "zone_id", "left")
+        .join(a.dbscan().select("zone_id", F.col("cluster").alias("dbscan_cluster")), "zone_id", "left")
+        .join(a.tables.shapes.select("zone_id", "geometry"), "zone_id", "left")
+    )
+    if with_ward:
+        out = out.join(ward_clusters(spark, tables_dir).select("zone_id", F.col("cluster").alias("ward_cluster")), "zone_id", "left")
+    else:
+        out = out.withColumn("ward_cluster", F.lit(None).cast("int"))
+    return out.withColumn("hotspot", F.coalesce("hotspot", F.lit("Not significant")))
+
+
+def export_columns(a: ZoneAnalysis) -> list[str]:
+    """The 23 exported feature properties."""
+    return (
+        ["zone"]
+        + [indicators.total_col(c) for c in a.categories]
+        + a.rate_columns
+        + ["population", "area_km2", "composite_index", "lisa_i", "lisa_p", "lisa_significant", "hotspot", "risk_tier", "predicted_tier"]
+        + ["kmeans_cluster", "dbscan_cluster", "ward_cluster"]
+    )
+
+
+def export_geojson(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every zone as a GeoJSON Feature (one per line) and read the lines back."""
+    from zonalytics.session import fresh_path
+    from zonalytics.sources.export import export_table, write_geojson
+
+    a = _a(spark, tables_dir)
+    cols = export_columns(a)
+    table = export_table(enriched_zones(spark, tables_dir), cols)
+    path = write_geojson(table, cols, fresh_path(spark, "zones_geojson"))
+    return spark.read.text(path)
+
+
+def _bundle_parts(spark: SparkSession, tables_dir: str):
+    from zonalytics.sources.export import export_table
+
+    a = _a(spark, tables_dir)
+    cols = export_columns(a)
+    features = export_table(enriched_zones(spark, tables_dir), cols).drop("geometry")
+    return features, run_metrics(spark, tables_dir), chart_series(spark, tables_dir)
+
+
+def export_result_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the result bundle; returns one row per section with its path and rows."""
+    from zonalytics.session import fresh_path
+    from zonalytics.sources.export import read_bundle, write_bundle
+
+    root = write_bundle(*_bundle_parts(spark, tables_dir), fresh_path(spark, "result_bundle"))
+    parts = read_bundle(spark, root)
+    rows = [(name, f"{root}/{name}", df.count()) for name, df in parts.items()]
+    return spark.createDataFrame(rows, "section string, path string, n_rows bigint")
+
+
+def read_result_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write a bundle of these tables, load it back and return the zone features section."""
+    from zonalytics.session import fresh_path
+    from zonalytics.sources.export import read_bundle, write_bundle
+
+    features, metrics, series = _bundle_parts(spark, tables_dir)
+    root = write_bundle(features, metrics, series, fresh_path(spark, "result_bundle"))
+    return read_bundle(spark, root, {"features": features.schema})["features"]
+
+
+def risk_model_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tier, cluster and forest prediction per zone, with the run's k and accuracies."""
+    a = _a(spark, tables_dir)
+    s = {r["score"]: r["mean"] for r in a.cv_summary.collect()}
+    k = a.chosen_k.collect()[0]
+    return (
+        a.tiers.join(a.forest[0].select("zone_id", "predicted_tier"), "zone_id")
+        .withColumn("k", F.lit(k["k"]).cast("int"))
+        .withColumn("silhouette", F.lit(k["best_silhouette"]).cast("double"))
+        .withColumn("accuracy_loo", F.lit(s.get("loo_test_accuracy")).cast("double"))
+        .withColumn("accuracy_spatial", F.lit(s.get("spatial_accuracy")).cast("double"))
+    )
+
+
+def analyze_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole analysis: write GeoJSON and the bundle, return the enriched zone table."""
+    export_geojson(spark, tables_dir)
+    export_result_bundle(spark, tables_dir)
+    return enriched_zones(spark, tables_dir).drop("geometry")
