@@ -935,3 +935,21 @@ def analyze_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     export_geojson(spark, tables_dir)
     export_result_bundle(spark, tables_dir)
     return enriched_zones(spark, tables_dir).drop("geometry")
+
+
+# ---- raw export lines ------------------------------------------------------------------
+
+
+def normalize_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from zonalytics.sources.csv_lines import header_names
+
+    return header_names(_a(spark, tables_dir).tables.csv_lines)
+
+
+def load_incident_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parse the raw export lines; write parsed rows and quarantined lines as tables."""
+    from zonalytics.sources.csv_lines import parse_lines
+
+    parsed, bad = parse_lines(_a(spark, tables_dir).tables.csv_lines)
+    write_table(bad, "incident_quarantine")
+    return write_table(parsed, "incident_lines_parsed")
