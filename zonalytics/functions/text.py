@@ -47,12 +47,26 @@ def fold_text(value: str | None) -> str | None:
     return text.encode("ascii", "ignore").decode("ascii").strip()
 
 
-@pandas_udf(StringType())
-def fold_udf(values: pd.Series) -> pd.Series:
+def _fold_batch(values: pd.Series) -> pd.Series:
     """Arrow-batched fold; each distinct value in a batch is folded once."""
-    uniques = values.dropna().unique()
-    mapping = {v: fold_text(v) for v in uniques}
-    return values.map(mapping, na_action="ignore")
+    missing = values.isna().tolist()
+    raw = values.astype(object).tolist()
+    cache: dict[str, str | None] = {}
+    out = []
+    for value, is_missing in zip(raw, missing):
+        if is_missing:
+            out.append(None)
+        else:
+            if value not in cache:
+                cache[value] = fold_text(value)
+            out.append(cache[value])
+    return pd.Series(out, dtype=object, index=values.index)
+
+
+# Marked nondeterministic only so that the optimizer never moves the fold
+# (or a filter on its result) below an aggregate onto the raw fact rows:
+# callers aggregate first and fold the few aggregated rows.
+fold_udf = pandas_udf(_fold_batch, StringType()).asNondeterministic()
 
 
 def strip_ws(col: Column | str) -> Column:

@@ -292,32 +292,30 @@ def dbscan(points: DataFrame, dims: int, eps: float = 1.0, min_samples: int = 2,
     return number_groups(raw, "component", "cluster")
 
 
-def _ward_nearest(clusters: DataFrame, dims: int, start_radius: float) -> DataFrame:
+def _ward_nearest(clusters: DataFrame, dims: int, grid: list[int], extent: float, radius: float) -> DataFrame:
     """(cid, nn, height): each cluster's nearest other cluster by Ward height.
 
     Height >= centroid distance (the size factor is at least 1), so a
     cluster is settled once its best height is within the searched radius;
-    the others retry with a doubled radius.
+    the rest retry with a doubled radius.
     """
-    grid, stats = neighbors._grid_dims(clusters.select(F.col("c").alias("p")), dims)
-    extent = sum(((stats[f"hi{i}"] or 0.0) - (stats[f"lo{i}"] or 0.0)) ** 2 for i in range(dims)) ** 0.5
-    r = max(start_radius, 1e-9)
-    pending = clusters.select(F.col("cid").alias("qid"))
-    settled = []
     import itertools
 
     offsets = [list(o) for o in itertools.product((-1, 0, 1), repeat=len(grid))]
+    pending = clusters
+    settled = []
+    r = max(radius, 1e-12)
     while True:
-        full = r >= extent * 1.0000001 + 1e-12
+        full = r >= extent * (1 + 1e-9) + 1e-12
         keyed = clusters.select("cid", "size", "c", F.array(*neighbors._cells(F.col("c"), grid, r)).alias("cell"))
-        query = keyed.join(pending, keyed["cid"] == pending["qid"], "left_semi").select(
+        query = pending.select(
             F.col("cid").alias("a"),
             F.col("size").alias("na"),
             F.col("c").alias("ca"),
             F.explode(
                 F.transform(
                     F.array(*[F.array(*[F.lit(v) for v in o]) for o in offsets]),
-                    lambda o: F.transform(F.col("cell"), lambda c, j: c + o[j]),
+                    lambda o: F.transform(F.array(*neighbors._cells(F.col("c"), grid, r)), lambda c, j: c + o[j]),
                 )
             ).alias("cell"),
         )
@@ -325,15 +323,22 @@ def _ward_nearest(clusters: DataFrame, dims: int, start_radius: float) -> DataFr
         dist = F.sqrt(_dist2(F.col("ca"), F.col("cb"), dims))
         height = F.sqrt(2.0 * F.col("na") * F.col("nb") / (F.col("na") + F.col("nb"))) * dist
         cand = query.join(build, "cell").where(F.col("a") != F.col("b")).select("a", "b", height.alias("h"))
-        best = cand.groupBy("a").agg(F.min_by(F.struct("h", "b"), F.struct("h", "b")).alias("m")).select(
-            F.col("a").alias("cid"), F.col("m")["b"].alias("nn"), F.col("m")["h"].alias("height")
+        best = (
+            cand.groupBy("a")
+            .agg(F.min(F.struct("h", "b")).alias("m"))
+            .select(F.col("a").alias("cid"), F.col("m")["b"].alias("nn"), F.col("m")["h"].alias("height"))
+            .withColumn("ok", (F.col("height") <= F.lit(r)) | F.lit(full))
+            .persist()
         )
-        ok = best.where((F.col("height") <= F.lit(r)) | F.lit(full))
-        ok = cut_lineage(ok)
-        settled.append(ok)
-        pending = cut_lineage(pending.join(ok.select(F.col("cid").alias("qid")), "qid", "left_anti"))
-        if full or pending.isEmpty():
+        settled.append(best.where("ok").drop("ok"))
+        if full:
+            break
+        waiting = best.where(~F.col("ok")).select("cid")
+        unfound = pending.select("cid").join(best.select("cid"), "cid", "left_anti")
+        rest = waiting.unionByName(unfound)
+        if rest.isEmpty():
             break
+        pending = clusters.join(rest, "cid", "left_semi")
         r *= 2.0
     out = settled[0]
     for d in settled[1:]:
@@ -341,68 +346,75 @@ def _ward_nearest(clusters: DataFrame, dims: int, start_radius: float) -> DataFr
     return out
 
 
-def ward_linkage(points: DataFrame, dims: int) -> DataFrame:
+def ward_linkage(points: DataFrame, dims: int, checkpoint_every: int = 4) -> DataFrame:
     """Full Ward merge tree: (step, left_id, right_id, height, size).
 
     Ward linkage is reducible, so every pair of reciprocal nearest
-    clusters can merge in the same round and the tree stays exact.  Merges
-    are then ordered by height (then round) and numbered; leaves are
-    0..n-1 in zone_id order and merge s creates cluster n + s.
+    clusters can merge in the same round and the tree stays exact
+    (Murtagh 1983).  A merged cluster is named by its round and its
+    smallest leaf, which is unique.  Merges are finally ordered by height
+    (then round) and numbered: leaves are 0..n-1 in zone_id order and
+    merge s creates cluster n + s.
     """
-    from zonalytics.session import cut_lineage as cut
-
     spark = points.sparkSession
     leaves = dense_index(points.select("zone_id", "features"), "zone_id", "cid")
     n = leaves.count()
-    clusters = cut(leaves.select(F.col("cid").cast("bigint").alias("cid"), F.lit(1).cast("bigint").alias("size"), F.col("features").alias("c")))
+    if n < 2:
+        return spark.createDataFrame([], "step int, left_id bigint, right_id bigint, height double, size bigint")
+    grid, stats = neighbors._grid_dims(leaves.select(F.col("features").alias("p")), dims)
+    extent = sum(((stats[f"hi{i}"] or 0.0) - (stats[f"lo{i}"] or 0.0)) ** 2 for i in range(dims)) ** 0.5
+    # Merged clusters only move inside the hull of their members, so the
+    # leaves' extent bounds every later search; heights add a size factor.
+    clusters = cut_lineage(
+        leaves.select(
+            F.col("cid").cast("bigint").alias("cid"),
+            F.lit(1).cast("bigint").alias("size"),
+            F.col("features").alias("c"),
+            F.col("cid").cast("bigint").alias("minleaf"),
+        )
+    )
     merges = []
-    next_id = n
+    remaining = n
     rnd = 0
-    radius = None
-    while n > 1:
-        if radius is None:
-            _, st = neighbors._grid_dims(clusters.select(F.col("c").alias("p")), dims)
-            vol_extent = sum(((st[f"hi{i}"] or 0.0) - (st[f"lo{i}"] or 0.0)) ** 2 for i in range(dims)) ** 0.5
-            radius = max(vol_extent / max(n, 1) ** 0.5, 1e-6)
-        nn = _ward_nearest(clusters, dims, radius)
+    radius = max(extent / max(n, 1) ** 0.5, 1e-9)
+    while remaining > 1:
+        nn = _ward_nearest(clusters, dims, grid, extent, radius)
+        x = nn.select("cid", "nn", "height")
+        y = nn.select(F.col("cid").alias("y_cid"), F.col("nn").alias("y_nn"))
         pairs = (
-            nn.alias("x")
-            .join(nn.alias("y"), (F.col("x.nn") == F.col("y.cid")) & (F.col("y.nn") == F.col("x.cid")))
-            .where(F.col("x.cid") < F.col("y.cid"))
-            .select(F.col("x.cid").alias("left_id"), F.col("y.cid").alias("right_id"), F.col("x.height").alias("height"))
-        )
-        pairs = dense_index(pairs, "left_id", "k")
-        pairs = cut(pairs.withColumn("new_id", F.col("k") + F.lit(next_id)).withColumn("round", F.lit(rnd)))
-        m = pairs.count()
-        if m == 0:
-            break
-        sized = (
-            pairs.join(clusters.select(F.col("cid").alias("left_id"), F.col("size").alias("sl"), F.col("c").alias("cl")), "left_id")
-            .join(clusters.select(F.col("cid").alias("right_id"), F.col("size").alias("sr"), F.col("c").alias("cr")), "right_id")
+            x.join(y, (F.col("nn") == F.col("y_cid")) & (F.col("y_nn") == F.col("cid")))
+            .where(F.col("cid") < F.col("nn"))
+            .select(F.col("cid").alias("left_id"), F.col("nn").alias("right_id"), "height")
         )
+        left = clusters.select(F.col("cid").alias("left_id"), F.col("size").alias("sl"), F.col("c").alias("cl"), F.col("minleaf").alias("ml"))
+        right = clusters.select(F.col("cid").alias("right_id"), F.col("size").alias("sr"), F.col("c").alias("cr"), F.col("minleaf").alias("mr"))
+        sized = pairs.join(left, "left_id").join(right, "right_id")
         tot = F.col("sl") + F.col("sr")
-        merged = sized.select(
-            F.col("new_id").alias("cid"),
-            tot.alias("size"),
+        minleaf = F.least("ml", "mr")
+        new_id = F.lit((rnd + 1) << 32) + minleaf
+        sized = sized.select(
+            "left_id", "right_id", "height", tot.alias("size"), new_id.alias("new_id"), minleaf.alias("minleaf"),
             F.zip_with("cl", "cr", lambda p, q: (p * F.col("sl") + q * F.col("sr")) / tot).alias("c"),
+        ).persist()
+        stats_row = sized.agg(F.count(F.lit(1)).alias("m"), F.max("height").alias("hmax")).collect()[0]
+        m = stats_row["m"]
+        if m == 0:
+            break
+        merges.append(sized.select("left_id", "right_id", "height", "size", "new_id", F.lit(rnd).alias("round")))
+        gone = sized.select(F.col("left_id").alias("cid")).unionByName(sized.select(F.col("right_id").alias("cid")))
+        clusters = clusters.join(gone, "cid", "left_anti").unionByName(
+            sized.select(F.col("new_id").alias("cid"), "size", "c", "minleaf")
         )
-        merges.append(sized.select("left_id", "right_id", "height", tot.alias("size"), "new_id", "round"))
-        gone = pairs.select(F.col("left_id").alias("cid")).unionByName(pairs.select(F.col("right_id").alias("cid")))
-        clusters = cut(clusters.join(gone, "cid", "left_anti").unionByName(merged))
-        next_id += m
-        n -= m
+        clusters = cut_lineage(clusters) if rnd % checkpoint_every == checkpoint_every - 1 else clusters.persist()
+        radius = max(stats_row["hmax"] or radius, 1e-9)
+        remaining -= m
         rnd += 1
-    if not merges:
-        return spark.createDataFrame([], "step int, left_id bigint, right_id bigint, height double, size bigint")
     allm = merges[0]
     for mm in merges[1:]:
         allm = allm.unionByName(mm)
-    allm = cut(allm)
-    leaves_n = leaves.count()
+    allm = cut_lineage(allm)
     ordered = dense_index(allm, [F.asc("height"), F.asc("round"), F.asc("new_id")], "step")
-    # Temporary ids of merged clusters become n + step.
-    ids = ordered.select(F.col("new_id").alias("tmp"), (F.col("step") + F.lit(leaves_n)).alias("final"))
-    ids = cut(ids)
+    ids = cut_lineage(ordered.select(F.col("new_id").alias("tmp"), (F.col("step") + F.lit(n)).alias("final")))
 
     def final(col):
         return F.coalesce(F.col(col + "_f"), F.col(col))

@@ -178,3 +178,55 @@ def unmatched_zones(features: DataFrame, rates_wide: DataFrame, categories: Sequ
         .select(F.lit("polygon_only").alias("side"), "zone", "zone_id", F.lit(0.0).alias("total"))
     )
     return data_only.unionByName(polygon_only)
+
+
+def yearly_composite(
+    features: DataFrame,
+    totals: DataFrame,
+    population: DataFrame,
+    categories: Sequence[str],
+    median: float | None,
+    years: Sequence[int],
+) -> DataFrame:
+    """Composite index of every polygon for each year, with the year as a key.
+
+    One pass for all years: totals pivot by (year, zone), polygons are
+    repeated per year, and per-(year, category) bounds are one small
+    aggregate (a row per year) joined back by broadcast.
+    """
+    per_year = totals.where(F.col("year").isNotNull()).groupBy("year", "zone").agg(
+        *[
+            F.coalesce(F.sum(F.when(F.col("category") == c, F.col("total"))), F.lit(0.0)).alias(total_col(c))
+            for c in categories
+        ]
+    )
+    with_pop = attach_population(per_year, population, median)
+    rates = with_pop.select(
+        "year",
+        F.col("zone").alias("data_zone"),
+        *[rate_expr(F.col(total_col(c)), F.col("population")).alias(rate_col(c)) for c in categories],
+    )
+    polygons = features.select("zone_id", "zone", F.explode(F.array(*[F.lit(int(y)) for y in years])).alias("year"))
+    joined = polygons.join(
+        rates, (polygons["zone"] == rates["data_zone"]) & (polygons["year"] == rates["year"]), "left"
+    ).select(
+        "zone_id",
+        "zone",
+        polygons["year"].alias("year"),
+        *[F.coalesce(F.col(rate_col(c)), F.lit(0.0)).alias(rate_col(c)) for c in categories],
+    )
+    bounds = joined.groupBy("year").agg(
+        *[F.min(rate_col(c)).alias("lo_" + slug(c)) for c in categories],
+        *[F.max(rate_col(c)).alias("hi_" + slug(c)) for c in categories],
+    )
+    scaled = joined.join(F.broadcast(bounds), "year")
+    parts = []
+    for c in categories:
+        lo, hi = F.col("lo_" + slug(c)), F.col("hi_" + slug(c))
+        parts.append(F.when(hi == lo, F.lit(0.0)).otherwise((F.col(rate_col(c)) - lo) / (hi - lo)))
+    total = parts[0]
+    for p in parts[1:]:
+        total = total + p
+    return scaled.select(
+        F.col("year").cast("int").alias("year"), "zone_id", "zone", round_half_even(total, 4).alias("composite_index")
+    )

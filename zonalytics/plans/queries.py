@@ -152,16 +152,17 @@ def top_zones_by_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 def yearly_composite_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Composite index of every polygon for each year with kept rows."""
     a = _a(spark, tables_dir)
-    years = [r["year"] for r in a.kept_totals.where(F.col("year").isNotNull()).select("year").distinct().orderBy("year").collect()]
-    parts = [
-        a.zone_table(y).select(F.lit(y).cast("int").alias("year"), "zone_id", "zone", "composite_index") for y in years
-    ]
-    if not parts:
+    years = [r["year"] for r in a.kept_totals.where(F.col("year").isNotNull()).select("year").distinct().collect()]
+    if not years:
         return spark.createDataFrame([], "year int, zone_id bigint, zone string, composite_index double")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return indicators.yearly_composite(
+        a.kept_features.select("zone_id", "zone"),
+        a.kept_totals,
+        a.tables.population,
+        a.categories,
+        a.population_median,
+        sorted(years),
+    )
 
 
 # ---- geometry and weights -----------------------------------------------------
