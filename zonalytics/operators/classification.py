@@ -1,26 +1,17 @@
-"""Risk-tier classification with balanced random forests and its validation.
+"""Risk-tier labels, class weights, spatial folds and the classification report.
 
-Forests are MLlib ``RandomForestClassifier`` fits with a per-row weight
-column holding balanced class weights.  Validation fits many small
-forests (one per held-out zone); they are independent Spark jobs, so they
-are submitted from a thread pool and run concurrently.  Fold bookkeeping
-(which zones train each fold, how many tiers remain) is plain joins and
-aggregates and never materialises a training set per fold.
+The forests themselves are in ``zonalytics.operators.forest``.  Fold
+bookkeeping here (how many zones and tiers train each spatial fold) is
+plain joins and aggregates and never materialises a training set.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonalytics.operators.components import dense_index
-
 
 def label_codes(tiers: DataFrame, label: str = "risk_tier") -> tuple[DataFrame, list[str]]:
     """Codes 0.. for the distinct labels in alphabetical order, and the label list."""
@@ -39,83 +30,10 @@ def class_weights(tiers: DataFrame, label: str = "risk_tier") -> DataFrame:
     return counts.select(label, "n", (F.lit(float(total)) / (F.lit(float(len(rows))) * F.col("n"))).alias("weight"))
 
 
-def feature_subset(n_features: int) -> str:
-    """Features tried per split: the floor of the square root of their number."""
-    return str(max(1, int(math.sqrt(n_features))))
-
-
-def _with_weights(train: DataFrame) -> DataFrame:
-    counts = {r["code"]: r["n"] for r in train.groupBy("code").agg(F.count(F.lit(1)).alias("n")).collect()}
-    total = sum(counts.values())
-    classes = len(counts)
-    mapping = F.create_map(*[x for c, n in counts.items() for x in (F.lit(c), F.lit(total / (classes * n)))])
-    return train.withColumn("w", mapping[F.col("code")])
-
-
-def fit_forest(train: DataFrame, n_features: int, trees: int, depth: int, seed: int):
-    """Balanced forest on (vec, code); class weights come from ``train`` itself."""
-    rf = RandomForestClassifier(
-        featuresCol="vec",
-        labelCol="code",
-        weightCol="w",
-        predictionCol="pred",
-        numTrees=trees,
-        maxDepth=depth,
-        seed=seed,
-        featureSubsetStrategy=feature_subset(n_features),
-        impurity="gini",
-        bootstrap=True,
-        subsamplingRate=1.0,
-    )
-    return rf.fit(_with_weights(train))
-
-
-def model_frame(points: DataFrame, tiers: DataFrame) -> tuple[DataFrame, list[str]]:
-    """(zone_id, vec, code, risk_tier) joined from features and tiers."""
-    coded, names = label_codes(tiers)
-    frame = points.select("zone_id", array_to_vector("features").alias("vec")).join(
-        coded.select("zone_id", "risk_tier", "code"), "zone_id"
-    )
-    return frame, names
-
-
 def decode(col, names: Sequence[str]):
     return F.element_at(F.array(*[F.lit(n) for n in names]), col.cast("int") + 1)
 
 
-def forest_predict(frame: DataFrame, names: Sequence[str], n_features: int, trees=200, depth=5, seed=42):
-    """Fit on every zone and predict the same zones; returns (predictions, model)."""
-    model = fit_forest(frame, n_features, trees, depth, seed)
-    pred = model.transform(frame).select("zone_id", "risk_tier", decode(F.col("pred"), names).alias("predicted_tier"))
-    return pred, model
-
-
-def importances(model, features: Sequence[str]) -> list[tuple[str, float, int]]:
-    """(feature, importance, rank) with rank 1 the least important (ties by name)."""
-    values = model.featureImportances.toArray().tolist()
-    order = sorted(zip(features, values), key=lambda fv: (fv[1], fv[0]))
-    return [(f, float(v), i + 1) for i, (f, v) in enumerate(order)]
-
-
-def loo_cross_validate(frame: DataFrame, names, n_features, trees=200, depth=5, seed=42, workers=8) -> list[tuple]:
-    """Leave-one-out: (zone_id, test_accuracy, test_f1_macro, train_accuracy) per zone."""
-    zones = [r["zone_id"] for r in frame.select("zone_id").collect()]
-    data = frame.persist()
-
-    def one(z):
-        train = data.where(F.col("zone_id") != F.lit(z))
-        model = fit_forest(train, n_features, trees, depth, seed)
-        scored = model.transform(data).select("zone_id", (F.col("pred") == F.col("code")).cast("double").alias("hit"))
-        r = scored.agg(
-            F.max(F.when(F.col("zone_id") == F.lit(z), F.col("hit"))).alias("test"),
-            F.avg(F.when(F.col("zone_id") != F.lit(z), F.col("hit"))).alias("train"),
-        ).collect()[0]
-        return (z, float(r["test"]), float(r["test"]), float(r["train"]))
-
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        return list(pool.map(one, zones))
-
-
 def spatial_folds(zones: DataFrame, tiers: DataFrame, edges: DataFrame, min_train=5, min_classes=2) -> DataFrame:
     """Per zone: training size and tiers left after removing it and its neighbours.
 
@@ -148,27 +66,6 @@ def spatial_folds(zones: DataFrame, tiers: DataFrame, edges: DataFrame, min_trai
     )
 
 
-def spatial_cross_validate(frame, names, folds: DataFrame, edges: DataFrame, n_features, trees=100, depth=4, seed=42, workers=8):
-    """(zone_id, risk_tier, predicted_tier, hit) for each kept spatial fold."""
-    kept = [r["zone_id"] for r in folds.where(F.col("kept")).select("zone_id").collect()]
-    data = frame.persist()
-    nbrs = edges.select("src", "dst").persist()
-
-    def one(z):
-        drop = nbrs.where(F.col("src") == F.lit(z)).select(F.col("dst").alias("zone_id"))
-        train = data.where(F.col("zone_id") != F.lit(z)).join(drop, "zone_id", "left_anti")
-        model = fit_forest(train, n_features, trees, depth, seed)
-        row = (
-            model.transform(data.where(F.col("zone_id") == F.lit(z)))
-            .select("risk_tier", decode(F.col("pred"), names).alias("p"))
-            .collect()[0]
-        )
-        return (z, row["risk_tier"], row["p"], int(row["risk_tier"] == row["p"]))
-
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        return list(pool.map(one, kept))
-
-
 def classification_report(pred: DataFrame, truth: str = "risk_tier", predicted: str = "predicted_tier") -> DataFrame:
     """Per-label precision, recall, F1 and support, then accuracy and averages."""
     spark: SparkSession = pred.sparkSession

@@ -328,8 +328,8 @@ def _ward_nearest(clusters: DataFrame, dims: int, grid: list[int], extent: float
             .agg(F.min(F.struct("h", "b")).alias("m"))
             .select(F.col("a").alias("cid"), F.col("m")["b"].alias("nn"), F.col("m")["h"].alias("height"))
             .withColumn("ok", (F.col("height") <= F.lit(r)) | F.lit(full))
-            .persist()
         )
+        best = cut_lineage(best)
         settled.append(best.where("ok").drop("ok"))
         if full:
             break
@@ -338,7 +338,7 @@ def _ward_nearest(clusters: DataFrame, dims: int, grid: list[int], extent: float
         rest = waiting.unionByName(unfound)
         if rest.isEmpty():
             break
-        pending = clusters.join(rest, "cid", "left_semi")
+        pending = cut_lineage(clusters.join(rest, "cid", "left_semi"))
         r *= 2.0
     out = settled[0]
     for d in settled[1:]:
@@ -346,7 +346,7 @@ def _ward_nearest(clusters: DataFrame, dims: int, grid: list[int], extent: float
     return out
 
 
-def ward_linkage(points: DataFrame, dims: int, checkpoint_every: int = 4) -> DataFrame:
+def ward_linkage(points: DataFrame, dims: int) -> DataFrame:
     """Full Ward merge tree: (step, left_id, right_id, height, size).
 
     Ward linkage is reducible, so every pair of reciprocal nearest
@@ -395,7 +395,8 @@ def ward_linkage(points: DataFrame, dims: int, checkpoint_every: int = 4) -> Dat
         sized = sized.select(
             "left_id", "right_id", "height", tot.alias("size"), new_id.alias("new_id"), minleaf.alias("minleaf"),
             F.zip_with("cl", "cr", lambda p, q: (p * F.col("sl") + q * F.col("sr")) / tot).alias("c"),
-        ).persist()
+        )
+        sized = cut_lineage(sized)
         stats_row = sized.agg(F.count(F.lit(1)).alias("m"), F.max("height").alias("hmax")).collect()[0]
         m = stats_row["m"]
         if m == 0:
@@ -405,7 +406,7 @@ def ward_linkage(points: DataFrame, dims: int, checkpoint_every: int = 4) -> Dat
         clusters = clusters.join(gone, "cid", "left_anti").unionByName(
             sized.select(F.col("new_id").alias("cid"), "size", "c", "minleaf")
         )
-        clusters = cut_lineage(clusters) if rnd % checkpoint_every == checkpoint_every - 1 else clusters.persist()
+        clusters = cut_lineage(clusters)
         radius = max(stats_row["hmax"] or radius, 1e-9)
         remaining -= m
         rnd += 1

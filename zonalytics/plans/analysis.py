@@ -395,41 +395,57 @@ class ZoneAnalysis:
     # ---- classification ----------------------------------------------------------
     @property
     def model_frame(self):
-        """((zone_id, vec, code, risk_tier), tier names) for the forests."""
+        """((zone_id, features, code, risk_tier), tier names) for the forests."""
         from zonalytics.operators import classification
 
         def build():
-            frame, names = classification.model_frame(self.forest_points, self.tiers)
+            coded, names = classification.label_codes(self.tiers)
+            frame = self.forest_points.select("zone_id", "features").join(
+                coded.select("zone_id", "risk_tier", "code"), "zone_id"
+            )
             return cut_lineage(frame), names
 
         return self.stage("model_frame", build, persist=False)
 
+    def _forest(self, folds: DataFrame, trees: int, depth: int):
+        from zonalytics.operators.forest import BatchedForest
+
+        frame, names = self.model_frame
+        forest = BatchedForest(frame, folds, len(self.forest_columns), len(names), trees, depth, self.config.seed)
+        return forest.fit()
+
     @property
     def forest(self):
-        """(predictions, model) of the balanced forest fitted on every zone."""
+        """(predictions, importances) of the balanced forest fitted on every zone."""
         from zonalytics.operators import classification
+        from zonalytics.operators.forest import all_zone_fold
 
         def build():
             frame, names = self.model_frame
-            pred, model = classification.forest_predict(
-                frame, names, len(self.forest_columns), self.config.forest_trees, self.config.forest_depth, self.config.seed
+            fitted = self._forest(all_zone_fold(frame), self.config.forest_trees, self.config.forest_depth)
+            pred = fitted.predictions().join(frame.select("zone_id", "risk_tier"), "zone_id").select(
+                "zone_id", "risk_tier", classification.decode(F.col("pred"), names).alias("predicted_tier")
             )
-            return cut_lineage(pred), model
+            cols = self.forest_columns
+            imp = fitted.importances().collect()
+            ranked = sorted(((cols[r["feature"]], float(r["importance"])) for r in imp), key=lambda fv: (fv[1], fv[0]))
+            rows = [(f, v, i + 1) for i, (f, v) in enumerate(ranked)]
+            return cut_lineage(pred), rows
 
         return self.stage("forest", build, persist=False)
 
     @property
     def loo(self) -> DataFrame:
-        from zonalytics.operators import classification
+        from zonalytics.operators.forest import loo_folds
 
         def build() -> DataFrame:
-            frame, names = self.model_frame
-            rows = classification.loo_cross_validate(
-                frame, names, len(self.forest_columns), self.config.forest_trees, self.config.forest_depth,
-                self.config.seed, self.config.parallel_fits,
-            )
-            return self.spark.createDataFrame(
-                rows, "zone_id bigint, test_accuracy double, test_f1_macro double, train_accuracy double"
+            frame, _ = self.model_frame
+            fitted = self._forest(loo_folds(frame), self.config.forest_trees, self.config.forest_depth)
+            hits = fitted.predictions().withColumn("hit", (F.col("pred") == F.col("code")).cast("double"))
+            return hits.groupBy(F.col("fold").alias("zone_id")).agg(
+                F.max(F.when(~F.col("train"), F.col("hit"))).alias("test_accuracy"),
+                F.max(F.when(~F.col("train"), F.col("hit"))).alias("test_f1_macro"),
+                F.avg(F.when(F.col("train"), F.col("hit"))).alias("train_accuracy"),
             )
 
         return self.stage("loo", build)
@@ -449,15 +465,21 @@ class ZoneAnalysis:
     @property
     def spatial_cv(self) -> DataFrame:
         from zonalytics.operators import classification
+        from zonalytics.operators.forest import spatial_fold_members
 
         def build() -> DataFrame:
             frame, names = self.model_frame
-            rows = classification.spatial_cross_validate(
-                frame, names, self.folds, self.weights, len(self.forest_columns), self.config.spatial_trees,
-                self.config.spatial_depth, self.config.seed, self.config.parallel_fits,
+            kept = self.folds.where(F.col("kept")).select("zone_id")
+            members = spatial_fold_members(frame.select("zone_id"), self.weights, kept)
+            fitted = self._forest(members, self.config.spatial_trees, self.config.spatial_depth)
+            scored = fitted.predictions().where(~F.col("train")).join(frame.select("zone_id", "risk_tier"), "zone_id")
+            hits = scored.select(
+                "zone_id",
+                "risk_tier",
+                classification.decode(F.col("pred"), names).alias("predicted_tier"),
+                (F.col("pred") == F.col("code")).cast("int").alias("hit"),
             )
-            hits = self.spark.createDataFrame(rows, "zone_id bigint, risk_tier string, predicted_tier string, hit int")
-            acc = sum(r[3] for r in rows) / len(rows) if rows else None
+            acc = hits.agg(F.avg("hit").alias("a")).collect()[0]["a"]
             return hits.withColumn("accuracy_spatial", F.lit(acc).cast("double"))
 
         return self.stage("spatial_cv", build)

@@ -405,11 +405,7 @@ def forest_risk_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feature_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from zonalytics.operators.classification import importances
-
-    a = _a(spark, tables_dir)
-    rows = importances(a.forest[1], a.forest_columns)
-    return spark.createDataFrame(rows, "feature string, importance double, rank int")
+    return spark.createDataFrame(_a(spark, tables_dir).forest[1], "feature string, importance double, rank int")
 
 
 def loo_cross_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -722,10 +718,7 @@ def run_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = a.moran.where(F.col("variable") == "composite_index").collect()[0]
     s = {r["score"]: r["mean"] for r in a.cv_summary.collect()}
     k = a.chosen_k.collect()[0]
-    top = sorted(
-        [(f, v, r) for f, v, r in __import__("zonalytics.operators.classification", fromlist=["importances"]).importances(a.forest[1], a.forest_columns)],
-        key=lambda t: t[2],
-    )[-1][0]
+    top = sorted(a.forest[1], key=lambda t: t[2])[-1][0]
 
     def r4(v):
         return None if v is None else float(round(v, 4))
@@ -754,13 +747,11 @@ def run_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def chart_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Six nested series in one row: each is a sorted array of structs."""
     a = _a(spark, tables_dir)
-    from zonalytics.operators.classification import importances
-
     def series(df: DataFrame, fields: Sequence[str], name: str) -> DataFrame:
         return df.agg(F.sort_array(F.collect_list(F.struct(*fields))).alias(name))
 
     sil = series(a.sweep.select("k", "silhouette"), ["k", "silhouette"], "silhouette_by_k")
-    imp = spark.createDataFrame(importances(a.forest[1], a.forest_columns), "feature string, importance double, rank int")
+    imp = spark.createDataFrame(a.forest[1], "feature string, importance double, rank int")
     imp_s = imp.agg(F.transform(F.sort_array(F.collect_list(F.struct("rank", "feature", "importance"))), lambda x: F.struct(x["feature"].alias("feature"), x["importance"].alias("importance"))).alias("importances"))
     mor = series(
         moran_by_category(spark, tables_dir).select("category", "moran_i", F.col("p"), "significant"),
