@@ -25,8 +25,7 @@ averaged over trees and normalised again.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -151,7 +150,15 @@ class BatchedForest:
             ).otherwise(
                 F.when(F.get(F.col("bins"), F.col("feature")) <= F.col("threshold"), 2 * F.col("node") + 1).otherwise(2 * F.col("node") + 2)
             )
-            inst = cut_lineage(routed.select("fold", "tree", "zone_id", "code", "bins", "train", "w", child.alias("node")))
+            # Each level's rows are kept in memory (spilling to disk); only
+            # the small split tables and the first level are checkpointed.
+            nxt = routed.select("fold", "tree", "zone_id", "code", "bins", "train", "w", child.alias("node")).persist(
+                StorageLevel.MEMORY_AND_DISK
+            )
+            nxt.count()
+            if level > 0:
+                inst.unpersist()
+            inst = nxt
         self.instances = inst
         out = all_splits[0]
         for s in all_splits[1:]:
