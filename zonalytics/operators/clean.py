@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonalytics.functions.text import (
@@ -169,9 +169,7 @@ def value_counts(df: DataFrame, col: str, out: str, top: int | None = None) -> D
     ordered = counts.orderBy(F.desc("n_rows"), F.asc(out))
     if top is not None:
         ordered = ordered.limit(top)
-    # Rank within at most ``top`` rows; the window sees only the limited rows.
-    from pyspark.sql import Window
-
+    # With ``top`` set, the ranking window sees only the limited rows.
     return ordered.select(
         F.row_number().over(Window.orderBy(F.desc("n_rows"), F.asc(out))).cast("int").alias("rank"),
         out,
