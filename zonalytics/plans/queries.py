@@ -823,9 +823,10 @@ def incremental_incident_totals(spark: SparkSession, tables_dir: str) -> DataFra
     a = _a(spark, tables_dir)
     output = fresh_path(spark, "incident_totals")
     checkpoint = fresh_path(spark, "incident_totals_checkpoint")
-    query = start_incremental_totals(
-        spark, f"{tables_dir.rstrip('/')}/incident_records.parquet", output, checkpoint, a.categories, a.excluded
-    )
+    # A file stream source watches a folder or a glob; the bracket makes the
+    # glob match exactly the one table file.
+    source = f"{tables_dir.rstrip('/')}/incident_records.parque[t]"
+    query = start_incremental_totals(spark, source, output, checkpoint, a.categories, a.excluded)
     query.awaitTermination()
     return read_totals(spark, output)
 

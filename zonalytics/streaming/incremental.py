@@ -92,7 +92,11 @@ def start_incremental_totals(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the stream; ``available_now`` processes what exists, then stops."""
+    """Start the stream; ``available_now`` processes what exists, then stops.
+
+    ``source`` is a folder of Parquet files (or a glob); new files are picked
+    up in modification order.
+    """
     schema = spark.read.parquet(source).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
