@@ -69,8 +69,9 @@ def test_select_k_raises_to_minimum(spark):
     assert (row["k"], row["best_k"], row["best_silhouette"], row["silhouette_at_k"]) == (3, 2, 0.8, 0.6)
 
 
-def test_ward_line(spark):
-    tree = clustering.ward_linkage(line_points(spark), 1).orderBy("step").collect()
+@pytest.mark.parametrize("finish_at", [1, 256])
+def test_ward_line(spark, finish_at):
+    tree = clustering.ward_linkage(line_points(spark), 1, finish_at).orderBy("step").collect()
     got = [(r["left_id"], r["right_id"], round(r["height"], 6), r["size"]) for r in tree]
     assert got == [(0, 1, 1.0, 2), (2, 3, 2.0, 2), (5, 6, 6.363961, 4), (4, 7, 21.819716, 5)]
     tdf = spark.createDataFrame(tree)
@@ -78,3 +79,18 @@ def test_ward_line(spark):
     assert [r["cluster"] for r in flat] == [0, 0, 1, 1, 2]
     cut = clustering.flat_clusters(tdf, line_points(spark), F.col("height") <= 0.7 * 21.819716).orderBy("zone_id").collect()
     assert [r["cluster"] for r in cut] == [0, 0, 0, 0, 1]
+
+
+def test_ward_rounds_match_greedy_finish(spark):
+    import random
+
+    rnd = random.Random(11)
+    pts = spark.createDataFrame(
+        [(i, [rnd.uniform(0, 5), rnd.uniform(0, 5)]) for i in range(14)], "zone_id bigint, features array<double>"
+    )
+    spark_rounds = clustering.ward_linkage(pts, 2, finish_at=3).orderBy("step").collect()
+    greedy = clustering.ward_linkage(pts, 2, finish_at=256).orderBy("step").collect()
+    assert [round(r["height"], 9) for r in spark_rounds] == [round(r["height"], 9) for r in greedy]
+    assert [(r["left_id"], r["right_id"], r["size"]) for r in spark_rounds] == [
+        (r["left_id"], r["right_id"], r["size"]) for r in greedy
+    ]

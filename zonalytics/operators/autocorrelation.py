@@ -92,6 +92,7 @@ def moran_permutation_test(
     permutations: int = 999,
     alpha: float = 0.05,
     seed: int = 42,
+    broadcast_edges: int = 2_000_000,
 ) -> DataFrame:
     """Folded pseudo p-value, simulated z-score, significance and sign per variable."""
     spark = values.sparkSession
@@ -106,12 +107,23 @@ def moran_permutation_test(
     ranked = z.select("zone_id", "z", F.explode(F.sequence(F.lit(0), F.lit(permutations - 1))).alias("perm"))
     w = Window.partitionBy("perm").orderBy(F.xxhash64(F.lit(seed), "perm", "zone_id"), "zone_id")
     ranked = ranked.withColumn("pos", (F.row_number().over(w) - 1).cast("bigint"))
-    permuted = ranked.join(positions.select(F.col("zone_id").alias("target"), "pos"), "pos").select(
+    targets = positions.select(F.col("zone_id").alias("target"), "pos")
+    if n <= broadcast_edges:
+        # Broadcasting the position table keeps each permutation's rows
+        # together, so the per-(perm, src) sums below combine locally.
+        targets = F.broadcast(targets)
+    permuted = ranked.join(targets, "pos").select(
         "perm", F.col("target").alias("zone_id"), F.col("z").alias("zp")
     )
-    e = edges.select("src", "dst", "weight", F.explode(F.sequence(F.lit(0), F.lit(permutations - 1))).alias("perm"))
+    # Each permuted value meets the edges that end at its zone.  The edge
+    # list is broadcast when its counted size allows, so the
+    # permutations x edges rows are produced where the permuted values live
+    # and combined per (perm, src) before any shuffle.
+    e = edges.select("src", "dst", "weight")
+    if edges.count() <= broadcast_edges:
+        e = F.broadcast(e)
     lagp = (
-        e.join(permuted.withColumnRenamed("zone_id", "dst"), ["perm", "dst"])
+        permuted.join(e, permuted["zone_id"] == e["dst"])
         .groupBy("perm", "src")
         .agg(_vec_sum(lambda i: F.col("weight") * F.col("zp")[i], v, "lag"))
     )

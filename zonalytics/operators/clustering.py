@@ -115,10 +115,13 @@ class KMeansRuns:
                     centres[r].append(list(centres[r][-1]))
         return centres
 
-    def fit(self) -> dict[int, tuple[float, list[list[float]]]]:
-        """run -> (inertia, centres) after convergence."""
+    def _lloyd(self, centres: dict[int, list[list[float]]], tol: float) -> dict[int, list[list[float]]]:
+        """Lloyd iterations for every run until its squared centre shift is <= tol.
+
+        With ``tol`` 0 a run stops only when its centres stop moving, i.e.
+        at a fixed point where each point is nearest its own cluster mean.
+        """
         dims = self.dims
-        centres = self._seed_runs()
         moving = set(centres)
         for _ in range(self.max_iter):
             if not moving:
@@ -134,23 +137,46 @@ class KMeansRuns:
                 updated[row["run"]][row["c"]] = [row[f"m{i}"] for i in range(dims)]
             still = set()
             for r in moving:
-                if updated[r] != centres[r]:
+                shift = sum((a - b) ** 2 for new, old in zip(updated[r], centres[r]) for a, b in zip(new, old))
+                if updated[r] != centres[r] and shift > tol:
                     still.add(r)
                 centres[r] = updated[r]
             moving = still
+        return centres
+
+    def _costs(self, centres: dict[int, list[list[float]]]) -> dict[int, float]:
         runs = _runs_column(centres)
         per = self.points.select("features", F.inline(runs))
-        costs = per.groupBy("run").agg(F.sum(_nearest(F.col("features"), F.col("centres"), dims)["d2"]).alias("cost")).collect()
-        return {row["run"]: (row["cost"], centres[row["run"]]) for row in costs}
+        rows = per.groupBy("run").agg(F.sum(_nearest(F.col("features"), F.col("centres"), self.dims)["d2"]).alias("cost")).collect()
+        return {row["run"]: row["cost"] for row in rows}
+
+    def fit(self, tol: float = 1e-4) -> dict[int, tuple[float, list[list[float]]]]:
+        """run -> (inertia, centres).
+
+        Every start runs until its centre shift is below ``tol`` times the
+        mean feature variance (as scikit-learn does); ``best`` then takes
+        each k's winner on to an exact fixed point.
+        """
+        dims = self.dims
+        variance = self.points.agg(
+            *[F.var_pop(F.col("features")[i]).alias(f"v{i}") for i in range(dims)]
+        ).collect()[0]
+        scale = sum((variance[f"v{i}"] or 0.0) for i in range(dims)) / dims
+        centres = self._lloyd(self._seed_runs(), tol * scale)
+        costs = self._costs(centres)
+        return {r: (costs[r], centres[r]) for r in costs}
 
     def best(self) -> dict[int, tuple[float, list[list[float]]]]:
-        """k -> (inertia, centres) of the lowest-inertia start (ties: first start)."""
-        out: dict[int, tuple[float, int, list[list[float]]]] = {}
-        for r, (cost, centres) in self.fit().items():
+        """k -> (inertia, centres) of the lowest-inertia start, iterated to a fixed point."""
+        chosen: dict[int, tuple[float, int, int]] = {}
+        fitted = self.fit()
+        for r, (cost, _) in fitted.items():
             k, s = self.spec[r]
-            if k not in out or (cost, s) < (out[k][0], out[k][1]):
-                out[k] = (cost, s, centres)
-        return {k: (v[0], v[2]) for k, v in out.items()}
+            if k not in chosen or (cost, s) < (chosen[k][0], chosen[k][1]):
+                chosen[k] = (cost, s, r)
+        exact = self._lloyd({v[2]: fitted[v[2]][1] for v in chosen.values()}, 0.0)
+        costs = self._costs(exact)
+        return {k: (costs[v[2]], exact[v[2]]) for k, v in chosen.items()}
 
 
 def kmeans_labels(points: DataFrame, centres: list[list[float]], dims: int) -> DataFrame:
@@ -346,15 +372,62 @@ def _ward_nearest(clusters: DataFrame, dims: int, grid: list[int], extent: float
     return out
 
 
-def ward_linkage(points: DataFrame, dims: int) -> DataFrame:
+def _finish_ward(clusters: DataFrame, first_round: int) -> DataFrame:
+    """Greedy exact Ward merges of a bounded set of cluster summaries.
+
+    Each step merges the pair with the smallest Ward height (ties: the
+    smallest ids); merged clusters get ids above every id in use.
+    """
+    import numpy as np
+
+    spark = clusters.sparkSession
+    rows = clusters.select("cid", "size", "c").collect()
+    ids = [int(r["cid"]) for r in rows]
+    sizes = np.array([float(r["size"]) for r in rows])
+    cents = np.array([list(r["c"]) for r in rows], dtype=float)
+    alive = list(range(len(ids)))
+    next_id = max(ids) + 1
+    out = []
+    step = 0
+    while len(alive) > 1:
+        best = None
+        for ai, a in enumerate(alive):
+            rest = alive[ai + 1:]
+            if not rest:
+                continue
+            d = np.sqrt(((cents[rest] - cents[a]) ** 2).sum(axis=1))
+            h = np.sqrt(2.0 * sizes[a] * sizes[rest] / (sizes[a] + sizes[rest])) * d
+            j = int(np.argmin(h))
+            cand = (float(h[j]), min(ids[a], ids[rest[j]]), max(ids[a], ids[rest[j]]), a, rest[j])
+            if best is None or cand[:3] < best[:3]:
+                best = cand
+        height, _, _, a, b = best
+        total = sizes[a] + sizes[b]
+        merged = (cents[a] * sizes[a] + cents[b] * sizes[b]) / total
+        out.append((ids[a], ids[b], height, int(total), next_id, first_round + step))
+        ids.append(next_id)
+        sizes = np.append(sizes, total)
+        cents = np.vstack([cents, merged])
+        alive = [x for x in alive if x not in (a, b)] + [len(ids) - 1]
+        next_id += 1
+        step += 1
+    return spark.createDataFrame(
+        out, "left_id bigint, right_id bigint, height double, size bigint, new_id bigint, round int"
+    )
+
+
+def ward_linkage(points: DataFrame, dims: int, finish_at: int = 256) -> DataFrame:
     """Full Ward merge tree: (step, left_id, right_id, height, size).
 
     Ward linkage is reducible, so every pair of reciprocal nearest
     clusters can merge in the same round and the tree stays exact
     (Murtagh 1983).  A merged cluster is named by its round and its
-    smallest leaf, which is unique.  Merges are finally ordered by height
-    (then round) and numbered: leaves are 0..n-1 in zone_id order and
-    merge s creates cluster n + s.
+    smallest leaf, which is unique.  Once at most ``finish_at`` clusters
+    remain, their (size, centroid) summaries, a bounded table, are merged
+    greedily on the Spark driver: the top of the tree is a chain of single
+    merges that would otherwise cost one round each.  Merges are finally
+    ordered by height (then round) and numbered: leaves are 0..n-1 in
+    zone_id order and merge s creates cluster n + s.
     """
     spark = points.sparkSession
     leaves = dense_index(points.select("zone_id", "features"), "zone_id", "cid")
@@ -377,7 +450,7 @@ def ward_linkage(points: DataFrame, dims: int) -> DataFrame:
     remaining = n
     rnd = 0
     radius = max(extent / max(n, 1) ** 0.5, 1e-9)
-    while remaining > 1:
+    while remaining > max(1, finish_at):
         nn = _ward_nearest(clusters, dims, grid, extent, radius)
         x = nn.select("cid", "nn", "height")
         y = nn.select(F.col("cid").alias("y_cid"), F.col("nn").alias("y_nn"))
@@ -410,6 +483,8 @@ def ward_linkage(points: DataFrame, dims: int) -> DataFrame:
         radius = max(stats_row["hmax"] or radius, 1e-9)
         remaining -= m
         rnd += 1
+    if remaining > 1:
+        merges.append(_finish_ward(clusters, rnd))
     allm = merges[0]
     for mm in merges[1:]:
         allm = allm.unionByName(mm)

@@ -119,14 +119,20 @@ def knn(points: DataFrame, k: int, dims: int, places: int = 9, start_radius: flo
         ranked = cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= want)
         kth = ranked.groupBy("src").agg(F.count(F.lit(1)).alias("m"), F.max("distance").alias("dk"))
         ok = kth.where((F.col("m") >= want) & (F.col("dk") <= F.lit(r - slack)) | F.lit(full)).select("src")
-        ranked = cut_lineage(ranked)
-        ok = cut_lineage(ok)
+        ranked = ranked.persist()
+        ok = ok.persist()
         settled.append(ranked.join(ok, "src", "left_semi"))
-        pending = cut_lineage(pending.join(ok.withColumnRenamed("src", "qid"), "qid", "left_anti"))
+        pending = pending.join(ok.withColumnRenamed("src", "qid"), "qid", "left_anti").persist()
         if full or pending.isEmpty():
             break
         r *= 2.0
-    out = settled[0]
-    for d in settled[1:]:
-        out = out.unionByName(d)
-    return out.select("src", "dst", "distance", F.col("rank").cast("int").alias("rank"))
+    # The settled parts are small; one checkpoint keeps later plans short.
+    return cut_lineage(_union(settled)).select("src", "dst", "distance", F.col("rank").cast("int").alias("rank"))
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
