@@ -50,16 +50,37 @@ def _centre_literal(centres: list[list[float]]):
     return F.from_json(F.lit(json.dumps([[float(v) for v in c] for c in centres])), "array<array<double>>")
 
 
-def _runs_column(runs: dict[int, list[list[float]]]):
-    """array<struct<run, centres>> constant: the current centres of every run."""
-    payload = [{"run": r, "centres": [[float(v) for v in c] for c in cs]} for r, cs in sorted(runs.items())]
-    return F.from_json(F.lit(json.dumps(payload)), "array<struct<run: int, centres: array<array<double>>>>")
+def _with_runs(points: DataFrame, runs: dict[int, list[list[float]]], all_runs: int) -> DataFrame:
+    """Every point once per run, with that run's current centres.
 
+    Centres are model parameters (runs x k x dims doubles) shipped as a
+    small broadcast table and joined on the run id, so the plan (and its
+    generated code) is the same at every iteration; only the data changes.
+    """
+    spark = points.sparkSession
+    table = spark.createDataFrame(
+        [(int(r), [[float(v) for v in c] for c in cs]) for r, cs in sorted(runs.items())],
+        "run int, centres array<array<double>>",
+    )
+    repeated = points.select("*", F.explode(F.sequence(F.lit(0), F.lit(all_runs - 1))).alias("run"))
+    return repeated.join(F.broadcast(table), "run")
 
-def _nearest(p, centres, dims: int):
-    """struct(d2, c): squared distance to and index of the nearest centre (ties: lowest index)."""
-    scored = F.transform(centres, lambda c, i: F.struct(_dist2(p, c, dims).alias("d2"), i.alias("c")))
-    return F.array_min(scored)
+
+def _nearest(p, centres, dims: int, kmax: int):
+    """struct(d2, c): squared distance to and index of the nearest centre (ties: lowest index).
+
+    Written out for up to ``kmax`` centres with plain arithmetic, so it runs
+    inside generated code rather than as an interpreted lambda per row.
+    """
+    dist = []
+    for c in range(kmax):
+        d2 = _dist2(p, centres[c], dims)
+        dist.append(F.when(F.size(centres) > c, d2))
+    best = F.least(*dist) if kmax > 1 else dist[0]
+    index = F.lit(None).cast("int")
+    for c in reversed(range(kmax)):
+        index = F.when(dist[c] == best, F.lit(c)).otherwise(index)
+    return F.struct(best.alias("d2"), index.alias("c"))
 
 
 class KMeansRuns:
@@ -80,6 +101,7 @@ class KMeansRuns:
         self.seed = seed
         self.max_iter = max_iter
         self.spec = {}
+        self.kmax = max(ks) if ks else 1
         r = 0
         for k in ks:
             for s in range(starts):
@@ -100,9 +122,8 @@ class KMeansRuns:
             active = {r: c for r, c in centres.items() if self.spec[r][0] > step}
             if not active:
                 break
-            runs = _runs_column(active)
-            per = pts.select("zone_id", "features", F.inline(runs))
-            d2 = _nearest(F.col("features"), F.col("centres"), dims)["d2"]
+            per = _with_runs(pts, active, len(self.spec))
+            d2 = _nearest(F.col("features"), F.col("centres"), dims, self.kmax)["d2"]
             u = (F.pmod(F.xxhash64(F.lit(self.seed), "run", F.lit(step), "zone_id"), F.lit(1 << 40)) + 1) / F.lit(float((1 << 40) + 2))
             key = F.when(d2 > 0, F.log(u) / d2)
             picks = per.select("run", "features", key.alias("key"), "zone_id").where(F.col("key").isNotNull())
@@ -126,9 +147,8 @@ class KMeansRuns:
         for _ in range(self.max_iter):
             if not moving:
                 break
-            runs = _runs_column({r: centres[r] for r in moving})
-            per = self.points.select("features", F.inline(runs))
-            near = per.select("run", "features", _nearest(F.col("features"), F.col("centres"), dims)["c"].alias("c"))
+            per = _with_runs(self.points, {r: centres[r] for r in moving}, len(self.spec))
+            near = per.select("run", "features", _nearest(F.col("features"), F.col("centres"), dims, self.kmax)["c"].alias("c"))
             means = near.groupBy("run", "c").agg(
                 *[F.avg(F.col("features")[i]).alias(f"m{i}") for i in range(dims)]
             ).collect()
@@ -145,9 +165,8 @@ class KMeansRuns:
         return centres
 
     def _costs(self, centres: dict[int, list[list[float]]]) -> dict[int, float]:
-        runs = _runs_column(centres)
-        per = self.points.select("features", F.inline(runs))
-        rows = per.groupBy("run").agg(F.sum(_nearest(F.col("features"), F.col("centres"), self.dims)["d2"]).alias("cost")).collect()
+        per = _with_runs(self.points, centres, len(self.spec))
+        rows = per.groupBy("run").agg(F.sum(_nearest(F.col("features"), F.col("centres"), self.dims, self.kmax)["d2"]).alias("cost")).collect()
         return {row["run"]: row["cost"] for row in rows}
 
     def fit(self, tol: float = 1e-4) -> dict[int, tuple[float, list[list[float]]]]:
@@ -182,7 +201,7 @@ class KMeansRuns:
 def kmeans_labels(points: DataFrame, centres: list[list[float]], dims: int) -> DataFrame:
     """(zone_id, cluster): nearest centre, renumbered from 0 by smallest zone_id."""
     raw = points.select(
-        "zone_id", _nearest(F.col("features"), _centre_literal(centres), dims)["c"].alias("raw_label")
+        "zone_id", _nearest(F.col("features"), _centre_literal(centres), dims, len(centres))["c"].alias("raw_label")
     )
     return number_groups(raw, "raw_label", "cluster")
 

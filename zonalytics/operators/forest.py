@@ -130,9 +130,9 @@ class BatchedForest:
                 "fold", "tree", "node", "feature", "bin",
                 F.array(*[F.sum(F.col("h")[k]).over(run) for k in range(c)]).alias("left"),
                 F.array(*[F.sum(F.col("h")[k]).over(part) for k in range(c)]).alias("tot"),
-            ).withColumn("right", F.zip_with("tot", "left", lambda t, l: t - l))
-            sl = F.aggregate("left", F.lit(0.0), lambda a, x: a + x)
-            sr = F.aggregate("right", F.lit(0.0), lambda a, x: a + x)
+            ).withColumn("right", F.array(*[F.col("tot")[k] - F.col("left")[k] for k in range(c)]))
+            sl = sum((F.col("left")[k] for k in range(1, c)), F.col("left")[0])
+            sr = sum((F.col("right")[k] for k in range(1, c)), F.col("right")[0])
             st = sl + sr
             gain = _gini(F.col("tot"), c) - (sl * _gini(F.col("left"), c) + sr * _gini(F.col("right"), c)) / st
             scored = sides.where((sl > 0) & (sr > 0)).select(
@@ -173,8 +173,8 @@ class BatchedForest:
         leaves = inst.groupBy("fold", "tree", "node").agg(
             F.array(*[F.sum(F.when(F.col("code") == k, F.col("w")).otherwise(0.0)) for k in range(c)]).alias("dist")
         )
-        total = F.aggregate("dist", F.lit(0.0), lambda a, x: a + x)
-        probs = leaves.select("fold", "tree", "node", F.transform("dist", lambda x: x / total).alias("p"))
+        total = sum((F.col("dist")[k] for k in range(1, c)), F.col("dist")[0])
+        probs = leaves.select("fold", "tree", "node", F.array(*[F.col("dist")[k] / total for k in range(c)]).alias("p"))
         per_row = inst.join(probs, ["fold", "tree", "node"], "left")
         avg = per_row.groupBy("fold", "zone_id", "train", "code").agg(
             F.array(*[F.avg(F.coalesce(F.col("p")[k], F.lit(0.0))) for k in range(c)]).alias("p")

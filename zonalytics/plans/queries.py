@@ -834,7 +834,7 @@ def incremental_incident_totals(spark: SparkSession, tables_dir: str) -> DataFra
 # ---- exports and the whole run ---------------------------------------------------------
 
 
-def enriched_zones(spark: SparkSession, tables_dir: str, with_ward: bool = False) -> DataFrame:
+def enriched_zones(spark: SparkSession, tables_dir: str, with_ward: bool = True) -> DataFrame:
     """One row per zone with every derived column of the analysis and its geometry."""
     a = _a(spark, tables_dir)
     zt = a.zone_attributes
