@@ -7,7 +7,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from zonalytics.operators.geometry import BOGOTA_TM, area_centroid, ring_moments, zone_geometry_measures
+from zonalytics.operators.geometry import EPSG3116_TM, area_centroid, ring_moments, zone_geometry_measures
 from zonalytics.sources.zones import usable_geometries, zone_features
 
 
@@ -75,11 +75,11 @@ def test_unusable_reasons(spark):
 
 def test_projection_origin_and_round_trip(spark):
     df = spark.createDataFrame(
-        [(BOGOTA_TM.lon0, BOGOTA_TM.lat0), (-74.3, 4.45), (-74.05, 4.7), (-73.9, 4.3)], "lon double, lat double"
+        [(EPSG3116_TM.lon0, EPSG3116_TM.lat0), (-74.3, 4.45), (-74.05, 4.7), (-73.9, 4.3)], "lon double, lat double"
     )
-    x, y = BOGOTA_TM.forward(F.col("lon"), F.col("lat"))
+    x, y = EPSG3116_TM.forward(F.col("lon"), F.col("lat"))
     proj = df.select("lon", "lat", x.alias("x"), y.alias("y"))
-    lon2, lat2 = BOGOTA_TM.inverse(F.col("x"), F.col("y"))
+    lon2, lat2 = EPSG3116_TM.inverse(F.col("x"), F.col("y"))
     rows = proj.select("lon", "lat", "x", "y", lon2.alias("lon2"), lat2.alias("lat2")).collect()
     assert rows[0]["x"] == pytest.approx(1_000_000.0, abs=1e-6)
     assert rows[0]["y"] == pytest.approx(1_000_000.0, abs=1e-6)

@@ -7,7 +7,7 @@ that shape is the output.
 
 Projection: transverse Mercator on the GRS80 ellipsoid with the series of
 Snyder (1987, USGS Professional Paper 1395, pp. 60-64).  The default
-parameters are those of EPSG:3116 (MAGNA-SIRGAS / Colombia Bogota zone).
+parameters are those of EPSG:3116, a transverse Mercator zone on GRS80.
 """
 
 from __future__ import annotations
@@ -125,10 +125,10 @@ class TransverseMercator:
         return F.degrees(lam) + self.lon0, F.degrees(phi)
 
 
-BOGOTA_TM = TransverseMercator()
+EPSG3116_TM = TransverseMercator()
 
 
-def project_polygons(polygons: Column, tm: TransverseMercator = BOGOTA_TM) -> Column:
+def project_polygons(polygons: Column, tm: TransverseMercator = EPSG3116_TM) -> Column:
     """Apply the projection to every vertex of polygon/ring/vertex arrays."""
 
     def vertex(v: Column) -> Column:
@@ -213,7 +213,7 @@ def area_centroid(moments: Column) -> Column:
     )
 
 
-def zone_geometry_measures(features: DataFrame, tm: TransverseMercator = BOGOTA_TM) -> DataFrame:
+def zone_geometry_measures(features: DataFrame, tm: TransverseMercator = EPSG3116_TM) -> DataFrame:
     """Per usable feature: projected area (km2, 2 places) and both centroids."""
     usable = features.where(F.col("usable")).select(
         "zone_id", "polygons", project_polygons(F.col("polygons"), tm).alias("projected")
@@ -239,7 +239,7 @@ def zone_geometry_measures(features: DataFrame, tm: TransverseMercator = BOGOTA_
     )
 
 
-def vertex_table(features: DataFrame, tm: TransverseMercator = BOGOTA_TM) -> DataFrame:
+def vertex_table(features: DataFrame, tm: TransverseMercator = EPSG3116_TM) -> DataFrame:
     """One row per vertex of each usable feature, in degrees and projected metres."""
     usable = features.where(F.col("usable")).select("zone_id", "polygons")
     polys = usable.select("zone_id", F.posexplode("polygons").alias("polygon", "rings"))
