@@ -50,10 +50,22 @@ def _centre_literal(centres: list[list[float]]):
     return F.from_json(F.lit(json.dumps([[float(v) for v in c] for c in centres])), "array<array<double>>")
 
 
-def _runs_column(runs: dict[int, list[list[float]]]):
-    """array<struct<run, centres>> constant: the current centres of every run."""
-    payload = [{"run": r, "centres": [[float(v) for v in c] for c in cs]} for r, cs in sorted(runs.items())]
-    return F.from_json(F.lit(json.dumps(payload)), "array<struct<run: int, centres: array<array<double>>>>")
+def _assign(points: DataFrame, runs: dict[int, list[list[float]]], dims: int) -> DataFrame:
+    """(run, zone_id, features, d2, c): each point's nearest centre in every run.
+
+    One row per (point, run, centre) with plain arithmetic (generated code),
+    then the minimum of (d2, c) per (run, point); ties go to the lowest c.
+    """
+    flat = [{"run": int(r), "c": i, "v": [float(x) for x in cen]} for r, cs in sorted(runs.items()) for i, cen in enumerate(cs)]
+    table = F.from_json(F.lit(json.dumps(flat)), "array<struct<run: int, c: int, v: array<double>>>")
+    per = points.select("zone_id", "features", F.inline(table))
+    d2 = _dist2(F.col("features"), F.col("v"), dims)
+    best = (
+        per.select("zone_id", "run", "features", F.struct(d2.alias("d2"), F.col("c")).alias("s"))
+        .groupBy("run", "zone_id")
+        .agg(F.min("s").alias("s"), F.first("features").alias("features"))
+    )
+    return best.select("run", "zone_id", "features", F.col("s.d2").alias("d2"), F.col("s.c").alias("c"))
 
 
 def _nearest(p, centres, dims: int):
@@ -100,9 +112,8 @@ class KMeansRuns:
             active = {r: c for r, c in centres.items() if self.spec[r][0] > step}
             if not active:
                 break
-            runs = _runs_column(active)
-            per = pts.select("zone_id", "features", F.inline(runs))
-            d2 = _nearest(F.col("features"), F.col("centres"), dims)["d2"]
+            per = _assign(pts, active, dims)
+            d2 = F.col("d2")
             u = (F.pmod(F.xxhash64(F.lit(self.seed), "run", F.lit(step), "zone_id"), F.lit(1 << 40)) + 1) / F.lit(float((1 << 40) + 2))
             key = F.when(d2 > 0, F.log(u) / d2)
             picks = per.select("run", "features", key.alias("key"), "zone_id").where(F.col("key").isNotNull())
@@ -126,9 +137,7 @@ class KMeansRuns:
         for _ in range(self.max_iter):
             if not moving:
                 break
-            runs = _runs_column({r: centres[r] for r in moving})
-            per = self.points.select("features", F.inline(runs))
-            near = per.select("run", "features", _nearest(F.col("features"), F.col("centres"), dims)["c"].alias("c"))
+            near = _assign(self.points, {r: centres[r] for r in moving}, dims)
             means = near.groupBy("run", "c").agg(
                 *[F.avg(F.col("features")[i]).alias(f"m{i}") for i in range(dims)]
             ).collect()
@@ -145,9 +154,7 @@ class KMeansRuns:
         return centres
 
     def _costs(self, centres: dict[int, list[list[float]]]) -> dict[int, float]:
-        runs = _runs_column(centres)
-        per = self.points.select("features", F.inline(runs))
-        rows = per.groupBy("run").agg(F.sum(_nearest(F.col("features"), F.col("centres"), self.dims)["d2"]).alias("cost")).collect()
+        rows = _assign(self.points, centres, self.dims).groupBy("run").agg(F.sum("d2").alias("cost")).collect()
         return {row["run"]: row["cost"] for row in rows}
 
     def fit(self, tol: float = 1e-4) -> dict[int, tuple[float, list[list[float]]]]:
