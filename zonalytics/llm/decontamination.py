@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonalytics.llm.rows import free_name, save, utf8, with_row_key
+from zonalytics.llm.rows import free_name, save, slices, utf8, with_row_key
 
 #: Lower-cases A-Z and turns every ASCII character but letters and digits into a space.
 FOLD = bytes((i + 32 if 65 <= i <= 90 else i) if i >= 128 or chr(i).isalnum() else 32 for i in range(256))
@@ -144,7 +144,7 @@ def build_index(docs: DataFrame, key_col: str, text_col: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, texts, n = [], [], 0
-        for batch in batches:
+        for batch in slices(batches):
             for key, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1))):
                 keys.append(key)
                 texts.append(words_of(text))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonalytics.llm.ranks import rank_encoding
-from zonalytics.llm.rows import free_name, save, with_row_key
+from zonalytics.llm.rows import free_name, save, slices, with_row_key
 
 #: Sequences that one task numbers in a row.
 CHUNK_ROWS = 200_000
@@ -53,7 +53,7 @@ def count_tokens(docs: DataFrame, id_col: str, text_col: str, ranks_path: str) -
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = rank_encoding(ranks_path).encode_ordinary
-        for batch in batches:
+        for batch in slices(batches):
             counts = [len(encode(t or "")) + 1 for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64())], ["id", "n_tokens"])
 

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonalytics.llm.rows import free_name, save, utf8
+from zonalytics.llm.rows import free_name, save, slices, utf8
 from zonalytics.operators.components import connected_components
 
 BITS = 64
@@ -54,7 +54,7 @@ def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle: int = 3,
     """(id, fp) of every row; a null text has no words and gets 0."""
 
     def run(batches):
-        for batch in batches:
+        for batch in slices(batches):
             fps = [fingerprint(t, shingle, seed) for t in utf8(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(fps, pa.int64())], ["id", "fp"])
 
@@ -115,7 +115,8 @@ def linked_groups(fps: DataFrame, max_bits: int = 3, segments: int = 8) -> DataF
     ``fps`` holds distinct values in ``fp``.
     """
     ring = Ring(max_bits, segments)
-    keys = ring.keys(fps)
+    tasks = int(fps.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = ring.keys(fps.repartition(tasks, "fp"))  # each row becomes many keys
     shared = keys.groupBy("slot", "key").agg(F.min("fp").alias("low"), F.max("fp").alias("high")).where("low < high")
     members = save(keys.join(shared, ["slot", "key"]), "simhash-members")
 

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonalytics.llm.rows import free_name, save, utf8, with_row_key
+from zonalytics.llm.rows import free_name, save, slices, utf8, with_row_key
 
 #: Words in the runs that minimisers are chosen from.
 SEED_WORDS = 6
@@ -73,17 +73,15 @@ def _mentions(docs: DataFrame, size: int) -> DataFrame:
     """(seed, key, first, n) of every super-k-mer of ``docs`` (key, text)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                texts = [t.split() for t in utf8(part.column(1))]
-                lengths = np.array([len(t) for t in texts], np.int64)
-                doc, first, n, seed = super_kmers([w for t in texts for w in t], lengths, size)
-                keys = part.column(0).to_numpy(zero_copy_only=False)[doc]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(seed), pa.array(keys, pa.int64()), pa.array(first, pa.int32()), pa.array(n, pa.int32())],
-                    ["seed", "key", "first", "n"],
-                )
+        for batch in slices(batches):
+            texts = [t.split() for t in utf8(batch.column(1))]
+            lengths = np.array([len(t) for t in texts], np.int64)
+            doc, first, n, seed = super_kmers([w for t in texts for w in t], lengths, size)
+            keys = batch.column(0).to_numpy(zero_copy_only=False)[doc]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(seed), pa.array(keys, pa.int64()), pa.array(first, pa.int32()), pa.array(n, pa.int32())],
+                ["seed", "key", "first", "n"],
+            )
 
     return docs.mapInArrow(run, "seed bigint, key bigint, first int, n int")
 
@@ -92,7 +90,7 @@ def _packed(docs: DataFrame, size: int) -> DataFrame:
     """(seed, words, key, first): the super-k-mers in ``mentions`` of ``docs`` (key, text, mentions) as strings."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             out: list[list] = [[], [], [], []]
             for key, text, listed in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), batch.column(2)):
                 words = text.split()
@@ -169,7 +167,7 @@ def remove_repeated_passages(
     places = save(_first_places(strings, size).groupBy("key").agg(F.collect_list("at").alias("firsts")), "first-windows")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             n_words, n_removed, digests, kept = [], [], [], []
             for text, windows, firsts in zip(utf8(batch.column(1)), batch.column(2), batch.column(3)):
                 words = text.split()

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonalytics.llm.bpe import encoder
-from zonalytics.llm.rows import free_name, save, with_row_key
+from zonalytics.llm.rows import free_name, save, slices, with_row_key
 from zonalytics.llm.shared_files import new_file, open_file
 
 MAGIC = b"PFORTOK1"
@@ -189,15 +189,13 @@ def write_tokens(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writer, name = None, ""
-        for batch in batches:
-            if batch.num_rows and writer is None:
+        for batch in slices(batches):
+            if writer is None:
                 name, out = new_file(folder, ".tok")
                 writer = TokenFileWriter(out)
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                texts = [t or "" for t in part.column(1).to_pylist()]
-                for k, ids in zip(part.column(0).to_pylist(), encoder(tokenizer).encode(texts)):
-                    writer.add(k, ids + end)
+            texts = [t or "" for t in batch.column(1).to_pylist()]
+            for k, ids in zip(batch.column(0).to_pylist(), encoder(tokenizer).encode(texts)):
+                writer.add(k, ids + end)
         if writer:
             writer.close()
             yield pa.RecordBatch.from_pydict(

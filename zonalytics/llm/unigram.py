@@ -22,7 +22,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonalytics.llm.rows import kept_in_worker
+from zonalytics.llm.rows import kept_in_worker, slices
 
 SPACE = "▁"
 #: How far below the lowest piece a character outside the vocabulary scores.
@@ -106,7 +106,7 @@ def count_pieces(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = kept_in_worker(f"unigram {model_path}", lambda: read_vocabulary(model_path)).count
-        for batch in batches:
+        for batch in slices(batches):
             texts = [t or "" for t in batch.column(1).to_pylist()]
             counts = [count(SPACE + t.replace(" ", SPACE)) if t else 0 for t in texts]
             yield pa.RecordBatch.from_arrays(

@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonalytics.llm.rows import save
+from zonalytics.llm.rows import save, slices
 from zonalytics.llm.shared_files import new_file, open_file
 
 #: Marks the frame that holds a file's dictionary.
@@ -153,7 +153,7 @@ def write_archives(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writer, name, n = None, "", 0
-        for batch in batches:
+        for batch in slices(batches):
             for page, url, payload, refers_to in zip(*(c.to_pylist() for c in batch.columns)):
                 if writer is None:
                     name, out = new_file(folder, ".warc.zst")
