@@ -112,7 +112,8 @@ def _components(edges: DataFrame) -> DataFrame:
 def linked_groups(fps: DataFrame, max_bits: int = 3, segments: int = 8) -> DataFrame:
     """(fp, root) of every fingerprint with a link to another; ``root`` names its group.
 
-    ``fps`` holds distinct values in ``fp``.
+    ``fps`` holds distinct values in ``fp``.  Some without a link are there
+    too, as groups of their own.
     """
     ring = Ring(max_bits, segments)
     tasks = int(fps.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -169,6 +170,7 @@ def near_duplicates(
     groups = linked.groupBy("root").agg(F.min("low").alias("component"))
     named = linked.join(groups, "root").select("fp", "component")
     labels = lowest.join(named, "fp", "left").select("fp", F.coalesce("component", "low").alias("component_id"))
+    labels = save(labels, "simhash-labels")  # a table of its own lets Spark split the join where many rows are copies
     return found.join(labels, "fp").select(
         F.col("id").alias(id_col), F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id"
     )

@@ -154,6 +154,7 @@ def remove_repeated_passages(
 
     mentions = _mentions(rows.select("key", "text"), size)
     shared = mentions.groupBy("seed").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("seed")
+    shared = save(shared, "shared-seeds")  # a table of its own lets Spark split the join at frequent minimisers
     listed = save(
         mentions.join(shared, "seed").groupBy("key").agg(F.collect_list(F.struct("seed", "first", "n")).alias("mentions")),
         "shared-minimisers",
