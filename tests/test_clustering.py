@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from zonalytics.operators.components import connected_components
 from zonalytics.operators import clustering
 
 LINE = [0.0, 1.0, 4.0, 6.0, 20.0]
@@ -94,3 +95,12 @@ def test_ward_rounds_match_greedy_finish(spark):
     assert [(r["left_id"], r["right_id"], r["size"]) for r in spark_rounds] == [
         (r["left_id"], r["right_id"], r["size"]) for r in greedy
     ]
+
+
+def test_components_of_a_long_chain(spark):
+    """A path of 300 vertices is one component, however many rounds that takes."""
+    order = [(i * 97) % 300 for i in range(300)]
+    edges = spark.createDataFrame(list(zip(order, order[1:])) + [(400, 401)], "src bigint, dst bigint")
+    vertices = spark.createDataFrame([(i,) for i in [*range(300), 400, 401, 500]], "id bigint")
+    found = {r["id"]: r["component"] for r in connected_components(vertices, edges).collect()}
+    assert found == {i: 0 for i in range(300)} | {400: 400, 401: 400, 500: 500}

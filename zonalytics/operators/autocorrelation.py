@@ -5,19 +5,19 @@ Several variables are tested together: values are ``(zone_id, y)`` with
 and aggregate runs once for all of them.  Each permutation shuffles the
 whole value vector, which keeps each variable's test exact.
 
-Randomness comes from ``xxhash64(seed, draw, key)`` ordering, so results
-depend only on the seed, never on partitioning.
+Random choices depend only on the seed and a key, never on partitioning.
 
-Cost: the global test is ``permutations x edges`` rows (two shuffles);
-the local test is ``permutations x edges`` rows joined to a table of one
-value vector per zone.  Nothing is grouped by permutation alone except
-``permutations x variables`` scalars.
+Cost: the global test is ``permutations x edges`` rows (two shuffles).  The
+local test draws inside each zone's task from one value vector per zone,
+whose size is checked first.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -225,19 +225,17 @@ def _draw_table(spark: SparkSession, n: int, max_degree: int, permutations: int,
     )
 
 
-def lisa_permutation_test(
+def _lisa_test_by_joins(
     values: DataFrame,
     edges: DataFrame,
     names: Sequence[str],
     permutations: int = 999,
     seed: int = 42,
-    broadcast_rows: int = 5_000_000,
 ) -> DataFrame:
-    """Conditional permutation p-value of each zone's local statistic.
+    """``lisa_permutation_test`` for more zones than a task can hold.
 
-    Zone i keeps its own value; its k_i edge slots read the values at k_i
-    distinct random positions among the other n - 1 zones.  The draws are
-    one small table shared by all zones, as in the usual implementation.
+    Edge slots read the values at random positions by joins; the draws are
+    one table shared by all zones.
     """
     spark = values.sparkSession
     v = len(names)
@@ -252,8 +250,6 @@ def lisa_permutation_test(
     draws = _draw_table(spark, n, max_degree + 1, permutations, seed)
     own = positions.select(F.col("zone_id").alias("src"), F.col("pos").alias("own_pos"))
     value_at = positions.select(F.col("pos").alias("drawn_pos"), F.col("z").alias("zd"))
-    if n <= broadcast_rows:
-        value_at = F.broadcast(value_at)
     picks = (
         slots.join(own, "src")
         .join(draws, "slot")
@@ -297,6 +293,77 @@ def lisa_permutation_test(
     return observed.select("zone_id", "variable").join(result, ["zone_id", "variable"], "left")
 
 
+def _distinct_positions(rng: np.random.Generator, n: int, k: int, rows: int) -> np.ndarray:
+    """``rows`` random selections of ``k`` distinct positions below ``n``."""
+    if k * k > n:  # repeats would be frequent: order all positions instead
+        return rng.random((rows, n)).argsort(axis=1)[:, :k]
+    picks = rng.integers(0, n, (rows, k))
+    while len(again := np.flatnonzero((np.diff(np.sort(picks, axis=1), axis=1) == 0).any(axis=1))):
+        picks[again] = rng.integers(0, n, (len(again), k))
+    return picks
+
+
+def lisa_permutation_test(
+    values: DataFrame,
+    edges: DataFrame,
+    names: Sequence[str],
+    permutations: int = 999,
+    seed: int = 42,
+    draws: int = 20_000,
+    most_bytes: int = 256 << 20,
+) -> DataFrame:
+    """Conditional permutation p-value of each zone's local statistic.
+
+    Zone i keeps its own value; its k_i edges read the values of k_i distinct
+    random zones among the other n - 1.  The share of draws that reach the
+    observed statistic is estimated from ``draws`` of them, which makes its
+    error small, and reported as the p-value of a test with ``permutations``.
+    Random numbers depend on the seed and the zone alone.
+
+    Every task holds one value per zone and variable.  If those take more
+    than ``most_bytes``, joins do the work, with ``permutations`` draws.
+    """
+    v, n = len(names), values.count()
+    if 8 * n * v > most_bytes:
+        return _lisa_test_by_joins(values, edges, names, permutations, seed)
+    z, _, m2 = centre(values, v)
+    observed = lisa(values, edges, names)
+    table = z.select("zone_id", "z").toArrow()
+    ids = table["zone_id"].to_numpy()
+    order = np.argsort(ids)
+    ids = ids[order]
+    centred = np.array(table["z"].to_pylist(), float).reshape(-1, v)[order]
+    scale = np.array([0.0 if _is_constant(m) else (n - 1) / m for m in m2])
+
+    def run(batches):
+        for batch in batches:
+            out = []
+            for zone, weights in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                at = int(np.searchsorted(ids, zone))
+                others = [int(np.searchsorted(ids, w["dst"])) for w in weights]
+                weight = np.array([w["weight"] for w in weights])
+                rng = np.random.default_rng([seed, zone & (1 << 63) - 1])
+                reached, block = np.zeros(v, np.int64), max(1, min(draws, 4_000_000 // max(n if len(weight) ** 2 > n else 1, len(weight))))
+                stat = scale * centred[at] * (weight @ centred[others])
+                for done in range(0, draws, block):
+                    picks = _distinct_positions(rng, n - 1, len(weight), min(block, draws - done))
+                    picks += picks >= at
+                    for i in range(v):
+                        simulated = scale[i] * centred[at, i] * (centred[:, i][picks] @ weight)
+                        reached[i] += np.count_nonzero(simulated >= stat[i] - TIE_EPS)
+                share = np.minimum(reached, draws - reached) / draws
+                p = (np.floor(permutations * share) + 1) / (permutations + 1)
+                out.append([float(x) if s else None for x, s in zip(p, scale)])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, pa.list_(pa.float64()))], ["zone_id", "p"])
+
+    linked = edges.groupBy(F.col("src").alias("zone_id")).agg(F.sort_array(F.collect_list(F.struct("dst", "weight"))).alias("w"))
+    tested = linked.mapInArrow(run, "zone_id bigint, p array<double>")
+    cells = [F.struct(F.lit(name).alias("variable"), F.col("p")[i].alias("lisa_p")) for i, name in enumerate(names)]
+    result = tested.select("zone_id", F.inline(F.array(*cells)))
+    # Zones without edges never draw; their statistic is 0 and p stays null.
+    return observed.select("zone_id", "variable").join(result, ["zone_id", "variable"], "left")
+
+
 def hotspot_label(quadrant, p, alpha: float = 0.05):
     """Quadrant when significant, else 'Not significant'."""
     return F.when(quadrant.isNotNull() & p.isNotNull() & (p < F.lit(alpha)), quadrant).otherwise(F.lit(NOT_SIGNIFICANT))

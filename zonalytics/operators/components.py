@@ -65,19 +65,19 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return leaves.unionByName(centre).where(F.col("a") != F.col("b")).distinct()
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, component): component is the smallest id reachable from id.
 
     ``vertices`` has ``id``; ``edges`` has ``src``, ``dst`` (any direction).
+    Rounds go on until one changes nothing.
     """
     current = cut_lineage(
         edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).where(F.col("a") != F.col("b")).distinct()
     )
-    for _ in range(max_rounds):
+    changed = True
+    while changed:
         nxt = cut_lineage(_small_star(_large_star(current)))
-        if nxt.exceptAll(current).isEmpty() and current.exceptAll(nxt).isEmpty():
-            current = nxt
-            break
+        changed = not (nxt.exceptAll(current).isEmpty() and current.exceptAll(nxt).isEmpty())
         current = nxt
     sym = _undirected(current)
     comp = sym.groupBy("a").agg(F.least(F.first("a"), F.min("b")).alias("component"))

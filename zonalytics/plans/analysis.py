@@ -508,16 +508,22 @@ class ZoneAnalysis:
 
 
 
-_CACHE: dict[tuple[str, str], ZoneAnalysis] = {}
+_CACHE: dict[tuple[str, str], tuple[int, ZoneAnalysis]] = {}
 _CACHE_LOCK = threading.Lock()
 
 
 def analysis_for(spark: SparkSession, root: str, config: AnalysisConfig | None = None) -> ZoneAnalysis:
-    """The shared analysis of ``root`` in this Spark application (default config)."""
+    """The shared analysis of ``root`` in this Spark application (default config).
+
+    It is made anew when a file of the input tables is added, removed or
+    written again.
+    """
     if config is not None:
         return ZoneAnalysis(TableSet(spark, root), config)
     key = (spark.sparkContext.applicationId, root.rstrip("/"))
+    tables = TableSet(spark, root)
+    version = tables.version()
     with _CACHE_LOCK:
-        if key not in _CACHE:
-            _CACHE[key] = ZoneAnalysis(TableSet(spark, root))
-        return _CACHE[key]
+        if key not in _CACHE or _CACHE[key][0] != version:
+            _CACHE[key] = version, ZoneAnalysis(tables)
+        return _CACHE[key][1]

@@ -7,6 +7,7 @@ application, so stages are computed once.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,6 +18,7 @@ from zonalytics.operators import clean, indicators
 from zonalytics.plans.analysis import ZoneAnalysis, analysis_for
 from zonalytics.session import write_table
 
+log = logging.getLogger(__name__)
 
 def _a(spark: SparkSession, tables_dir: str) -> ZoneAnalysis:
     return analysis_for(spark, tables_dir)
@@ -102,7 +104,13 @@ def category_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def zone_indicator_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Totals, rates and index of every zone and category.
+
+    Zones that fail the join of data and polygons are counted in the log;
+    ``unmatched_zone_keys`` lists them.
+    """
     a = _a(spark, tables_dir)
+    log.info("zones without a match: %d", unmatched_zone_keys(spark, tables_dir).count())
     return a.indicator_table().select(
         "zone_id", "zone", "category", "total", "population", "rate", "scaled", "composite_index"
     )
@@ -295,8 +303,13 @@ def category_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hotspot_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Zone table with the local statistic, p-value and hotspot class of the index."""
+    """Zone table with the local statistic, p-value and hotspot class of the index.
+
+    The index's global Moran statistic and its test go to the log.
+    """
     a = _a(spark, tables_dir)
+    overall = a.moran.where(F.col("variable") == "composite_index").first()
+    log.info("global Moran statistic: %s", overall.asDict() if overall else None)
     local = _local(spark, tables_dir)
     zt = a.zone_table().select("zone_id", "zone", "composite_index")
     return zt.join(local, "zone_id").select(

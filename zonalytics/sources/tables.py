@@ -9,6 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 INCIDENTS = "incident_records"
 CSV_LINES = "incident_csv_lines"
@@ -33,6 +34,14 @@ class TableSet:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
+    def version(self) -> int:
+        """A number that changes with the names, sizes or times of the tables' files; no file is read."""
+        names = (INCIDENTS, CSV_LINES, SHAPES, POPULATION, CATALOG, EXCLUSIONS)
+        paths = [f"{self.root.rstrip('/')}/{name}.parquet" for name in names]
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+        mark = F.xxhash64("path", "length", "modificationTime")
+        return files.agg(F.coalesce(F.bit_xor(mark), F.lit(0))).first()[0]
+
     @property
     def incidents(self) -> DataFrame:
         return self.table(INCIDENTS)
