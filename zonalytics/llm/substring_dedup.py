@@ -110,6 +110,7 @@ def _packed(docs: DataFrame, size: int) -> DataFrame:
 def _first_places(strings: DataFrame, size: int) -> DataFrame:
     """(key, at) of the first place of every distinct window in ``strings`` (seed, words, key, first)."""
     heavy = strings.groupBy("seed").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > HEAVY_STRINGS)
+    heavy = save(heavy, "frequent-seeds")
     words = F.split(F.col("words").cast("string"), " ")
     numbers = F.sequence(F.lit(0), F.size("list") - size)
     window = F.array_join(F.slice("list", F.col("i") + 1, size), " ")
