@@ -60,7 +60,7 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = fresh_path(spark, "tokens")
     documents = read_table(spark, tables_dir, "documents")
     files = token_store.write_tokens(documents, folder, tokenizer_file("byte_bpe_50k.json"), end_id=2)
-    return token_store.read_tokens(files, folder)
+    return token_store.read_tokens(files, folder).withColumnRenamed("key", "doc_id")
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
