@@ -1,17 +1,15 @@
 """Incident totals kept current while export rows keep arriving.
 
-``incident_records`` is read as a file stream.  Each micro-batch is
-cleaned and aggregated to (year, zone, category) deltas with the batch
-operators, then merged into the output table.  The output table is a
-sequence of immutable versions, one per micro-batch:
-
-``<output>/batch=<id>-<attempt>/`` holds the full totals after batch
-``id``.  A batch reads the newest version of an *earlier* batch, adds its
-deltas and writes a new version; Spark's ``_SUCCESS`` marker tells
-complete versions apart.  The streaming checkpoint fixes each batch's
-input, so a batch re-run after a restart reads the same input and the
-same base version and writes identical totals: nothing is lost or
-counted twice, and no file is ever deleted or overwritten.
+``incident_records`` is read as a file stream.  Each micro-batch is cleaned
+and aggregated with the batch operators to what it adds to each (year, zone,
+category), and only that is written, to ``<output>/batch=<id>-<attempt>/``.
+Readers add the batches up.  So a batch costs what its own rows cost, however
+long the history.
+
+The streaming checkpoint fixes each batch's input, so a batch that runs again
+after a restart writes the same rows as another attempt.  Readers take one
+complete attempt of each batch, told by Spark's ``_SUCCESS`` marker: nothing is
+lost or counted twice, and no file is deleted or overwritten.
 
 Late rows (reported long ago) simply add to their own year: there is no
 watermark and nothing is dropped.
@@ -30,8 +28,8 @@ from pyspark.sql.streaming import StreamingQuery
 from zonalytics.operators import clean
 
 KEYS = ["year", "zone", "category"]
-_VERSION = re.compile(r"batch=(\d+)-[0-9a-f]+$")
-EMPTY_SCHEMA = "year int, zone string, category string, total double, n_rows bigint"
+_ATTEMPT = re.compile(r"batch=(\d+)-[0-9a-f]+$")
+TOTALS_SCHEMA = "year int, zone string, category string, total double, n_rows bigint"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -40,46 +38,33 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def complete_versions(spark: SparkSession, output: str) -> list[tuple[int, str]]:
-    """(batch id, path) of every complete version under ``output``."""
+def complete_batches(spark: SparkSession, output: str) -> list[str]:
+    """Path of one complete attempt of every batch under ``output``."""
     fs, root, jvm = _fs(spark, output)
     if not fs.exists(root):
         return []
-    out = []
+    found: dict[int, str] = {}
     for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        m = _VERSION.match(name)
+        m = _ATTEMPT.match(status.getPath().getName())
         if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append((int(m.group(1)), status.getPath().toString()))
-    return sorted(out)
-
-
-def read_totals(spark: SparkSession, output: str, before: int | None = None) -> DataFrame:
-    """Newest complete totals (of a batch before ``before`` when given)."""
-    versions = [v for v in complete_versions(spark, output) if before is None or v[0] < before]
-    if not versions:
-        return spark.createDataFrame([], EMPTY_SCHEMA)
-    return spark.read.parquet(versions[-1][1])
-
-
-def merge_batch(
-    batch: DataFrame, batch_id: int, output: str, tracked: Sequence[str], excluded: Sequence[str]
-) -> None:
-    """Add one micro-batch's kept totals to the previous version and write a new one."""
-    spark = batch.sparkSession
-    deltas = (
-        clean.kept_totals(batch, tracked, excluded)
-        .where(F.col("year").isNotNull())
-        .select(F.col("year").cast("int").alias("year"), "zone", "category", F.col("total").alias("d_total"), F.col("n_rows").alias("d_rows"))
-    )
-    base = read_totals(spark, output, before=batch_id)
-    merged = base.join(deltas, KEYS, "full_outer").select(
-        *KEYS,
-        (F.coalesce("total", F.lit(0.0)) + F.coalesce("d_total", F.lit(0.0))).alias("total"),
-        (F.coalesce("n_rows", F.lit(0)) + F.coalesce("d_rows", F.lit(0))).cast("bigint").alias("n_rows"),
-    )
-    target = f"{output.rstrip('/')}/batch={batch_id:012d}-{uuid.uuid4().hex}"
-    merged.write.mode("errorifexists").parquet(target)
+            found[int(m.group(1))] = status.getPath().toString()
+    return list(found.values())
+
+
+def read_totals(spark: SparkSession, output: str) -> DataFrame:
+    """(year, zone, category, total, n_rows) over all complete batches."""
+    paths = complete_batches(spark, output)
+    if not paths:
+        return spark.createDataFrame([], TOTALS_SCHEMA)
+    added = spark.read.schema(TOTALS_SCHEMA).parquet(*paths)
+    return added.groupBy(*KEYS).agg(F.sum("total").alias("total"), F.sum("n_rows").alias("n_rows"))
+
+
+def write_batch(batch: DataFrame, batch_id: int, output: str, tracked: Sequence[str], excluded: Sequence[str]) -> None:
+    """Write what one micro-batch adds to the totals."""
+    added = clean.kept_totals(batch, tracked, excluded).where(F.col("year").isNotNull())
+    added = added.select(F.col("year").cast("int").alias("year"), "zone", "category", "total", F.col("n_rows").cast("bigint").alias("n_rows"))
+    added.write.mode("errorifexists").parquet(f"{output.rstrip('/')}/batch={batch_id:012d}-{uuid.uuid4().hex}")
 
 
 def start_incremental_totals(
@@ -103,7 +88,7 @@ def start_incremental_totals(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source)
     writer = (
-        stream.writeStream.foreachBatch(lambda df, bid: merge_batch(df, bid, output, tracked, excluded))
+        stream.writeStream.foreachBatch(lambda df, bid: write_batch(df, bid, output, tracked, excluded))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
