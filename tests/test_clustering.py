@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from zonalytics.operators.components import connected_components
-from zonalytics.operators import clustering
+from zonalytics.operators import clustering, kmeans, tiles, ward
 
 LINE = [0.0, 1.0, 4.0, 6.0, 20.0]
 
@@ -16,7 +18,7 @@ def line_points(spark, values=LINE):
 
 
 def test_k_distance(spark):
-    got = clustering.k_distance(line_points(spark), 1, 3).orderBy("rank").collect()
+    got = clustering.k_distance(line_points(spark), 3).orderBy("rank").collect()
     assert [r["k_distance"] for r in got] == [16.0, 5.0, 4.0, 3.0, 3.0]
     assert got[0]["zone_id"] == 4
 
@@ -25,14 +27,14 @@ def test_k_distance(spark):
     "eps, labels", [(1.0, [0, 0, -1, -1, -1]), (2.0, [0, 0, 1, 1, -1]), (3.0, [0, 0, 0, 0, -1])]
 )
 def test_dbscan_line(spark, eps, labels):
-    got = clustering.dbscan(line_points(spark), 1, eps, 2).orderBy("zone_id").collect()
+    got = clustering.dbscan(line_points(spark), eps, 2).orderBy("zone_id").collect()
     assert [r["cluster"] for r in got] == labels
 
 
 def test_silhouette_uses_plain_distances(spark):
     pts = line_points(spark, LINE[:4])
     labels = spark.createDataFrame([(0, 0), (1, 0), (2, 1), (3, 1)], "zone_id bigint, cluster int")
-    sil = clustering.silhouette(pts, labels, 1)
+    sil = clustering.silhouette(pts, labels)
     mean = sil.agg(F.avg("silhouette")).collect()[0][0]
     assert mean == pytest.approx(0.653734, abs=1e-6)
 
@@ -40,19 +42,17 @@ def test_silhouette_uses_plain_distances(spark):
 def test_singleton_cluster_scores_zero(spark):
     pts = line_points(spark, [0.0, 1.0, 9.0])
     labels = spark.createDataFrame([(0, 0), (1, 0), (2, 1)], "zone_id bigint, cluster int")
-    got = {r["zone_id"]: r["silhouette"] for r in clustering.silhouette(pts, labels, 1).collect()}
+    got = {r["zone_id"]: r["silhouette"] for r in clustering.silhouette(pts, labels).collect()}
     assert got[2] == 0.0
 
 
 def test_kmeans_fixed_point_and_numbering(spark):
-    import random
-
     rnd = random.Random(1)
     rows = [(i, [rnd.gauss(c, 0.3), rnd.gauss(-c, 0.3)]) for i, c in enumerate([0, 5, 10] * 10)]
     pts = spark.createDataFrame(rows, "zone_id bigint, features array<double>")
-    best = clustering.KMeansRuns(pts, 2, [3], starts=4, seed=42).best()
+    best = kmeans.KMeansRuns(pts, 2, [3], starts=4, seed=42).best()
     cost, centres = best[3]
-    labels = {r["zone_id"]: r["cluster"] for r in clustering.kmeans_labels(pts, centres, 2).collect()}
+    labels = {r["zone_id"]: r["cluster"] for r in kmeans.kmeans_labels(pts, centres).collect()}
     assert labels[0] == 0 and labels[1] == 1 and labels[2] == 2
     assert all(labels[i] == labels[i % 3] for i in labels)
     means = {}
@@ -70,31 +70,80 @@ def test_select_k_raises_to_minimum(spark):
     assert (row["k"], row["best_k"], row["best_silhouette"], row["silhouette_at_k"]) == (3, 2, 0.8, 0.6)
 
 
-@pytest.mark.parametrize("finish_at", [1, 256])
-def test_ward_line(spark, finish_at):
-    tree = clustering.ward_linkage(line_points(spark), 1, finish_at).orderBy("step").collect()
+def test_ward_line(spark):
+    tree = ward.ward_linkage(line_points(spark)).orderBy("step").collect()
     got = [(r["left_id"], r["right_id"], round(r["height"], 6), r["size"]) for r in tree]
     assert got == [(0, 1, 1.0, 2), (2, 3, 2.0, 2), (5, 6, 6.363961, 4), (4, 7, 21.819716, 5)]
     tdf = spark.createDataFrame(tree)
-    flat = clustering.flat_clusters(tdf, line_points(spark), F.col("step") < 2).orderBy("zone_id").collect()
+    flat = ward.flat_clusters(tdf, line_points(spark), F.col("step") < 2).orderBy("zone_id").collect()
     assert [r["cluster"] for r in flat] == [0, 0, 1, 1, 2]
-    cut = clustering.flat_clusters(tdf, line_points(spark), F.col("height") <= 0.7 * 21.819716).orderBy("zone_id").collect()
+    cut = ward.flat_clusters(tdf, line_points(spark), F.col("height") <= 0.7 * 21.819716).orderBy("zone_id").collect()
     assert [r["cluster"] for r in cut] == [0, 0, 0, 0, 1]
 
 
-def test_ward_rounds_match_greedy_finish(spark):
-    import random
-
+def greedy_ward(points):
+    """Merge the closest pair again and again: (members, members, height)."""
+    groups = [([i], p) for i, p in enumerate(points)]
+    merges = []
+    while len(groups) > 1:
+        best = None
+        for i, (m, p) in enumerate(groups):
+            for j, (o, q) in enumerate(groups[:i]):
+                squared = sum((x - y) ** 2 for x, y in zip(p, q))
+                height = (2 * len(m) * len(o) / (len(m) + len(o)) * squared) ** 0.5
+                best = min(best or (height, j, i), (height, j, i))
+        height, j, i = best
+        (o, q), (m, p) = groups[j], groups[i]
+        centre = [(x * len(m) + y * len(o)) / (len(m) + len(o)) for x, y in zip(p, q)]
+        merges.append((frozenset(m + o), round(height, 9)))
+        groups = [g for n, g in enumerate(groups) if n not in (i, j)] + [(m + o, centre)]
+    return merges
+
+
+def test_ward_tree_equals_greedy_merging(spark):
     rnd = random.Random(11)
-    pts = spark.createDataFrame(
-        [(i, [rnd.uniform(0, 5), rnd.uniform(0, 5)]) for i in range(14)], "zone_id bigint, features array<double>"
-    )
-    spark_rounds = clustering.ward_linkage(pts, 2, finish_at=3).orderBy("step").collect()
-    greedy = clustering.ward_linkage(pts, 2, finish_at=256).orderBy("step").collect()
-    assert [round(r["height"], 9) for r in spark_rounds] == [round(r["height"], 9) for r in greedy]
-    assert [(r["left_id"], r["right_id"], r["size"]) for r in spark_rounds] == [
-        (r["left_id"], r["right_id"], r["size"]) for r in greedy
-    ]
+    points = [[rnd.uniform(0, 5), rnd.uniform(0, 5)] for _ in range(24)]
+    frame = spark.createDataFrame(list(enumerate(points)), "zone_id bigint, features array<double>")
+    members = {i: frozenset([i]) for i in range(24)}
+    got = []
+    for row in ward.ward_linkage(frame).orderBy("step").collect():
+        members[24 + row["step"]] = members[row["left_id"]] | members[row["right_id"]]
+        assert row["size"] == len(members[24 + row["step"]])
+        got.append((members[24 + row["step"]], round(row["height"], 9)))
+    assert got == greedy_ward(points)
+
+
+def test_ward_tree_of_equal_points(spark):
+    tree = ward.ward_linkage(line_points(spark, [2.0] * 7)).collect()
+    assert len(tree) == 6 and {r["height"] for r in tree} == {0.0}
+    assert ward.ward_linkage(line_points(spark, [2.0])).count() == 0
+
+
+def test_small_tiles_give_the_same_results(spark, monkeypatch):
+    """Many small blocks find the clusters and distances that one block finds."""
+    rnd = random.Random(5)
+    pts = line_points(spark, [rnd.uniform(0, 30) for _ in range(40)])
+    labels = pts.select("zone_id", (F.col("zone_id") % 3).cast("int").alias("cluster"))
+
+    def results():
+        frames = clustering.dbscan(pts, 0.7, 3), clustering.k_distance(pts), clustering.silhouette(pts, labels)
+        return [sorted(tuple(round(v, 9) for v in row) for row in frame.collect()) for frame in frames]
+
+    whole = results()
+    monkeypatch.setattr(tiles.over_tiles, "__defaults__", (7,))
+    assert results() == whole
+
+
+def test_dbscan_border_points(spark):
+    """With three samples needed, the ends of a group are no cores but belong to it."""
+    got = clustering.dbscan(line_points(spark, [0.0, 1.0, 2.0, 5.0, 6.0]), 1.0, 3).orderBy("zone_id").collect()
+    assert [r["cluster"] for r in got] == [0, 0, 0, -1, -1]
+
+
+def test_kmeans_refills_an_emptied_cluster(spark):
+    runs = kmeans.KMeansRuns(line_points(spark, [0.0, 0.0, 1.0, 10.0]), 1, [3], starts=1)
+    cost, centres = runs._lloyd({0: [[0.0], [0.2], [500.0]]}, 0.0)[0]
+    assert (cost, sorted(centres)) == (0.0, [[0.0], [1.0], [10.0]])
 
 
 def test_components_of_a_long_chain(spark):

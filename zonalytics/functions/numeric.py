@@ -15,9 +15,3 @@ def round_half_even(col: Column | str, places: int) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     factor = float(10 ** places)
     return F.rint(c * F.lit(factor)) / F.lit(factor)
-
-
-def safe_ratio(num: Column, den: Column, default: float | None = 0.0) -> Column:
-    """``num / den`` that yields ``default`` when the denominator is 0 or null."""
-    ratio = F.try_divide(num, den)
-    return ratio if default is None else F.coalesce(ratio, F.lit(default))

@@ -1,23 +1,21 @@
-"""Feature standardisation, k-means, silhouettes, density clusters and tiers.
+"""Feature standardisation, silhouettes, density clusters and tiers.
 
-Points are ``(zone_id, features array<double>)``.  K-means fits are MLlib
-jobs submitted from a small thread pool so that the starts of a sweep run
-concurrently.  Density clusters are connected components of the
-``distance <= eps`` graph found by grid equi-joins.
+Points are ``(zone_id, features array<double>)``.  What compares all points
+with each other works on pairs of bounded blocks and keeps a few values a point.
 """
 
 from __future__ import annotations
 
-import json
-
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonalytics.functions.numeric import round_half_even
-from zonalytics.operators import neighbors
 from zonalytics.operators.components import connected_components, dense_index, number_groups
+from zonalytics.operators.tiles import over_tiles, squared_distances
 from zonalytics.session import cut_lineage
 
 
@@ -41,214 +39,44 @@ def standardize(zones: DataFrame, columns: Sequence[str], out: str = "features")
     return filled.select("zone_id", F.array(*[F.col(c) for c in columns]).alias("raw"), F.array(*scaled).alias(out))
 
 
-def _dist2(p, c, dims: int):
-    return sum(((p[i] - c[i]) * (p[i] - c[i]) for i in range(1, dims)), (p[0] - c[0]) * (p[0] - c[0]))
-
-
-def _centre_literal(centres: list[list[float]]):
-    """One constant array<array<double>> (parsed once by constant folding)."""
-    return F.from_json(F.lit(json.dumps([[float(v) for v in c] for c in centres])), "array<array<double>>")
-
-
-def _assign(points: DataFrame, runs: dict[int, list[list[float]]], dims: int) -> DataFrame:
-    """(run, zone_id, features, d2, c): each point's nearest centre in every run.
-
-    One row per (point, run, centre) with plain arithmetic (generated code),
-    then the minimum of (d2, c) per (run, point); ties go to the lowest c.
-    """
-    flat = [{"run": int(r), "c": i, "v": [float(x) for x in cen]} for r, cs in sorted(runs.items()) for i, cen in enumerate(cs)]
-    table = F.from_json(F.lit(json.dumps(flat)), "array<struct<run: int, c: int, v: array<double>>>")
-    per = points.select("zone_id", "features", F.inline(table))
-    d2 = _dist2(F.col("features"), F.col("v"), dims)
-    best = (
-        per.select("zone_id", "run", "features", F.struct(d2.alias("d2"), F.col("c")).alias("s"))
-        .groupBy("run", "zone_id")
-        .agg(F.min("s").alias("s"), F.first("features").alias("features"))
-    )
-    return best.select("run", "zone_id", "features", F.col("s.d2").alias("d2"), F.col("s.c").alias("c"))
-
-
-def _nearest(p, centres, dims: int):
-    """struct(d2, c): squared distance to and index of the nearest centre (ties: lowest index)."""
-    scored = F.transform(centres, lambda c, i: F.struct(_dist2(p, c, dims).alias("d2"), i.alias("c")))
-    return F.array_min(scored)
-
-
-class KMeansRuns:
-    """Lloyd's k-means for many (k, start) runs at once, as one job per iteration.
-
-    Every run's centres are model parameters (k x dims doubles) kept on the
-    Spark driver and shipped as literals; each iteration is one pass over
-    the points that assigns each point for every run and averages the
-    members per (run, cluster).  Starts use k-means++ seeding with
-    hash-keyed weighted sampling (Efraimidis-Spirakis), so results depend
-    only on the seed.  A run stops when its centres no longer move; empty
-    clusters keep their previous centre.
-    """
-
-    def __init__(self, points: DataFrame, dims: int, ks: Sequence[int], starts: int = 10, seed: int = 42, max_iter: int = 300):
-        self.points = points.select("zone_id", "features").persist()
-        self.dims = dims
-        self.seed = seed
-        self.max_iter = max_iter
-        self.spec = {}
-        r = 0
-        for k in ks:
-            for s in range(starts):
-                self.spec[r] = (k, s)
-                r += 1
-
-    def _seed_runs(self) -> dict[int, list[list[float]]]:
-        pts = self.points
-        dims = self.dims
-        first = pts.select(
-            "features",
-            F.explode(F.array(*[F.lit(r) for r in self.spec])).alias("run"),
-        ).withColumn("key", F.xxhash64(F.lit(self.seed), "run", F.lit(0), F.col("features").cast("string")))
-        rows = first.groupBy("run").agg(F.min_by("features", F.struct("key", F.col("features").cast("string"))).alias("c")).collect()
-        centres = {row["run"]: [list(row["c"])] for row in rows}
-        kmax = max(k for k, _ in self.spec.values())
-        for step in range(1, kmax):
-            active = {r: c for r, c in centres.items() if self.spec[r][0] > step}
-            if not active:
-                break
-            per = _assign(pts, active, dims)
-            d2 = F.col("d2")
-            u = (F.pmod(F.xxhash64(F.lit(self.seed), "run", F.lit(step), "zone_id"), F.lit(1 << 40)) + 1) / F.lit(float((1 << 40) + 2))
-            key = F.when(d2 > 0, F.log(u) / d2)
-            picks = per.select("run", "features", key.alias("key"), "zone_id").where(F.col("key").isNotNull())
-            chosen = picks.groupBy("run").agg(F.max_by("features", F.struct("key", "zone_id")).alias("c")).collect()
-            got = {row["run"]: list(row["c"]) for row in chosen}
-            for r in active:
-                if r in got:
-                    centres[r].append(got[r])
-                else:
-                    centres[r].append(list(centres[r][-1]))
-        return centres
-
-    def _lloyd(self, centres: dict[int, list[list[float]]], tol: float) -> dict[int, list[list[float]]]:
-        """Lloyd iterations for every run until its squared centre shift is <= tol.
-
-        With ``tol`` 0 a run stops only when its centres stop moving, i.e.
-        at a fixed point where each point is nearest its own cluster mean.
-        """
-        dims = self.dims
-        moving = set(centres)
-        for _ in range(self.max_iter):
-            if not moving:
-                break
-            near = _assign(self.points, {r: centres[r] for r in moving}, dims)
-            means = near.groupBy("run", "c").agg(
-                *[F.avg(F.col("features")[i]).alias(f"m{i}") for i in range(dims)]
-            ).collect()
-            updated = {r: [list(c) for c in centres[r]] for r in moving}
-            for row in means:
-                updated[row["run"]][row["c"]] = [row[f"m{i}"] for i in range(dims)]
-            still = set()
-            for r in moving:
-                shift = sum((a - b) ** 2 for new, old in zip(updated[r], centres[r]) for a, b in zip(new, old))
-                if updated[r] != centres[r] and shift > tol:
-                    still.add(r)
-                centres[r] = updated[r]
-            moving = still
-        return centres
-
-    def _costs(self, centres: dict[int, list[list[float]]]) -> dict[int, float]:
-        rows = _assign(self.points, centres, self.dims).groupBy("run").agg(F.sum("d2").alias("cost")).collect()
-        return {row["run"]: row["cost"] for row in rows}
-
-    def fit(self, tol: float = 1e-4) -> dict[int, tuple[float, list[list[float]]]]:
-        """run -> (inertia, centres).
-
-        Every start runs until its centre shift is below ``tol`` times the
-        mean feature variance (as scikit-learn does); ``best`` then takes
-        each k's winner on to an exact fixed point.
-        """
-        dims = self.dims
-        variance = self.points.agg(
-            *[F.var_pop(F.col("features")[i]).alias(f"v{i}") for i in range(dims)]
-        ).collect()[0]
-        scale = sum((variance[f"v{i}"] or 0.0) for i in range(dims)) / dims
-        centres = self._lloyd(self._seed_runs(), tol * scale)
-        costs = self._costs(centres)
-        return {r: (costs[r], centres[r]) for r in costs}
-
-    def best(self) -> dict[int, tuple[float, list[list[float]]]]:
-        """k -> (inertia, centres) of the lowest-inertia start, iterated to a fixed point."""
-        chosen: dict[int, tuple[float, int, int]] = {}
-        fitted = self.fit()
-        for r, (cost, _) in fitted.items():
-            k, s = self.spec[r]
-            if k not in chosen or (cost, s) < (chosen[k][0], chosen[k][1]):
-                chosen[k] = (cost, s, r)
-        exact = self._lloyd({v[2]: fitted[v[2]][1] for v in chosen.values()}, 0.0)
-        costs = self._costs(exact)
-        return {k: (costs[v[2]], exact[v[2]]) for k, v in chosen.items()}
-
-
-def kmeans_labels(points: DataFrame, centres: list[list[float]], dims: int) -> DataFrame:
-    """(zone_id, cluster): nearest centre, renumbered from 0 by smallest zone_id."""
-    raw = points.select(
-        "zone_id", _nearest(F.col("features"), _centre_literal(centres), dims)["c"].alias("raw_label")
-    )
-    return number_groups(raw, "raw_label", "cluster")
-
-
-def inertia(points: DataFrame, labels: DataFrame, dims: int) -> float:
-    """Sum of squared distances to each cluster's mean."""
-    joined = points.join(labels, "zone_id")
-    means = joined.groupBy("cluster").agg(*[F.avg(F.col("features")[i]).alias(f"c{i}") for i in range(dims)])
-    sq = sum(((F.col("features")[i] - F.col(f"c{i}")) ** 2 for i in range(1, dims)), (F.col("features")[0] - F.col("c0")) ** 2)
-    return joined.join(F.broadcast(means), "cluster").agg(F.sum(sq).alias("s")).collect()[0]["s"] or 0.0
+def _distance_sums(some: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+    """Sum and number of distances from each point to each cluster of the block."""
+    distance = np.sqrt(squared_distances(some["features"], others["features"]))
+    other = (some["zone_id"].to_numpy()[:, None] != others["zone_id"].to_numpy()[None, :]).astype(float)
+    parts = []
+    for slot in range(len(some["labels"].iloc[0]) if len(some) and len(others) else 0):
+        own, theirs = some["labels"].str[slot].to_numpy(), others["labels"].str[slot].to_numpy()
+        for cluster in np.unique(theirs):
+            members = (theirs == cluster).astype(float)
+            parts.append(pd.DataFrame({
+                "zone_id": some["zone_id"], "slot": slot, "cluster": own, "other": cluster,
+                "total": distance @ members, "n": other @ members,
+            }))
+    return pd.concat(parts) if parts else pd.DataFrame(columns=["zone_id", "slot", "cluster", "other", "total", "n"])
 
 
-def _blocks(points: DataFrame, blocks: int) -> DataFrame:
-    return points.withColumn("_blk", F.pmod(F.xxhash64("zone_id"), F.lit(blocks)).cast("int"))
+def silhouette(points: DataFrame, labels: DataFrame, label_key: Sequence[str] = ()) -> DataFrame:
+    """Per zone: (b - a) / max(a, b) with plain Euclidean distance; 0 in clusters of one.
 
-
-def silhouette(points: DataFrame, labels: DataFrame, dims: int, label_key: Sequence[str] = ()) -> DataFrame:
-    """Per zone: a, b and (b - a)/max(a, b) with plain Euclidean distance.
-
-    The silhouette is defined over all pairs of points, so the work is
-    quadratic in the number of zones.  Pairs are produced tile by tile
-    (a block of points against a block of points, as an equi-join on the
-    block pair) and reduced at once to sums per (point, cluster).
-    ``labels`` may carry extra key columns (``label_key``), e.g. k of a
-    sweep, to score several labellings in one pass.
+    ``labels`` is (zone_id, cluster); with ``label_key`` columns, e.g. the k of
+    a sweep, it holds several labellings of every zone, scored in one pass.
     """
-    n = points.count()
-    blocks = max(1, min(64, int(n ** 0.5 / 8) or 1))
-    pts = _blocks(points.select("zone_id", "features"), blocks)
-    pair_blocks = pts.sparkSession.range(blocks).select(
-        F.col("id").cast("int").alias("bi"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("bj")
-    )
-    left = pts.select(F.col("zone_id").alias("i"), F.col("features").alias("fi"), F.col("_blk").alias("bi"))
-    right = pts.select(F.col("zone_id").alias("j"), F.col("features").alias("fj"), F.col("_blk").alias("bj"))
-    pairs = (
-        left.join(pair_blocks, "bi")
-        .join(right, "bj")
-        .where(F.col("i") != F.col("j"))
-        .select("i", "j", F.sqrt(sum(((F.col("fi")[d] - F.col("fj")[d]) ** 2 for d in range(1, dims)), (F.col("fi")[0] - F.col("fj")[0]) ** 2)).alias("dist"))
-    )
-    keys = list(label_key)
-    lab_j = labels.select(*keys, F.col("zone_id").alias("j"), F.col("cluster").alias("cj"))
-    lab_i = labels.select(*keys, F.col("zone_id").alias("i"), F.col("cluster").alias("ci"))
-    sums = pairs.join(lab_j, "j").groupBy(*keys, "i", "cj").agg(F.sum("dist").alias("s"), F.count(F.lit(1)).alias("m"))
-    sizes = labels.groupBy(*keys, "cluster").agg(F.count(F.lit(1)).alias("size"))
-    per = sums.join(lab_i, keys + ["i"])
-    own = per.where(F.col("cj") == F.col("ci")).select(*keys, "i", (F.col("s") / F.col("m")).alias("a"))
-    other = per.where(F.col("cj") != F.col("ci")).groupBy(*keys, "i").agg(F.min(F.col("s") / F.col("m")).alias("b"))
-    base = lab_i.join(
-        sizes.select(*keys, F.col("cluster").alias("ci"), "size"), keys + ["ci"]
-    )
-    scored = base.join(own, keys + ["i"], "left").join(other, keys + ["i"], "left")
-    a = F.coalesce(F.col("a"), F.lit(0.0))
-    b = F.col("b")
-    sil = (
-        F.when((F.col("size") <= 1) | b.isNull(), F.lit(0.0))
-        .otherwise(F.coalesce(F.try_divide(b - a, F.greatest(a, b)), F.lit(0.0)))
-    )
-    return scored.select(*keys, F.col("i").alias("zone_id"), F.col("ci").alias("cluster"), sil.alias("silhouette"))
+    packed = labels.groupBy("zone_id").agg(F.sort_array(F.collect_list(F.struct(*label_key, "cluster"))).alias("packed"))
+    pts = cut_lineage(points.select("zone_id", "features").join(packed, "zone_id"))
+    sides = pts.select("zone_id", "features", F.transform("packed", lambda x: x["cluster"]).alias("labels"))
+    schema = "zone_id bigint, slot int, cluster int, other int, total double, n double"
+    mean = F.try_divide(F.sum("total"), F.sum("n")).alias("mean")
+    means = over_tiles(sides, sides, "zone_id", pts.count(), _distance_sums, schema).groupBy(
+        "zone_id", "slot", "cluster", "other"
+    ).agg(mean)
+    own = F.col("other") == F.col("cluster")
+    per = means.groupBy("zone_id", "slot", "cluster").agg(
+        F.max(F.when(own, F.col("mean"))).alias("a"), F.min(F.when(~own, F.col("mean"))).alias("b")
+    )
+    slots = pts.limit(1).select(F.posexplode("packed").alias("slot", "key")).select("slot", *[F.col("key")[k].alias(k) for k in label_key])
+    score = F.coalesce(F.try_divide(F.col("b") - F.col("a"), F.greatest("a", "b")), F.lit(0.0))
+    score = F.when(F.col("a").isNull() | F.col("b").isNull(), F.lit(0.0)).otherwise(score)
+    return per.join(F.broadcast(slots), "slot").select(*label_key, "zone_id", "cluster", score.alias("silhouette"))
 
 
 def select_k(sweep: DataFrame, min_k: int = 3) -> DataFrame:
@@ -285,250 +113,79 @@ def risk_tiers(labels: DataFrame, profiles: DataFrame) -> DataFrame:
     return labels.join(F.broadcast(tiers), "cluster").select("zone_id", "cluster", "risk_tier")
 
 
-def k_distance(points: DataFrame, dims: int, k: int = 3) -> DataFrame:
-    """Distance to the k-th nearest point counting the point itself, descending."""
-    pts = points.select(F.col("zone_id").alias("id"), F.col("features").alias("p"))
-    nn = neighbors.knn(pts, k - 1, dims=dims)
-    kth = nn.groupBy("src").agg(F.max_by("distance", "rank").alias("k_distance"))
-    out = points.select("zone_id").join(kth.withColumnRenamed("src", "zone_id"), "zone_id", "left").select(
-        "zone_id", F.round(F.coalesce("k_distance", F.lit(0.0)), 9).alias("k_distance")
-    )
+def k_distance(points: DataFrame, k: int = 3) -> DataFrame:
+    """Distance to the k-th nearest point counting the point itself, descending.
+
+    Where there are fewer than k points, the farthest counts.
+    """
+
+    def nearest(some: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        least = np.sort(np.sqrt(squared_distances(some["features"], others["features"])), axis=1)[:, :k]
+        return pd.DataFrame({"zone_id": some["zone_id"], "near": list(least)})
+
+    pts = points.select("zone_id", "features")
+    found = over_tiles(pts, pts, "zone_id", pts.count(), nearest, "zone_id bigint, near array<double>")
+    near = F.slice(F.sort_array(F.flatten(F.collect_list("near"))), 1, k)
+    out = found.groupBy("zone_id").agg(F.round(F.array_max(near), 9).alias("k_distance"))
     ranked = dense_index(out, [F.desc("k_distance"), F.asc("zone_id")], "pos")
     return ranked.select((F.col("pos") + 1).cast("int").alias("rank"), "zone_id", "k_distance")
 
 
-def dbscan(points: DataFrame, dims: int, eps: float = 1.0, min_samples: int = 2, pairs: DataFrame | None = None) -> DataFrame:
+def _spanning_links(close: np.ndarray, some: np.ndarray, others: np.ndarray) -> list[tuple[int, int]]:
+    """Links that connect what ``close`` connects, at most one for each point."""
+    links = []
+    unseen_rows, unseen = np.ones(len(some), bool), np.ones(len(others), bool)
+    for first in range(len(some)):
+        waiting = [first] if unseen_rows[first] else []
+        unseen_rows[first] = False
+        while waiting:
+            row = waiting.pop()
+            reached = np.flatnonzero(close[row] & unseen)
+            unseen[reached] = False
+            links += [(int(some[row]), int(others[j])) for j in reached]
+            for j in reached:
+                back = np.flatnonzero(close[:, j] & unseen_rows)
+                unseen_rows[back] = False
+                links += [(int(some[i]), int(others[j])) for i in back]
+                waiting += back.tolist()
+    return links
+
+
+def dbscan(points: DataFrame, eps: float = 1.0, min_samples: int = 2) -> DataFrame:
     """(zone_id, cluster); noise is -1, clusters numbered by smallest zone_id.
 
     Core points have at least ``min_samples`` points within ``eps``
     (itself included).  Clusters are connected components of core points;
-    a border point joins its lowest adjacent cluster.
-    """
-    pts = points.select(F.col("zone_id").alias("id"), F.col("features").alias("p"))
-    edges = pairs if pairs is not None else neighbors.pairs_within(pts, eps, dims)
-    edges = edges.where(F.col("distance") <= F.lit(eps)).select("src", "dst").persist()
-    degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    core = degree.where(F.col("deg") + 1 >= F.lit(min_samples)).select(F.col("src").alias("id"))
-    core_edges = edges.join(core.withColumnRenamed("id", "src"), "src", "left_semi").join(
-        core.withColumnRenamed("id", "dst"), "dst", "left_semi"
-    )
-    comp = connected_components(core, core_edges)
-    border = (
-        edges.join(core.withColumnRenamed("id", "src"), "src", "left_anti")
-        .join(comp.select(F.col("id").alias("dst"), F.col("component")), "dst")
-        .groupBy("src")
-        .agg(F.min("component").alias("component"))
-        .withColumnRenamed("src", "id")
-    )
-    labelled = comp.unionByName(border)
-    raw = points.select("zone_id").join(labelled.withColumnRenamed("id", "zone_id"), "zone_id", "left")
-    return number_groups(raw, "component", "cluster")
-
-
-def _ward_nearest(clusters: DataFrame, dims: int, grid: list[int], extent: float, radius: float) -> DataFrame:
-    """(cid, nn, height): each cluster's nearest other cluster by Ward height.
-
-    Height >= centroid distance (the size factor is at least 1), so a
-    cluster is settled once its best height is within the searched radius;
-    the rest retry with a doubled radius.
-    """
-    import itertools
-
-    offsets = [list(o) for o in itertools.product((-1, 0, 1), repeat=len(grid))]
-    pending = clusters
-    settled = []
-    r = max(radius, 1e-12)
-    while True:
-        full = r >= extent * (1 + 1e-9) + 1e-12
-        keyed = clusters.select("cid", "size", "c", F.array(*neighbors._cells(F.col("c"), grid, r)).alias("cell"))
-        query = pending.select(
-            F.col("cid").alias("a"),
-            F.col("size").alias("na"),
-            F.col("c").alias("ca"),
-            F.explode(
-                F.transform(
-                    F.array(*[F.array(*[F.lit(v) for v in o]) for o in offsets]),
-                    lambda o: F.transform(F.array(*neighbors._cells(F.col("c"), grid, r)), lambda c, j: c + o[j]),
-                )
-            ).alias("cell"),
-        )
-        build = keyed.select(F.col("cid").alias("b"), F.col("size").alias("nb"), F.col("c").alias("cb"), "cell")
-        dist = F.sqrt(_dist2(F.col("ca"), F.col("cb"), dims))
-        height = F.sqrt(2.0 * F.col("na") * F.col("nb") / (F.col("na") + F.col("nb"))) * dist
-        cand = query.join(build, "cell").where(F.col("a") != F.col("b")).select("a", "b", height.alias("h"))
-        best = (
-            cand.groupBy("a")
-            .agg(F.min(F.struct("h", "b")).alias("m"))
-            .select(F.col("a").alias("cid"), F.col("m")["b"].alias("nn"), F.col("m")["h"].alias("height"))
-            .withColumn("ok", (F.col("height") <= F.lit(r)) | F.lit(full))
-        )
-        best = cut_lineage(best)
-        settled.append(best.where("ok").drop("ok"))
-        if full:
-            break
-        waiting = best.where(~F.col("ok")).select("cid")
-        unfound = pending.select("cid").join(best.select("cid"), "cid", "left_anti")
-        rest = waiting.unionByName(unfound)
-        if rest.isEmpty():
-            break
-        pending = cut_lineage(clusters.join(rest, "cid", "left_semi"))
-        r *= 2.0
-    out = settled[0]
-    for d in settled[1:]:
-        out = out.unionByName(d)
-    return out
-
-
-def _finish_ward(clusters: DataFrame, first_round: int) -> DataFrame:
-    """Greedy exact Ward merges of a bounded set of cluster summaries.
-
-    Each step merges the pair with the smallest Ward height (ties: the
-    smallest ids); merged clusters get ids above every id in use.
+    a border point joins its lowest adjacent cluster.  Each pair of blocks
+    returns links that span its components, not all close pairs.
     """
-    import numpy as np
-
-    spark = clusters.sparkSession
-    rows = clusters.select("cid", "size", "c").collect()
-    ids = [int(r["cid"]) for r in rows]
-    sizes = np.array([float(r["size"]) for r in rows])
-    cents = np.array([list(r["c"]) for r in rows], dtype=float)
-    alive = list(range(len(ids)))
-    next_id = max(ids) + 1
-    out = []
-    step = 0
-    while len(alive) > 1:
-        best = None
-        for ai, a in enumerate(alive):
-            rest = alive[ai + 1:]
-            if not rest:
-                continue
-            d = np.sqrt(((cents[rest] - cents[a]) ** 2).sum(axis=1))
-            h = np.sqrt(2.0 * sizes[a] * sizes[rest] / (sizes[a] + sizes[rest])) * d
-            j = int(np.argmin(h))
-            cand = (float(h[j]), min(ids[a], ids[rest[j]]), max(ids[a], ids[rest[j]]), a, rest[j])
-            if best is None or cand[:3] < best[:3]:
-                best = cand
-        height, _, _, a, b = best
-        total = sizes[a] + sizes[b]
-        merged = (cents[a] * sizes[a] + cents[b] * sizes[b]) / total
-        out.append((ids[a], ids[b], height, int(total), next_id, first_round + step))
-        ids.append(next_id)
-        sizes = np.append(sizes, total)
-        cents = np.vstack([cents, merged])
-        alive = [x for x in alive if x not in (a, b)] + [len(ids) - 1]
-        next_id += 1
-        step += 1
-    return spark.createDataFrame(
-        out, "left_id bigint, right_id bigint, height double, size bigint, new_id bigint, round int"
-    )
-
-
-def ward_linkage(points: DataFrame, dims: int, finish_at: int = 256) -> DataFrame:
-    """Full Ward merge tree: (step, left_id, right_id, height, size).
-
-    Ward linkage is reducible, so every pair of reciprocal nearest
-    clusters can merge in the same round and the tree stays exact
-    (Murtagh 1983).  A merged cluster is named by its round and its
-    smallest leaf, which is unique.  Once at most ``finish_at`` clusters
-    remain, their (size, centroid) summaries, a bounded table, are merged
-    greedily on the Spark driver: the top of the tree is a chain of single
-    merges that would otherwise cost one round each.  Merges are finally
-    ordered by height (then round) and numbered: leaves are 0..n-1 in
-    zone_id order and merge s creates cluster n + s.
-    """
-    spark = points.sparkSession
-    leaves = dense_index(points.select("zone_id", "features"), "zone_id", "cid")
-    n = leaves.count()
-    if n < 2:
-        return spark.createDataFrame([], "step int, left_id bigint, right_id bigint, height double, size bigint")
-    grid, stats = neighbors._grid_dims(leaves.select(F.col("features").alias("p")), dims)
-    extent = sum(((stats[f"hi{i}"] or 0.0) - (stats[f"lo{i}"] or 0.0)) ** 2 for i in range(dims)) ** 0.5
-    # Merged clusters only move inside the hull of their members, so the
-    # leaves' extent bounds every later search; heights add a size factor.
-    clusters = cut_lineage(
-        leaves.select(
-            F.col("cid").cast("bigint").alias("cid"),
-            F.lit(1).cast("bigint").alias("size"),
-            F.col("features").alias("c"),
-            F.col("cid").cast("bigint").alias("minleaf"),
-        )
-    )
-    merges = []
-    remaining = n
-    rnd = 0
-    radius = max(extent / max(n, 1) ** 0.5, 1e-9)
-    while remaining > max(1, finish_at):
-        nn = _ward_nearest(clusters, dims, grid, extent, radius)
-        x = nn.select("cid", "nn", "height")
-        y = nn.select(F.col("cid").alias("y_cid"), F.col("nn").alias("y_nn"))
-        pairs = (
-            x.join(y, (F.col("nn") == F.col("y_cid")) & (F.col("y_nn") == F.col("cid")))
-            .where(F.col("cid") < F.col("nn"))
-            .select(F.col("cid").alias("left_id"), F.col("nn").alias("right_id"), "height")
-        )
-        left = clusters.select(F.col("cid").alias("left_id"), F.col("size").alias("sl"), F.col("c").alias("cl"), F.col("minleaf").alias("ml"))
-        right = clusters.select(F.col("cid").alias("right_id"), F.col("size").alias("sr"), F.col("c").alias("cr"), F.col("minleaf").alias("mr"))
-        sized = pairs.join(left, "left_id").join(right, "right_id")
-        tot = F.col("sl") + F.col("sr")
-        minleaf = F.least("ml", "mr")
-        new_id = F.lit((rnd + 1) << 32) + minleaf
-        sized = sized.select(
-            "left_id", "right_id", "height", tot.alias("size"), new_id.alias("new_id"), minleaf.alias("minleaf"),
-            F.zip_with("cl", "cr", lambda p, q: (p * F.col("sl") + q * F.col("sr")) / tot).alias("c"),
-        )
-        sized = cut_lineage(sized)
-        stats_row = sized.agg(F.count(F.lit(1)).alias("m"), F.max("height").alias("hmax")).collect()[0]
-        m = stats_row["m"]
-        if m == 0:
-            break
-        merges.append(sized.select("left_id", "right_id", "height", "size", "new_id", F.lit(rnd).alias("round")))
-        gone = sized.select(F.col("left_id").alias("cid")).unionByName(sized.select(F.col("right_id").alias("cid")))
-        clusters = clusters.join(gone, "cid", "left_anti").unionByName(
-            sized.select(F.col("new_id").alias("cid"), "size", "c", "minleaf")
-        )
-        clusters = cut_lineage(clusters)
-        radius = max(stats_row["hmax"] or radius, 1e-9)
-        remaining -= m
-        rnd += 1
-    if remaining > 1:
-        merges.append(_finish_ward(clusters, rnd))
-    allm = merges[0]
-    for mm in merges[1:]:
-        allm = allm.unionByName(mm)
-    allm = cut_lineage(allm)
-    ordered = dense_index(allm, [F.asc("height"), F.asc("round"), F.asc("new_id")], "step")
-    ids = cut_lineage(ordered.select(F.col("new_id").alias("tmp"), (F.col("step") + F.lit(n)).alias("final")))
-
-    def final(col):
-        return F.coalesce(F.col(col + "_f"), F.col(col))
-
-    out = (
-        ordered.join(ids.select(F.col("tmp").alias("left_id"), F.col("final").alias("left_id_f")), "left_id", "left")
-        .join(ids.select(F.col("tmp").alias("right_id"), F.col("final").alias("right_id_f")), "right_id", "left")
-        .select("step", final("left_id").alias("l"), final("right_id").alias("r"), "height", "size")
-    )
-    return out.select(
-        F.col("step").cast("int").alias("step"),
-        F.least("l", "r").cast("bigint").alias("left_id"),
-        F.greatest("l", "r").cast("bigint").alias("right_id"),
-        "height",
-        F.col("size").cast("bigint").alias("size"),
-    )
-
 
-def flat_clusters(tree: DataFrame, points: DataFrame, keep_steps) -> DataFrame:
-    """(zone_id, cluster) after applying the merges selected by ``keep_steps``.
-
-    The kept merges are edges of a forest over leaves and merged ids;
-    connected components give the groups, numbered by smallest zone_id.
-    """
-    leaves = dense_index(points.select("zone_id"), "zone_id", "leaf")
-    kept = tree.where(keep_steps)
-    n = leaves.count()
-    edges = kept.select(F.col("left_id").alias("src"), (F.col("step") + F.lit(n)).alias("dst")).unionByName(
-        kept.select(F.col("right_id").alias("src"), (F.col("step") + F.lit(n)).alias("dst"))
-    )
-    verts = leaves.select(F.col("leaf").alias("id"))
-    comp = connected_components(verts, edges)
-    labelled = leaves.join(comp.withColumnRenamed("id", "leaf"), "leaf").select("zone_id", "component")
-    return number_groups(labelled, "component", "cluster")
+    def close(some: pd.DataFrame, others: pd.DataFrame) -> np.ndarray:
+        return np.sqrt(squared_distances(some["features"], others["features"])) <= eps
+
+    def count(some: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"zone_id": some["zone_id"], "n": close(some, others).sum(axis=1)})
+
+    def link(some: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        links = _spanning_links(close(some, others), some["zone_id"].to_numpy(), others["zone_id"].to_numpy())
+        return pd.DataFrame(links, columns=["src", "dst"])
+
+    def adjacent(some: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        if some.empty or others.empty:
+            return pd.DataFrame(columns=["zone_id", "component"])
+        component = np.where(close(some, others), others["component"].to_numpy(float)[None, :], np.inf).min(axis=1)
+        return pd.DataFrame({"zone_id": some["zone_id"], "component": component})[np.isfinite(component)]
+
+    pts = points.select("zone_id", "features")
+    n = pts.count()
+    counted = over_tiles(pts, pts, "zone_id", n, count, "zone_id bigint, n bigint").groupBy("zone_id").agg(F.sum("n").alias("n"))
+    pts = cut_lineage(pts.join(counted, "zone_id"))
+    core, rest = pts.where(F.col("n") >= min_samples), pts.where(F.col("n") < min_samples)
+    links = over_tiles(core, core, "zone_id", n, link, "src bigint, dst bigint")
+    found = connected_components(core.select(F.col("zone_id").alias("id")), links).withColumnRenamed("id", "zone_id")
+    found = cut_lineage(core.join(found, "zone_id").select("zone_id", "features", "component"))
+    border = over_tiles(rest, found, "zone_id", n, adjacent, "zone_id bigint, component double").groupBy("zone_id").agg(
+        F.min("component").cast("bigint").alias("component")
+    )
+    labelled = found.select("zone_id", "component").unionByName(border)
+    return number_groups(pts.select("zone_id").join(labelled, "zone_id", "left"), "component", "cluster")

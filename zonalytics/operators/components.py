@@ -2,9 +2,9 @@
 
 Connected components use the alternating large-star / small-star rounds
 of Kiveris et al. (2014, "Connected components in MapReduce and beyond"),
-which converge in O(log^2 n) rounds; every round cuts its lineage with a
-reliable checkpoint.  Dense positions come from per-partition offsets of
-a range-partitioned sort, so they follow the key order and need no
+which converge in O(log^2 n) rounds; every round writes its links as a
+table.  Dense positions come from per-partition offsets of a
+range-partitioned sort, so they follow the key order and need no
 single-partition window.
 """
 
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonalytics.session import cut_lineage
+from zonalytics.session import cut_lineage, write_table
 
 
 def dense_index(df: DataFrame, key, out: str = "pos") -> DataFrame:
@@ -71,12 +71,11 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     ``vertices`` has ``id``; ``edges`` has ``src``, ``dst`` (any direction).
     Rounds go on until one changes nothing.
     """
-    current = cut_lineage(
-        edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).where(F.col("a") != F.col("b")).distinct()
-    )
+    links = edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).where(F.col("a") != F.col("b")).distinct()
+    current = write_table(links, "component-links")
     changed = True
     while changed:
-        nxt = cut_lineage(_small_star(_large_star(current)))
+        nxt = write_table(_small_star(_large_star(current)), "component-links")
         changed = not (nxt.exceptAll(current).isEmpty() and current.exceptAll(nxt).isEmpty())
         current = nxt
     sym = _undirected(current)

@@ -46,31 +46,6 @@ def _cells(p: Column, grid: list[int], r: float) -> list[Column]:
     return [F.floor(p[i] / F.lit(r)).cast("bigint") for i in grid]
 
 
-def pairs_within(points: DataFrame, eps: float, dims: int) -> DataFrame:
-    """All ordered pairs (src, dst), src != dst, at distance <= eps, with distance.
-
-    Output grows with the number of close pairs, which is the result size.
-    """
-    grid, _ = _grid_dims(points, dims)
-    r = eps if eps > 0 else 1e-12
-    offsets = [list(o) for o in itertools.product((-1, 0, 1), repeat=len(grid))]
-    keyed = points.select("id", "p", F.array(*_cells(F.col("p"), grid, r)).alias("cell"))
-    query = keyed.select(
-        F.col("id").alias("src"),
-        F.col("p").alias("sp"),
-        F.explode(
-            F.transform(
-                F.array(*[F.array(*[F.lit(v) for v in o]) for o in offsets]),
-                lambda o: F.transform(F.col("cell"), lambda c, j: c + o[j]),
-            )
-        ).alias("cell"),
-    )
-    build = keyed.select(F.col("id").alias("dst"), F.col("p").alias("dp"), "cell")
-    joined = query.join(build, "cell").where(F.col("src") != F.col("dst"))
-    with_d = joined.select("src", "dst", _distance(F.col("sp"), F.col("dp"), dims).alias("distance"))
-    return with_d.where(F.col("distance") <= F.lit(eps))
-
-
 def knn(points: DataFrame, k: int, dims: int, places: int = 9, start_radius: float | None = None) -> DataFrame:
     """Directed edges (src, dst, distance, rank) to the k nearest other points.
 

@@ -17,7 +17,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonalytics.operators import autocorrelation, clean, clustering, geometry, indicators, weights
+from zonalytics.operators import autocorrelation, clean, clustering, geometry, indicators, kmeans, ward, weights
 from zonalytics.sources import zones as zone_source
 from zonalytics.session import cut_lineage
 from zonalytics.sources.tables import TableSet
@@ -39,14 +39,12 @@ class AnalysisConfig:
     dbscan_eps: float = 1.0
     dbscan_min_samples: int = 2
     dbscan_sweep: Sequence[float] = (0.5, 0.8, 1.0, 1.2, 1.5)
-    ward_fraction: float = 0.7
     forest_trees: int = 200
     forest_depth: int = 5
     spatial_trees: int = 100
     spatial_depth: int = 4
     min_train: int = 5
     min_train_classes: int = 2
-    parallel_fits: int = 8
 
 
 @dataclass
@@ -296,7 +294,7 @@ class ZoneAnalysis:
 
         def build():
             ks = [k for k in self.config.ks if k < self.distinct_points]
-            runs = clustering.KMeansRuns(
+            runs = kmeans.KMeansRuns(
                 self.cluster_points, len(self.cluster_columns), ks, self.config.kmeans_starts, self.config.seed
             )
             return runs.best()
@@ -311,10 +309,10 @@ class ZoneAnalysis:
             if k in models:
                 centres = models[k][1]
             else:
-                centres = clustering.KMeansRuns(
+                centres = kmeans.KMeansRuns(
                     self.cluster_points, len(self.cluster_columns), [k], self.config.kmeans_starts, self.config.seed
                 ).best()[k][1]
-            return clustering.kmeans_labels(self.cluster_points, centres, len(self.cluster_columns))
+            return kmeans.kmeans_labels(self.cluster_points, centres)
 
         return self.stage(f"kmeans:{k}", build)
 
@@ -323,7 +321,6 @@ class ZoneAnalysis:
         """(k, inertia, silhouette) for each k below the number of distinct points."""
 
         def build() -> DataFrame:
-            dims = len(self.cluster_columns)
             models = self.kmeans_models
             ks = sorted(models)
             if not ks:
@@ -332,7 +329,7 @@ class ZoneAnalysis:
             all_labels = labelled[0]
             for lab in labelled[1:]:
                 all_labels = all_labels.unionByName(lab)
-            sil = clustering.silhouette(self.cluster_points, all_labels, dims, ["k"])
+            sil = clustering.silhouette(self.cluster_points, all_labels, ["k"])
             means = sil.groupBy("k").agg(F.avg("silhouette").alias("silhouette"))
             inert = self.spark.createDataFrame([(k, float(models[k][0])) for k in ks], "k int, inertia double")
             return inert.join(means, "k").select(F.col("k").cast("int").alias("k"), "inertia", "silhouette")
@@ -355,7 +352,7 @@ class ZoneAnalysis:
     def silhouettes(self) -> DataFrame:
         return self.stage(
             "silhouettes",
-            lambda: clustering.silhouette(self.cluster_points, self.kmeans_labels, len(self.cluster_columns)),
+            lambda: clustering.silhouette(self.cluster_points, self.kmeans_labels),
         )
 
     @property
@@ -369,28 +366,16 @@ class ZoneAnalysis:
         """(zone_id, cluster, risk_tier)."""
         return self.stage("tiers", lambda: clustering.risk_tiers(self.kmeans_labels, self.profiles))
 
-    @property
-    def close_pairs(self) -> DataFrame:
-        """Pairs of clustering points within the largest swept radius."""
-        from zonalytics.operators import neighbors
-
-        eps = max(list(self.config.dbscan_sweep) + [self.config.dbscan_eps])
-        pts = self.cluster_points.select(F.col("zone_id").alias("id"), F.col("features").alias("p"))
-        return self.stage("close_pairs", lambda: neighbors.pairs_within(pts, eps, len(self.cluster_columns)))
-
     def dbscan(self, eps: float | None = None) -> DataFrame:
         e = self.config.dbscan_eps if eps is None else eps
         return self.stage(
             f"dbscan:{e}",
-            lambda: clustering.dbscan(
-                self.cluster_points, len(self.cluster_columns), e, self.config.dbscan_min_samples, self.close_pairs
-            ),
+            lambda: clustering.dbscan(self.cluster_points, e, self.config.dbscan_min_samples),
         )
 
-
     @property
     def ward_tree(self) -> DataFrame:
-        return self.stage("ward_tree", lambda: clustering.ward_linkage(self.cluster_points, len(self.cluster_columns)))
+        return self.stage("ward_tree", lambda: ward.ward_linkage(self.cluster_points))
 
     # ---- classification ----------------------------------------------------------
     @property

@@ -378,7 +378,7 @@ def k_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     from zonalytics.operators.clustering import k_distance as kdist
 
     a = _a(spark, tables_dir)
-    return kdist(a.cluster_points, len(a.cluster_columns), 3)
+    return kdist(a.cluster_points, 3)
 
 
 def dbscan_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -799,7 +799,7 @@ def ward_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ward_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     a = _a(spark, tables_dir)
-    from zonalytics.operators.clustering import flat_clusters
+    from zonalytics.operators.ward import flat_clusters
 
     n = a.cluster_points.count()
     return flat_clusters(a.ward_tree, a.cluster_points, F.col("step") < F.lit(n - a.k)).select("zone_id", "cluster")
@@ -807,7 +807,7 @@ def ward_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ward_cut(spark: SparkSession, tables_dir: str, fraction: float = 0.7) -> DataFrame:
     a = _a(spark, tables_dir)
-    from zonalytics.operators.clustering import flat_clusters
+    from zonalytics.operators.ward import flat_clusters
 
     top = a.ward_tree.agg(F.max("height").alias("h")).collect()[0]["h"] or 0.0
     threshold = fraction * top

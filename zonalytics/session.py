@@ -1,15 +1,14 @@
 """Session helpers: shared scratch locations and lineage cuts.
 
-Iterative jobs (connected components, Ward rounds) cut their lineage with
-``DataFrame.checkpoint()``, and jobs that must write a table write it under
-the shared folder named by ``spark.checkpoint.dir``.  That folder is read
+Stages cut their lineage with ``DataFrame.checkpoint()``.  Iterative jobs
+(connected components, Ward rounds) write a table each round, under the shared
+folder named by ``spark.checkpoint.dir``.  That folder is read
 from the session; only a local-mode session without one gets a fresh
 folder of its own.
 """
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -49,17 +48,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def write_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
-    """Write ``df`` as Parquet to a fresh folder (or ``path``) and read it back."""
+    """Write ``df`` as Parquet to a fresh folder (or ``path``) and read it back.
+
+    Loops use this rather than ``cut_lineage``: a checkpoint keeps the size that
+    Spark estimated for its plan, and joins multiply the estimates every round.
+    """
     spark = df.sparkSession
     target = path or fresh_path(spark, name)
     df.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a path can be handed to local tools."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
+    return spark.read.schema(df.schema).parquet(target)
