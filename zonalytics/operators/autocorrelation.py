@@ -103,10 +103,11 @@ def moran_permutation_test(
     z, _, m2 = centre(values, v)
     positions = dense_index(z, "zone_id", "pos")
     # For each permutation, the zone at position r takes the vector of the
-    # zone ranked r by the permutation's hash order.
+    # zone ranked r by the permutation's hash order.  One sorted index over all
+    # permutations ranks them: each holds n rows.
     ranked = z.select("zone_id", "z", F.explode(F.sequence(F.lit(0), F.lit(permutations - 1))).alias("perm"))
-    w = Window.partitionBy("perm").orderBy(F.xxhash64(F.lit(seed), "perm", "zone_id"), "zone_id")
-    ranked = ranked.withColumn("pos", (F.row_number().over(w) - 1).cast("bigint"))
+    ranked = ranked.withColumn("hash", F.xxhash64(F.lit(seed), "perm", "zone_id"))
+    ranked = dense_index(ranked, ["perm", "hash", "zone_id"], "pos").withColumn("pos", F.col("pos") - F.col("perm") * F.lit(n))
     targets = positions.select(F.col("zone_id").alias("target"), "pos")
     if n <= broadcast_edges:
         # Broadcasting the position table keeps each permutation's rows
