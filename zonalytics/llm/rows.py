@@ -14,8 +14,13 @@ from pyspark.sql import functions as F
 from zonalytics.operators.components import dense_index
 from zonalytics.session import write_table
 
-#: Drops a query's shuffle files when it ends, so that the steps of a job don't add up on disk.
-CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Settings of every saved step.
+STEP_SETTINGS = {
+    # a query's shuffle files go when it ends, so that the steps of a job don't add up on disk
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # long texts make large batches, which executors hold outside their heap
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def save(df: DataFrame, name: str) -> DataFrame:
@@ -25,12 +30,14 @@ def save(df: DataFrame, name: str) -> DataFrame:
     most the step that was running.
     """
     conf = df.sparkSession.conf
-    before = conf.get(CLEANUP, "false")
-    conf.set(CLEANUP, "true")
+    before = {setting: conf.get(setting) for setting in STEP_SETTINGS}
+    for setting, value in STEP_SETTINGS.items():
+        conf.set(setting, value)
     try:
         return write_table(df, name)
     finally:
-        conf.set(CLEANUP, before)
+        for setting, value in before.items():
+            conf.set(setting, value)
 
 
 def free_name(df: DataFrame, name: str) -> str:

@@ -199,4 +199,4 @@ def remove_repeated_passages(
     whole = rows.join(listed, "key", "left").join(places, "key", "left").select("id", "text", "mentions", "firsts")
     kind = rows.schema["id"].dataType.simpleString()
     schema = f"id {kind}, n_words bigint, n_removed bigint, kept_sha256 string, kept string"
-    return whole.mapInArrow(run, schema).withColumnRenamed("id", id_col)
+    return save(whole.mapInArrow(run, schema), "passages-removed").withColumnRenamed("id", id_col)
