@@ -368,3 +368,14 @@ def lisa_permutation_test(
 def hotspot_label(quadrant, p, alpha: float = 0.05):
     """Quadrant when significant, else 'Not significant'."""
     return F.when(quadrant.isNotNull() & p.isNotNull() & (p < F.lit(alpha)), quadrant).otherwise(F.lit(NOT_SIGNIFICANT))
+
+
+def with_streaks(history: DataFrame) -> DataFrame:
+    """Add ``streak``: years in a row, up to this one, in which the zone had this hotspot class.
+
+    ``history`` has one row per zone_id and year; a missing year ends a streak.
+    """
+    same = Window.partitionBy("zone_id", "hotspot")
+    begun = history.withColumn("_run", F.col("year") - F.row_number().over(same.orderBy("year")))
+    run = Window.partitionBy("zone_id", "hotspot", "_run").orderBy("year")
+    return begun.withColumn("streak", F.row_number().over(run).cast("int")).drop("_run")

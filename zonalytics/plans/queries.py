@@ -121,6 +121,24 @@ def unmatched_zone_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return indicators.unmatched_zones(a.kept_features.select("zone_id", "zone"), a.rates_wide(), a.categories)
 
 
+def repair_zone_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The zone probably meant by each incident or population name that matches no polygon."""
+    from zonalytics.functions.text import fold_udf
+    from zonalytics.operators.names import nearest_names
+
+    a = _a(spark, tables_dir)
+    named = F.col("name").isNotNull() & (F.col("name") != "")
+    targets = a.kept_features.select(F.col("zone").alias("name")).where(named).distinct()
+    incidents = a.kept_totals.groupBy(F.col("zone").alias("name")).agg(F.sum("total").alias("quantity"))
+    population = a.tables.population.select(fold_udf("zone").alias("name")).where(named & ~F.col("name").isin(a.excluded))
+    sources = incidents.select(F.lit("incidents").alias("origin"), "name", "quantity").union(
+        population.distinct().select(F.lit("population"), "name", F.lit(None).cast("double"))
+    )
+    sources = write_table(sources.join(targets, "name", "left_anti"), "unmatched_names")
+    found = nearest_names(sources.select("name").distinct(), targets)
+    return sources.join(found, "name").select("origin", "name", "n_nearest", "suggestion", "distance", "quantity")
+
+
 def distinct_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     a = _a(spark, tables_dir)
     incidents = a.rates_wide().select(F.lit("incidents").alias("source"), "zone")
@@ -324,6 +342,35 @@ def hotspot_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def hotspot_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hotspot class of every zone in every year, and for how many years it has lasted.
+
+    The years are tested together, as variables of one local Moran analysis.
+    """
+    from zonalytics.operators import autocorrelation
+
+    a = _a(spark, tables_dir)
+    index = yearly_composite_index(spark, tables_dir).join(a.spatial_zone_ids, "zone_id", "left_semi")
+    index = write_table(index.select("year", "zone_id", "composite_index"), "yearly_index")
+    years = sorted(r["year"] for r in index.select("year").distinct().collect())
+    if not years:
+        return spark.createDataFrame(
+            [],
+            "year int, zone_id bigint, composite_index double, lisa_i double, quadrant string, lisa_p double, hotspot string, streak int",
+        )
+    names = [str(y) for y in years]
+    wide = index.groupBy("zone_id").pivot("year", years).agg(F.first("composite_index"))
+    values = write_table(wide.select("zone_id", F.array(*names).alias("y")), "yearly_index_values")
+    stats = autocorrelation.lisa(values, a.weights, names)
+    tests = autocorrelation.lisa_permutation_test(values, a.weights, names, a.config.permutations, a.config.seed)
+    local = stats.join(tests, ["zone_id", "variable"], "left").withColumn("year", F.col("variable").cast("int"))
+    label = autocorrelation.hotspot_label(F.col("quadrant"), F.col("lisa_p"), a.config.alpha)
+    history = index.join(local, ["year", "zone_id"], "left").withColumn("hotspot", label)
+    return autocorrelation.with_streaks(history).select(
+        "year", "zone_id", "composite_index", "lisa_i", "quadrant", "lisa_p", "hotspot", "streak"
+    )
+
+
 # ---- clustering ------------------------------------------------------------------
 
 
@@ -844,6 +891,19 @@ def incremental_incident_totals(spark: SparkSession, tables_dir: str) -> DataFra
     return read_totals(spark, output)
 
 
+def current_incident_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream all deliveries of the incident table and return each record's current version."""
+    from zonalytics.session import fresh_path
+    from zonalytics.streaming.current_records import read_current_records, start_current_records
+
+    output = fresh_path(spark, "current_records")
+    # the bracket makes a glob, which a file stream can watch, of the one table file
+    source = f"{tables_dir.rstrip('/')}/incident_records.parque[t]"
+    start_current_records(spark, source, output, fresh_path(spark, "current_records_checkpoint")).awaitTermination()
+    columns = ["record_id", "year", "zone", "category", "quantity", "reported_at", "loaded_at", "source_file", "narrative"]
+    return read_current_records(spark, output).select(*columns, "n_deliveries")
+
+
 # ---- exports and the whole run ---------------------------------------------------------
 
 

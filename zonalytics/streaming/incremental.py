@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,7 +64,29 @@ def write_batch(batch: DataFrame, batch_id: int, output: str, tracked: Sequence[
     """Write what one micro-batch adds to the totals."""
     added = clean.kept_totals(batch, tracked, excluded).where(F.col("year").isNotNull())
     added = added.select(F.col("year").cast("int").alias("year"), "zone", "category", "total", F.col("n_rows").cast("bigint").alias("n_rows"))
-    added.write.mode("errorifexists").parquet(f"{output.rstrip('/')}/batch={batch_id:012d}-{uuid.uuid4().hex}")
+    write_attempt(added, batch_id, output)
+
+
+def write_attempt(rows: DataFrame, batch_id: int, output: str) -> None:
+    """Write the result of one micro-batch as an attempt of its own."""
+    rows.write.mode("errorifexists").parquet(f"{output.rstrip('/')}/batch={batch_id:012d}-{uuid.uuid4().hex}")
+
+
+def start_stream(
+    spark: SparkSession,
+    source: str,
+    checkpoint: str,
+    write: Callable[[DataFrame, int], None],
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Start a stream over the Parquet files of ``source`` that hands every micro-batch to ``write``."""
+    reader = spark.readStream.schema(spark.read.parquet(source).schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    writer = reader.parquet(source).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
 
 
 def start_incremental_totals(
@@ -82,14 +104,11 @@ def start_incremental_totals(
     ``source`` is a folder of Parquet files (or a glob); new files are picked
     up in modification order.
     """
-    schema = spark.read.parquet(source).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source)
-    writer = (
-        stream.writeStream.foreachBatch(lambda df, bid: write_batch(df, bid, output, tracked, excluded))
-        .option("checkpointLocation", checkpoint)
+    return start_stream(
+        spark,
+        source,
+        checkpoint,
+        lambda batch, batch_id: write_batch(batch, batch_id, output, tracked, excluded),
+        max_files_per_trigger,
+        available_now,
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
