@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from zonalytics.operators import classification
@@ -50,3 +52,24 @@ def test_spatial_folds_on_3x3(spark):
     got = {r["zone_id"]: r for r in classification.spatial_folds(zones, tiers, edges).collect()}
     assert [got[z]["n_train"] for z in (0, 1, 4)] == [5, 3, 0]
     assert sorted(z for z, r in got.items() if r["kept"]) == [0, 2, 6, 8]
+
+
+def test_spatial_blocks_and_their_folds(spark):
+    rnd = random.Random(2)
+    zones = [(i, float(rnd.randint(0, 9)), float(rnd.randint(0, 9))) for i in range(33)] + [(99, None, None)]
+    want, at = {99: -1}, 0
+    by_lon = sorted(zones[:-1], key=lambda z: (z[1], z[0]))
+    for strip, size in enumerate([7, 7, 7, 6, 6]):
+        by_lat = sorted(by_lon[at : at + size], key=lambda z: (z[2], z[0]))
+        places = [p for p, n in enumerate([2, 2, 1, 1, 1] if size == 7 else [2, 1, 1, 1, 1]) for _ in range(n)]
+        want |= {z[0]: 5 * strip + p for z, p in zip(by_lat, places)}
+        at += size
+    blocks = classification.spatial_blocks(spark.createDataFrame(zones, "zone_id bigint, centroid_lon double, centroid_lat double"))
+    assert dict(map(tuple, blocks.collect())) == want
+
+    edges = [(0, 1), (1, 0), (2, 3)]
+    folds = classification.block_folds(blocks, spark.createDataFrame(edges, "src bigint, dst bigint"))
+    beside = {(want[s], d) for s, d in edges}
+    assert sorted(map(tuple, folds.collect())) == sorted(
+        (b, z, own != b) for b in set(want.values()) for z, own in want.items() if own == b or (b, z) not in beside
+    )

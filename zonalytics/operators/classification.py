@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonalytics.operators.components import dense_index
+
 
 def label_codes(tiers: DataFrame, label: str = "risk_tier") -> tuple[DataFrame, list[str]]:
     """Codes 0.. for the distinct labels in alphabetical order, and the label list."""
@@ -66,6 +68,47 @@ def spatial_folds(zones: DataFrame, tiers: DataFrame, edges: DataFrame, min_trai
     )
 
 
+def _part(place: Column, n: Column, parts: int) -> Column:
+    """Which of ``parts`` even groups of ``n`` places holds ``place``; larger groups come first."""
+    size, larger = F.floor(n / parts), n % parts
+    edge = larger * (size + 1)
+    rest = larger + F.floor((place - edge) / F.greatest(size, F.lit(1)))
+    return F.when(place < edge, F.floor(place / (size + 1))).otherwise(rest)
+
+
+def spatial_blocks(zones: DataFrame, side: int = 5) -> DataFrame:
+    """(zone_id, block): ``side`` strips by longitude, each cut into ``side`` blocks by latitude.
+
+    ``zones`` has zone_id, centroid_lon and centroid_lat.  Ties go by
+    zone_id; zones without a centroid form block -1.
+    """
+    located = zones.where("centroid_lon is not null and centroid_lat is not null").select(
+        "zone_id", F.round("centroid_lon", 9).alias("lon"), F.round("centroid_lat", 9).alias("lat")
+    )
+    n = F.lit(located.count())
+    strips = dense_index(located, ["lon", "zone_id"], "x").withColumn("strip", _part(F.col("x"), n, side))
+    strip, larger = F.col("strip"), n % side
+    begin = strip * F.floor(n / side) + F.least(strip, larger)
+    size = F.floor(n / side) + (strip < larger).cast("int")
+    placed = dense_index(strips, ["strip", "lat", "zone_id"], "y")
+    blocks = placed.select("zone_id", (side * strip + _part(F.col("y") - begin, size, side)).cast("int").alias("block"))
+    return zones.select("zone_id").join(blocks, "zone_id", "left").select("zone_id", F.coalesce("block", F.lit(-1)).alias("block"))
+
+
+def block_folds(blocks: DataFrame, edges: DataFrame) -> DataFrame:
+    """(fold, zone_id, train): each block is scored by the zones that are neither in it nor next to it."""
+    names = [r["block"] for r in blocks.select("block").distinct().collect()]  # at most side * side + 1
+    every = blocks.select("zone_id", "block", F.explode(F.array(*map(F.lit, names)).cast("array<bigint>")).alias("fold"))
+    beside = edges.join(blocks.withColumnRenamed("zone_id", "src"), "src").select(
+        F.col("block").cast("bigint").alias("fold"), F.col("dst").alias("zone_id")
+    )
+    own = F.col("fold") == F.col("block")
+    train = every.where(~own).join(beside, ["fold", "zone_id"], "left_anti")
+    return every.where(own).select("fold", "zone_id", F.lit(False).alias("train")).union(
+        train.select("fold", "zone_id", F.lit(True))
+    )
+
+
 def classification_report(pred: DataFrame, truth: str = "risk_tier", predicted: str = "predicted_tier") -> DataFrame:
     """Per-label precision, recall, F1 and support, then accuracy and averages."""
     spark: SparkSession = pred.sparkSession

@@ -469,6 +469,37 @@ class ZoneAnalysis:
 
         return self.stage("spatial_cv", build)
 
+    @property
+    def block_cv(self) -> DataFrame:
+        """(zone_id, block, n_train, risk_tier, predicted_tier, hit) of every zone in a kept block."""
+        from zonalytics.operators import classification
+
+        def build() -> DataFrame:
+            frame, names = self.model_frame
+            tiers = frame.select("zone_id", "risk_tier")
+            centroids = self.measures.select("zone_id", "centroid_lon", "centroid_lat")
+            blocks = cut_lineage(classification.spatial_blocks(tiers.join(centroids, "zone_id", "left")))
+            members = classification.block_folds(blocks, self.weights)
+            sizes = members.where("train").join(tiers, "zone_id").groupBy("fold").agg(
+                F.count(F.lit(1)).alias("n_train"), F.count_distinct("risk_tier").alias("n_tiers")
+            )
+            kept = cut_lineage(
+                sizes.where((F.col("n_train") >= self.config.min_train) & (F.col("n_tiers") >= self.config.min_train_classes))
+            )
+            members = cut_lineage(members.join(kept.select("fold"), "fold", "left_semi"))
+            fitted = self._forest(members, self.config.forest_trees, self.config.forest_depth)
+            scored = fitted.predictions().where(~F.col("train")).join(tiers, "zone_id").join(kept, "fold")
+            return scored.select(
+                "zone_id",
+                F.col("fold").cast("int").alias("block"),
+                "n_train",
+                "risk_tier",
+                classification.decode(F.col("pred"), names).alias("predicted_tier"),
+                (F.col("pred") == F.col("code")).cast("int").alias("hit"),
+            )
+
+        return self.stage("block_cv", build)
+
     @property
     def cv_summary(self) -> DataFrame:
         def build() -> DataFrame:

@@ -480,6 +480,11 @@ def spatial_cross_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _a(spark, tables_dir).spatial_cv
 
 
+def loo_by_spatial_block(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forest predictions of every zone, made without its spatial block and the zones next to it."""
+    return _a(spark, tables_dir).block_cv
+
+
 def cv_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _a(spark, tables_dir).cv_summary
 
