@@ -63,6 +63,17 @@ def test_near_duplicates(docs):
     assert {r["doc_id"] for r in kept.collect()} == set(group.values())
 
 
+def test_one_row_of_each_group_stays(spark, odd):
+    """Also where ids are null or repeated, within a group or across groups."""
+    text = odd.where("doc_id = 4 and text != 'other'").first()["text"]
+    kept = [(r["doc_id"], r["text"]) for r in simhash.keep_one_of_each(odd).collect()]
+    assert sorted(kept) == [(2, ""), (4, "other"), (4, text)]
+    a, b, c = (" ".join(f"{x}{i}" for i in range(30)) for x in "abc")
+    rows = [(3, a), (5, a), (5, b), (6, b), (None, b), (None, c), (None, c)]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert sorted((r["text"], r["doc_id"]) for r in kept) == [(a, 3), (b, 5), (c, None)]
+
+
 def test_fingerprint_links_are_complete(spark):
     """Every pair within the distance is linked, also at its limit and across segment borders."""
     rng = np.random.default_rng(5)

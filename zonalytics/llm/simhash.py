@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonalytics.llm.rows import free_name, save, slices, utf8
+from zonalytics.llm.rows import free_name, save, slices, utf8, with_row_key
 from zonalytics.operators.components import connected_components
 
 BITS = 64
@@ -177,11 +177,15 @@ def near_duplicates(
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """``docs`` with only the smallest id of each near-duplicate group.
+    """``docs`` with one row of each near-duplicate group, that with the smallest id.
 
-    Rows without an id stay only if no row of their group has one.
+    A row without an id stays only if no row of its group has one.  Of rows
+    with the same id, that with the smallest text stays.
     """
-    labels = near_duplicates(docs, id_col, text_col, **options)
-    keep = free_name(docs, "keep")
-    kept = labels.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias(keep)).distinct()
-    return docs.join(kept, docs[id_col].eqNullSafe(kept[keep]), "left_semi")
+    key = free_name(docs, "row_key")
+    keyed = with_row_key(docs, id_col, text_col, key)
+    # row keys put null ids first; here they come last
+    keyed = keyed.withColumn(key, F.when(F.col(id_col).isNull(), F.col(key) + F.lit(1 << 62)).otherwise(F.col(key)))
+    labels = near_duplicates(keyed, key, text_col, **options)
+    kept = labels.where(F.col(key) == F.col("component_id")).select(key)
+    return keyed.join(kept, key, "left_semi").select(*docs.columns)
