@@ -109,3 +109,23 @@ def test_permutation_p_values_are_bounded(spark):
     assert all(1 / (p + 1) <= r["lisa_p"] <= 0.5 for r in local)
     again = autocorrelation.lisa_permutation_test(vals.repartition(3), w.repartition(5), ["a", "b"], permutations=p, seed=3)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, local))
+
+
+def test_local_p_values_do_not_depend_on_the_memory_bound(spark):
+    """Zones on a ring: near the share of all pairs of other zones, and the same from one block of draws or several."""
+    n, p = 60, 999
+    y = [float(i * i % 37) for i in range(n)]
+    vals = spark.createDataFrame([(i, [y[i]]) for i in range(n)], "zone_id bigint, y array<double>")
+    ring = [(i, (i + d) % n, 0.5) for i in range(n) for d in (1, -1)]
+    w = spark.createDataFrame(ring, "src bigint, dst bigint, weight double")
+    z = [x - sum(y) / n for x in y]
+    found = {r["zone_id"]: r["lisa_p"] for r in autocorrelation.lisa_permutation_test(vals, w, ["v"], p).collect()}
+    for i in range(n):
+        others = [x for j, x in enumerate(z) if j != i]
+        pairs = [z[i] * (a + b) for k, a in enumerate(others) for b in others[:k]]
+        share = sum(s >= z[i] * (z[i - 1] + z[(i + 1) % n]) - 1e-9 for s in pairs) / len(pairs)
+        assert found[i] == pytest.approx(min(share, 1 - share), abs=0.02)
+    whole, parts = (
+        autocorrelation.lisa_permutation_test(vals, w, ["v"], p, draws=30, most_bytes=most).collect() for most in (1 << 20, 479)
+    )
+    assert sorted(map(tuple, parts)) == sorted(map(tuple, whole))

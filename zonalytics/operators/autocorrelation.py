@@ -8,13 +8,14 @@ whole value vector, which keeps each variable's test exact.
 Random choices depend only on the seed and a key, never on partitioning.
 
 Cost: the global test is ``permutations x edges`` rows (two shuffles).  The
-local test draws inside each zone's task from one value vector per zone,
-whose size is checked first.
+local test compares every zone with the same random draws, which tasks hold
+in bounded blocks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonalytics.operators.components import dense_index
+from zonalytics.session import write_table
 
 TIE_EPS = 1e-12
 QUADRANTS = ("High-High", "Low-High", "Low-Low", "High-Low")
@@ -213,95 +215,29 @@ def lisa(values: DataFrame, edges: DataFrame, names: Sequence[str]) -> DataFrame
     return joined.select("zone_id", F.inline(F.array(*cells)))
 
 
-def _draw_table(spark: SparkSession, n: int, max_degree: int, permutations: int, seed: int) -> DataFrame:
-    """(perm, slot, q): for each permutation, max_degree distinct positions in 0..n-2."""
-    cand = spark.range(max(n - 1, 0)).select(
-        F.col("id").alias("q"), F.explode(F.sequence(F.lit(0), F.lit(permutations - 1))).alias("perm")
-    )
-    w = Window.partitionBy("perm").orderBy(F.xxhash64(F.lit(seed), F.lit(-1), "perm", "q"), "q")
-    return (
-        cand.withColumn("slot", (F.row_number().over(w) - 1).cast("int"))
-        .where(F.col("slot") < F.lit(max_degree))
-        .select("perm", "slot", "q")
-    )
-
-
-def _lisa_test_by_joins(
-    values: DataFrame,
-    edges: DataFrame,
-    names: Sequence[str],
-    permutations: int = 999,
-    seed: int = 42,
-) -> DataFrame:
-    """``lisa_permutation_test`` for more zones than a task can hold.
+def _drawn_values(
+    z: DataFrame, v: int, size: int, draws: int, seed: int, most_bytes: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Random draws of ``size`` distinct zones each, in blocks of at most ``most_bytes``.
 
-    Edge slots read the values at random positions by joins; the draws are
-    one table shared by all zones.
+    A block is the ids of the zones, (size, draws), and their values,
+    (v, size, draws).  A draw is never split.
     """
-    spark = values.sparkSession
-    v = len(names)
-    n = values.count()
-    z, _, m2 = centre(values, v)
-    observed = lisa(values, edges, names)
-    positions = dense_index(z, "zone_id", "pos").persist()
-    slots = edges.withColumn("slot", (F.row_number().over(Window.partitionBy("src").orderBy("dst")) - 1).cast("int"))
-    max_degree = slots.agg(F.max("slot").alias("m")).collect()[0]["m"]
-    if max_degree is None or n < 2:
-        return observed.select("zone_id", "variable", F.lit(None).cast("double").alias("lisa_p"))
-    draws = _draw_table(spark, n, max_degree + 1, permutations, seed)
-    own = positions.select(F.col("zone_id").alias("src"), F.col("pos").alias("own_pos"))
-    value_at = positions.select(F.col("pos").alias("drawn_pos"), F.col("z").alias("zd"))
-    picks = (
-        slots.join(own, "src")
-        .join(draws, "slot")
-        .select(
-            "src",
-            "perm",
-            "weight",
-            F.when(F.col("q") >= F.col("own_pos"), F.col("q") + 1).otherwise(F.col("q")).alias("drawn_pos"),
-        )
-        .join(value_at, "drawn_pos")
-    )
-    sim_lag = picks.groupBy("src", "perm").agg(_vec_sum(lambda i: F.col("weight") * F.col("zd")[i], v, "lag"))
-    mine = z.select(F.col("zone_id").alias("src"), F.col("z").alias("zi"))
-    obs_wide = observed.groupBy("zone_id").pivot("variable", list(names)).agg(F.first("lisa_i"))
-    obs_vec = obs_wide.select(
-        F.col("zone_id").alias("src"), F.array(*[F.col(f"`{nm}`") for nm in names]).alias("obs")
-    )
-    compared = sim_lag.join(mine, "src").join(obs_vec, "src")
-    counts = compared.groupBy("src").agg(
-        *[
-            F.count_if(
-                F.lit(float(n - 1)) * F.col("zi")[i] * F.col("lag")[i] / F.lit(m2[i] if m2[i] else 1.0)
-                >= F.col("obs")[i] - F.lit(TIE_EPS)
-            ).alias(f"l{i}")
-            for i in range(v)
-        ]
-    )
-    cells = []
-    for i, name in enumerate(names):
-        larger = F.col(f"l{i}")
-        folded = F.least(larger, F.lit(permutations) - larger)
-        p = (folded + 1.0) / F.lit(float(permutations + 1))
-        cells.append(
-            F.struct(
-                F.lit(name).alias("variable"),
-                (F.lit(None).cast("double") if _is_constant(m2[i]) else p).alias("lisa_p"),
-            )
-        )
-    result = counts.select(F.col("src").alias("zone_id"), F.inline(F.array(*cells)))
-    # Zones without edges never draw; their statistic is 0 and p stays null.
-    return observed.select("zone_id", "variable").join(result, ["zone_id", "variable"], "left")
-
-
-def _distinct_positions(rng: np.random.Generator, n: int, k: int, rows: int) -> np.ndarray:
-    """``rows`` random selections of ``k`` distinct positions below ``n``."""
-    if k * k > n:  # repeats would be frequent: order all positions instead
-        return rng.random((rows, n)).argsort(axis=1)[:, :k]
-    picks = rng.integers(0, n, (rows, k))
-    while len(again := np.flatnonzero((np.diff(np.sort(picks, axis=1), axis=1) == 0).any(axis=1))):
-        picks[again] = rng.integers(0, n, (len(again), k))
-    return picks
+    places = dense_index(z, "zone_id", "pos")
+    n = places.count()
+    rng = np.random.default_rng(seed)
+    block = max(1, most_bytes // (8 * size * (v + 1)))
+    for done in range(0, draws, block):
+        picks = np.array([rng.choice(n, size, replace=False) for _ in range(min(block, draws - done))])
+        wanted, at = np.unique(picks.T, return_inverse=True)
+        wanted = F.broadcast(z.sparkSession.createDataFrame(pa.table({"pos": wanted})))
+        found = places.join(wanted, "pos").select("pos", "zone_id", *[F.col("z")[i].alias(f"z{i}") for i in range(v)])
+        table = found.toArrow().sort_by("pos")
+        at = at.reshape(picks.T.shape)
+        values = np.empty((v, *at.shape))
+        for i in range(v):
+            values[i] = table[f"z{i}"].to_numpy()[at]
+        yield table["zone_id"].to_numpy()[at], values
 
 
 def lisa_permutation_test(
@@ -311,7 +247,7 @@ def lisa_permutation_test(
     permutations: int = 999,
     seed: int = 42,
     draws: int = 20_000,
-    most_bytes: int = 256 << 20,
+    most_bytes: int = 64 << 20,
 ) -> DataFrame:
     """Conditional permutation p-value of each zone's local statistic.
 
@@ -319,48 +255,58 @@ def lisa_permutation_test(
     random zones among the other n - 1.  The share of draws that reach the
     observed statistic is estimated from ``draws`` of them, which makes its
     error small, and reported as the p-value of a test with ``permutations``.
-    Random numbers depend on the seed and the zone alone.
 
-    Every task holds one value per zone and variable.  If those take more
-    than ``most_bytes``, joins do the work, with ``permutations`` draws.
+    All zones share the draws, each of one zone more than any has edges: zone
+    i reads the first k_i, and the next one in place of itself.  So a task
+    needs the drawn values only, however many zones there are.  They come in
+    blocks of at most ``most_bytes``, which don't change the result.
     """
     v, n = len(names), values.count()
-    if 8 * n * v > most_bytes:
-        return _lisa_test_by_joins(values, edges, names, permutations, seed)
     z, _, m2 = centre(values, v)
     observed = lisa(values, edges, names)
-    table = z.select("zone_id", "z").toArrow()
-    ids = table["zone_id"].to_numpy()
-    order = np.argsort(ids)
-    ids = ids[order]
-    centred = np.array(table["z"].to_pylist(), float).reshape(-1, v)[order]
+    ends = edges.join(z.select(F.col("zone_id").alias("dst"), F.col("z").alias("zd")), "dst")
+    links = ends.groupBy(F.col("src").alias("zone_id")).agg(F.sort_array(F.collect_list(F.struct("dst", "weight", "zd"))).alias("w"))
+    linked = links.join(z, "zone_id").select("zone_id", "z", F.col("w.weight").alias("weight"), F.col("w.zd").alias("zd"))
+    linked = write_table(linked, "local-moran-links")
+    most = linked.agg(F.max(F.size("weight")).alias("m")).collect()[0]["m"]
+    if most is None:
+        return observed.select("zone_id", "variable", F.lit(None).cast("double").alias("lisa_p"))
     scale = np.array([0.0 if _is_constant(m) else (n - 1) / m for m in m2])
 
-    def run(batches):
-        for batch in batches:
-            out = []
-            for zone, weights in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                at = int(np.searchsorted(ids, zone))
-                others = [int(np.searchsorted(ids, w["dst"])) for w in weights]
-                weight = np.array([w["weight"] for w in weights])
-                rng = np.random.default_rng([seed, zone & (1 << 63) - 1])
-                reached, block = np.zeros(v, np.int64), max(1, min(draws, 4_000_000 // max(n if len(weight) ** 2 > n else 1, len(weight))))
-                stat = scale * centred[at] * (weight @ centred[others])
-                for done in range(0, draws, block):
-                    picks = _distinct_positions(rng, n - 1, len(weight), min(block, draws - done))
-                    picks += picks >= at
+    def count_in(zones: np.ndarray, drawn: np.ndarray):
+        def run(batches):
+            for batch in batches:
+                out = []
+                for zone, own, weight, near in zip(*(c.to_pylist() for c in batch.columns)):
+                    k, weight = len(weight), np.array(weight)
+                    stat = scale * np.array(own, float) * (weight @ np.array(near, float))
+                    slot, draw = np.nonzero(zones[:k] == zone)
+                    reached = []
                     for i in range(v):
-                        simulated = scale[i] * centred[at, i] * (centred[:, i][picks] @ weight)
-                        reached[i] += np.count_nonzero(simulated >= stat[i] - TIE_EPS)
-                share = np.minimum(reached, draws - reached) / draws
-                p = (np.floor(permutations * share) + 1) / (permutations + 1)
-                out.append([float(x) if s else None for x, s in zip(p, scale)])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, pa.list_(pa.float64()))], ["zone_id", "p"])
-
-    linked = edges.groupBy(F.col("src").alias("zone_id")).agg(F.sort_array(F.collect_list(F.struct("dst", "weight"))).alias("w"))
-    tested = linked.mapInArrow(run, "zone_id bigint, p array<double>")
-    cells = [F.struct(F.lit(name).alias("variable"), F.col("p")[i].alias("lisa_p")) for i, name in enumerate(names)]
-    result = tested.select("zone_id", F.inline(F.array(*cells)))
+                        lag = weight @ drawn[i, :k]
+                        instead = drawn[i][:k, draw]
+                        instead[slot, np.arange(len(draw))] = drawn[i][k, draw]
+                        lag[draw] = weight @ instead
+                        simulated = scale[i] * (np.nan if own[i] is None else own[i]) * lag
+                        reached.append(int(np.count_nonzero(simulated >= stat[i] - TIE_EPS)))
+                    out.append(reached)
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, pa.list_(pa.int64()))], ["zone_id", "reached"])
+
+        return run
+
+    # Each block's counts are written before the next block is drawn, so one block is held at a time.
+    counts = [
+        write_table(linked.mapInArrow(count_in(*block), "zone_id bigint, reached array<bigint>"), "local-moran-counts")
+        for block in _drawn_values(z, v, most + 1, draws, seed, most_bytes)
+    ]
+    total = reduce(DataFrame.union, counts).groupBy("zone_id").agg(_vec_sum(lambda i: F.col("reached")[i], v, "reached"))
+    cells = []
+    for i, name in enumerate(names):
+        share = F.least(F.col("reached")[i], F.lit(draws) - F.col("reached")[i]) / F.lit(draws)
+        p = (F.floor(F.lit(permutations) * share) + 1) / F.lit(float(permutations + 1))
+        p = F.lit(None).cast("double") if _is_constant(m2[i]) else p
+        cells.append(F.struct(F.lit(name).alias("variable"), p.alias("lisa_p")))
+    result = total.select("zone_id", F.inline(F.array(*cells)))
     # Zones without edges never draw; their statistic is 0 and p stays null.
     return observed.select("zone_id", "variable").join(result, ["zone_id", "variable"], "left")
 
