@@ -125,6 +125,16 @@ def test_proximity_matches(spark):
     assert found == {1: ([], ["i"]), 2: (["i"], ["i"]), 3: ([], []), 4: ([], [])}
 
 
+def test_test_texts_of_any_size(spark, docs, monkeypatch):
+    """More than 100 MB of test texts, and windows of one text in several blocks."""
+    items = spark.createDataFrame([(1, ROWS[12][1]), (2, ROWS[13][1]), (5, "one, TWO three")], "item_id int, text string")
+    expected = sorted(map(tuple, decontamination.match_documents(docs, items).collect()))
+    assert any(r[5] for r in expected)
+    monkeypatch.setattr(decontamination, "BLOCK_WINDOWS", 7, raising=False)
+    long = spark.range(11).selectExpr("int(id + 100) item_id", "repeat(' ', 10000000) text")
+    assert sorted(map(tuple, decontamination.match_documents(docs, items.union(long)).collect())) == expected
+
+
 def test_repeated_passages(docs, monkeypatch):
     seen, expected = set(), []
     for i, text, *_ in ROWS:

@@ -5,7 +5,8 @@ thousand words, as the sorted list of its terms and, for each term, the
 ascending positions where it stands.  So a frequent word never gathers in
 one place, and adding documents only adds shards.
 
-Every shard answers all test windows together.  For each window it starts
+Test windows are written in bounded blocks, and every shard answers one block
+after another, all its windows together.  For each window it starts
 from the positions of the term that is rarest there, shifts them by the
 term's offset, and intersects them with the shifted lists of the next rarest
 terms until one is empty or all agree: those are exact phrases.  Windows
@@ -15,8 +16,10 @@ matches.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +28,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonalytics.llm.rows import free_name, save, slices, utf8, with_row_key
+from zonalytics.llm.shared_files import new_file, open_file
+from zonalytics.session import fresh_path
 
 #: Lower-cases A-Z and turns every ASCII character but letters and digits into a space.
 FOLD = bytes((i + 32 if 65 <= i <= 90 else i) if i >= 128 or chr(i).isalnum() else 32 for i in range(256))
@@ -32,8 +37,10 @@ FOLD = bytes((i + 32 if 65 <= i <= 90 else i) if i >= 128 or chr(i).isalnum() el
 SHARD_WORDS = 500_000
 #: Positions left empty after each document, so that no match reaches into the next one.
 GAP = 64
-#: Test texts are broadcast; this bounds them to some hundred MB in a worker.
-MAX_TEST_BYTES = 100_000_000
+#: Test windows in a block; a worker holds one block, some ten MB, at a time.
+BLOCK_WINDOWS = 200_000
+#: Bytes of test texts that one task cuts into windows.
+TASK_BYTES = 8_000_000
 #: Positions that are intersected at once.
 STEP = 2_000_000
 
@@ -47,7 +54,7 @@ def words_of(text: bytes) -> list[bytes]:
 
 @dataclass
 class Windows:
-    """All test windows: item of each, its terms by number and their count."""
+    """A block of test windows: item of each, its terms by number and their count."""
 
     terms: pa.Array
     items: np.ndarray
@@ -56,11 +63,11 @@ class Windows:
     sizes: np.ndarray
 
     @classmethod
-    def of(cls, names: list[str], texts: list[bytes], size: int) -> Windows:
+    def of(cls, names: list[str], texts: list[list[bytes]], size: int) -> Windows:
         numbers: dict[bytes, int] = {}
         rows, items = {}, []
         for item, text in enumerate(texts):
-            words = [numbers.setdefault(w, len(numbers)) for w in words_of(text)]
+            words = [numbers.setdefault(w, len(numbers)) for w in text]
             for at in range(max(1, len(words) - size + 1) if words else 0):
                 rows.setdefault((item, *words[at : at + size]))
         grid = np.full((len(rows), size), -1, np.int64)
@@ -158,6 +165,44 @@ def build_index(docs: DataFrame, key_col: str, text_col: str) -> DataFrame:
     return save(docs.select(key_col, text_col).mapInArrow(run, INDEX), "word-index")
 
 
+def write_windows(texts: DataFrame, folder: str, size: int) -> list[str]:
+    """Write the windows of ``texts`` (item, text) to files of ``folder``, one for each block."""
+    most = BLOCK_WINDOWS
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Windows]:
+        names, parts, room = [], [], most
+        for batch in slices(batches):
+            for name, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1))):
+                words = words_of(text)
+                at, end = 0, max(1, len(words) - size + 1) if words else 0
+                while at < end:
+                    n = min(room, end - at)
+                    names.append(name)
+                    parts.append(words[at : at + n + size - 1])
+                    at, room = at + n, room - n
+                    if not room:
+                        yield Windows.of(names, parts, size)
+                        names, parts, room = [], [], most
+        if names:
+            yield Windows.of(names, parts, size)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            name, out = new_file(folder, ".windows")
+            with out:
+                out.write(pickle.dumps(vars(block)))
+            yield pa.RecordBatch.from_pydict({"file": [name]})
+
+    tasks = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // TASK_BYTES
+    return [r["file"] for r in save(texts.repartition(tasks).mapInArrow(run, "file string"), "test-windows").collect()]
+
+
+def read_windows(folder: str, name: str) -> Windows:
+    """The block that ``write_windows`` wrote to a file."""
+    with open_file(folder, name) as stream:
+        return Windows(**pickle.loads(stream.read()))
+
+
 def search_index(
     index: DataFrame, items: DataFrame, item_col: str = "item_id", text_col: str = "text", size: int = 10, reach: int = 20
 ) -> DataFrame:
@@ -176,32 +221,34 @@ def search_index(
         F.coalesce(F.col(item_col).cast("string"), F.lit("null")).alias("item"),
         F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"),
     )
-    if (total := texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) > MAX_TEST_BYTES:
-        raise ValueError(f"the test texts have {total} bytes; search for at most {MAX_TEST_BYTES} at a time")
-    table = texts.collect()
-    windows = Windows.of([r["item"] for r in table], [bytes(r["text"]) for r in table], size)
+    folder = fresh_path(items.sparkSession, "test-windows")
+    files = write_windows(texts, folder, size)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = lru_cache(maxsize=1)(lambda name: read_windows(folder, name))  # a single block is read once
         for batch in batches:
             for i in range(batch.num_rows):
                 row = [batch.column(c)[i].values for c in range(5)]
                 shard = Shard(*(c if k == 2 else c.to_numpy(zero_copy_only=False) for k, c in enumerate(row)))
-                exact, begins, near, centre = shard.search(windows, reach)
+                starts = shard.starts
                 hit = np.zeros(shard.span + 1, np.int64)
-                np.add.at(hit, begins, 1)
-                np.add.at(hit, begins + windows.sizes[exact], -1)
+                names: list[list[set[str]]] = [[set() for _ in shard.keys] for _ in range(2)]
+                for file in files:
+                    windows = block(file)
+                    exact, begins, near, centre = shard.search(windows, reach)
+                    np.add.at(hit, begins, 1)
+                    np.add.at(hit, begins + windows.sizes[exact], -1)
+                    for own, window, place in zip(names, (exact, near), (begins, centre)):
+                        doc = np.searchsorted(starts, place, "right") - 1
+                        for d, item in set(zip(doc.tolist(), windows.items[window].tolist())):
+                            own[d].add(windows.names[item])
                 covered = np.concatenate([[0], np.cumsum(np.cumsum(hit) > 0)])
-                starts = shard.starts
-                columns = [pa.array(shard.keys), np.diff(starts) - GAP, covered[starts[1:]] - covered[starts[:-1]]]
-                names = []
-                for window, place in ((exact, begins), (near, centre)):
-                    doc = np.searchsorted(starts, place, "right") - 1
-                    own: list[set[str]] = [set() for _ in shard.keys]
-                    for d, item in set(zip(doc.tolist(), windows.items[window].tolist())):
-                        own[d].add(windows.names[item])
-                    names.append(pa.array([sorted(o) for o in own], pa.list_(pa.string())))
+                counts = [shard.keys, np.diff(starts) - GAP, covered[starts[1:]] - covered[starts[:-1]]]
                 yield pa.RecordBatch.from_arrays(
-                    [columns[0], *(pa.array(c, pa.int64()) for c in columns[1:]), *names],
+                    [
+                        *(pa.array(c, pa.int64()) for c in counts),
+                        *(pa.array([sorted(o) for o in own], pa.list_(pa.string())) for own in names),
+                    ],
                     ["key", "n_words", "n_hit", "items", "near_items"],
                 )
 
