@@ -111,3 +111,12 @@ def test_url_rules(spark):
         fits = [(len(h), len(p), h + p, v) for v, h, p in rules if (host == h or host.endswith("." + h)) and path.startswith(p)]
         best = max(fits, default=(0, 0, None, "allow"))
         assert (found[i]["host"], found[i]["path"], found[i]["rule"], found[i]["verdict"]) == (host, path, *best[2:]), url
+
+
+def test_white_pieces_are_encoded_by_themselves():
+    """The vocabulary has a token for both of these pieces together."""
+    encoder, pieces = PieceEncoder(TOKENIZER), [" \xa0", " \xa0 "]
+    encoder._learn(pieces)
+    for piece in pieces:
+        ids = encoder.tokenizer.encode(piece, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.known[piece], "<u4").tolist() == ids

@@ -45,9 +45,12 @@ class PieceEncoder:
         return [b"".join(map(ids, p)) for p in pieces]
 
     def _learn(self, new: list[str]) -> None:
-        """Encode new pieces, many in one text where each starts with white space, and tell them apart by length."""
-        joined = [p for p in new if p[0] == " "]
-        alone = [p for p in new if p[0] != " "]
+        """Encode new pieces, many in one text where each is a word after white space, and tell them apart by length.
+
+        Pieces of white space alone could share a token with the next piece.
+        """
+        joined = [p for p in new if p[0] == " " and not p.isspace()]
+        alone = [p for p in new if p[0] != " " or p.isspace()]
         texts = ["".join(joined[i : i + 200]) for i in range(0, len(joined), 200)] + alone
         found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         ids = np.fromiter(chain.from_iterable(found), "<u4")
