@@ -13,23 +13,27 @@ from itertools import chain
 
 import numpy as np
 
-from zonalytics.llm.rows import kept_in_worker
+from zonalytics.llm.rows import Known, kept_in_worker
 
 #: All characters that Unicode counts as white space.
 WHITE = "\t-\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 PIECE = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
-KEPT_PIECES = 1_000_000
+WHITE_AFTER = re.compile(f"[^{WHITE}][{WHITE}]")
 
 
 class PieceEncoder:
-    """Ids of texts as little-endian unsigned 32-bit numbers."""
+    """Ids of texts as little-endian unsigned 32-bit numbers.
 
-    def __init__(self, path: str):
+    With ``special``, special tokens' strings in a text become those tokens.
+    """
+
+    def __init__(self, path: str, special: bool = True):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one worker for each core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
+        self.tokenizer.encode_special_tokens = not special
+        self.known = Known()
         #: Each id's length in UTF-8: the vocabulary writes every byte as one character, special tokens as themselves.
         special = self.tokenizer.get_added_tokens_decoder()
         self.lengths = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
@@ -38,10 +42,8 @@ class PieceEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         pieces = [PIECE.findall(t) for t in texts]
-        if len(self.known) > KEPT_PIECES:
-            self.known.clear()
-        self._learn(list(set().union(*pieces).difference(self.known)))
-        ids = self.known.__getitem__
+        self._learn(self.known.missing(pieces))
+        ids = self.known.values.__getitem__
         return [b"".join(map(ids, p)) for p in pieces]
 
     def _learn(self, new: list[str]) -> None:
@@ -59,7 +61,7 @@ class PieceEncoder:
         stops = np.searchsorted(ends, np.cumsum([len(p.encode()) for p in pieces])) + 1
         data, at = ids.tobytes(), 0
         for piece, stop in zip(pieces, (4 * stops).tolist()):
-            self.known[piece] = data[at:stop]
+            self.known.values[piece] = data[at:stop]
             at = stop
 
 

@@ -13,7 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonalytics.llm import decontamination, line_dedup, packing, quality, simhash, substring_dedup, token_store, unigram, url_filter, warc
+from zonalytics.llm import alignment, decontamination, line_dedup, packing, personal_data, quality, resampling
+from zonalytics.llm import simhash, substring_dedup, token_store, unigram, url_filter, warc
 from zonalytics.session import fresh_path
 from zonalytics.sources.tables import read_table
 
@@ -90,3 +91,31 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def piece_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of tokens of every document under a unigram vocabulary."""
     return unigram.count_pieces(read_table(spark, tables_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and places of personal data in every document.
+
+    ``base_sha256`` is a digest of the places of emails, addresses, cards and phones.
+    """
+    found = personal_data.find_personal_data(read_table(spark, tables_dir, "documents"))
+    base = personal_data.KINDS[:4]
+    counts = [F.expr(f"size(filter(spans, s -> s.kind = '{kind}'))").cast("bigint").alias(f"n_{kind}") for kind in base]
+    of_base = F.filter("spans", lambda s: s["kind"].isin(base))
+    return found.select(
+        "doc_id",
+        *counts,
+        F.sha2(personal_data.listed(of_base), 256).alias("base_sha256"),
+        personal_data.listed(F.col("spans")).alias("spans"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document's tokens under two tokenizers belong together."""
+    documents = read_table(spark, tables_dir, "documents")
+    return alignment.align_tokens(documents, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words look like those of the benchmark."""
+    return resampling.resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from types import ModuleType
 from typing import Any
 
@@ -67,6 +67,23 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
+class Known:
+    """What was worked out for words, in ``values``; it starts anew once it takes about ``most_bytes``."""
+
+    def __init__(self, most_bytes: int = 128 << 20):
+        self.values: dict[str, Any] = {}
+        self.most_bytes, self.size = most_bytes, 0
+
+    def missing(self, texts: Iterable[list[str]]) -> list[str]:
+        """The distinct words of ``texts`` without a value yet; the caller sets them all."""
+        if self.size > self.most_bytes:
+            self.values.clear()
+            self.size = 0
+        new = list(set().union(*texts).difference(self.values))
+        self.size += sum(map(len, new)) * 4 + len(new) * 250  # characters, and objects around them
+        return new
+
+
 def kept_in_worker(name: str, make: Callable[[], Any]) -> Any:
     """The object that ``make`` returned when a Python worker first asked for ``name``.
 

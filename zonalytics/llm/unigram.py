@@ -22,12 +22,11 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonalytics.llm.rows import kept_in_worker, slices
+from zonalytics.llm.rows import Known, kept_in_worker, slices
 
 SPACE = "▁"
 #: How far below the lowest piece a character outside the vocabulary scores.
 UNKNOWN_PENALTY = 10.0
-KEPT_WORDS = 1_000_000
 
 
 class PieceCounter:
@@ -48,7 +47,7 @@ class PieceCounter:
         crossing = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece, _ in vocabulary)
         fuses = not bytes_for_unknown and SPACE not in self.automaton  # runs of unknown characters may join words
         self.word = re.compile(".+" if crossing or fuses else f"{SPACE}*[^{SPACE}]+|{SPACE}+", re.DOTALL)
-        self.known: dict[str, int] = {}
+        self.known = Known()
 
     def _count(self, text: str) -> int:
         size = len(text)
@@ -81,12 +80,9 @@ class PieceCounter:
     def count(self, text: str) -> int:
         """Pieces of a text whose white space is written as in the vocabulary."""
         words = self.word.findall(text)
-        known = self.known
-        if len(known) > KEPT_WORDS:
-            known.clear()
-        for word in set(words).difference(known):
-            known[word] = self._count(word)
-        return sum(map(known.__getitem__, words))
+        for word in self.known.missing([words]):
+            self.known.values[word] = self._count(word)
+        return sum(map(self.known.values.__getitem__, words))
 
 
 def read_vocabulary(path: str) -> PieceCounter:
