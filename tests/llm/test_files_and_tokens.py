@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import io
 import os
 import random
 import re
@@ -40,6 +41,19 @@ def test_archives_round_trip(spark, tmp_path):
     assert warc.read_archives(warc.write_archives(table.limit(0), str(tmp_path)), str(tmp_path)).count() == 0
 
 
+def test_cut_archives_are_an_error():
+    out = io.BytesIO()
+    out.close = lambda: None
+    writer = warc.ArchiveWriter(out, 1000, 1000)
+    for i in range(20):
+        writer.add(b"record %d " % i * 20)
+    writer.close()
+    whole = out.getvalue()
+    assert len(list(warc.read_archive(io.BytesIO(whole)))) == 20
+    with pytest.raises(ValueError, match="inside a record"):
+        list(warc.read_archive(io.BytesIO(whole[:-3])))
+
+
 def test_small_payloads_are_never_revisits(spark, tmp_path):
     table = spark.createDataFrame([(1, "u", "ab"), (2, "u", "ab"), (3, "u", "abc"), (4, "u", "abc")], "page_id int, url string, html string")
     found = warc.read_archives(warc.write_archives(table, str(tmp_path), least_bytes=3), str(tmp_path))
@@ -119,4 +133,4 @@ def test_white_pieces_are_encoded_by_themselves():
     encoder._learn(pieces)
     for piece in pieces:
         ids = encoder.tokenizer.encode(piece, add_special_tokens=False).ids
-        assert np.frombuffer(encoder.known[piece], "<u4").tolist() == ids
+        assert np.frombuffer(encoder.known.values[piece], "<u4").tolist() == ids

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import defaultdict
 
@@ -153,6 +154,30 @@ def test_repeated_passages(docs, monkeypatch):
     assert by_id(substring_dedup.remove_repeated_passages(docs), *columns) == expected
 
 
+def test_repeated_lines_equal_a_plain_version(spark):
+    """Random texts with blank lines at the start, in the middle and at the end."""
+    pick = random.Random(8)
+    texts = ["\n".join(pick.choices(["", " ", "a", "b", " a", "c"], [3, 1, 4, 4, 1, 2], k=pick.randint(0, 9))) for _ in range(400)]
+    seen, expected = set(), []
+    for i, text in enumerate(texts):
+        units = []
+        for line in text.split("\n"):
+            if units and (not line.strip() or not "".join(units).strip()):
+                units[-1] += "\n" + line
+            else:
+                units.append(line)
+        gone = set()
+        for at in range(len(units) - 2):
+            window = tuple(u.strip() for u in units[at : at + 3])
+            gone |= {at, at + 1, at + 2} if window in seen else set()
+            seen.add(window)
+        kept = "\n".join(u for at, u in enumerate(units) if at not in gone)
+        expected.append((i, sum(bool(u.strip()) for u in units), len(gone), kept))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
+    assert by_id(line_dedup.remove_repeated_lines(docs), "n_lines", "n_removed_lines", "text") == expected
+    assert any(e[2] for e in expected)
+
+
 def test_repeated_lines(spark):
     texts = ["a\nb\nc\nd", "x\n a\nb\n\nc\ny", "a\nb", None, "", "q\nq\nq\nq", "a\nb\nc", "\n\n\n\n"]
     expected = ["a\nb\nc\nd", "x\ny", "a\nb", None, "", "q", "", "\n\n\n\n"]

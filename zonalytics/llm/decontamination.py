@@ -268,7 +268,7 @@ def match_documents(
     """
     key = free_name(docs, "row_key")
     keyed = with_row_key(docs, id_col, text_col, key)
-    found = search_index(build_index(keyed, key, text_col), items, size=size, reach=reach)
+    found = save(search_index(build_index(keyed, key, text_col), items, size=size, reach=reach), "index-matches")
     ids = keyed.select(F.col(key).alias("key"), F.col(id_col).alias("id"))
     return found.join(ids, "key").select(
         F.col("id").alias(id_col), "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),

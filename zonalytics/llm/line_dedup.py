@@ -20,6 +20,17 @@ from zonalytics.llm.rows import free_name, let, save, with_row_key
 BEFORE_LINE = r"\n(?=[^\n]*\S)"
 
 
+def _units(text: Column) -> Column:
+    """The lines of a text, each with the blank lines after it; the first one also has those before it."""
+
+    def with_start(lines: Column) -> Column:
+        first = F.array(F.concat(F.get(lines, 0), F.lit("\n"), F.get(lines, 1)))
+        joined = F.concat(first, F.slice(lines, 3, F.greatest(F.size(lines), F.lit(2)) - 2))
+        return F.when((F.size(lines) > 1) & ~F.get(lines, 0).rlike(r"\S"), joined).otherwise(lines)
+
+    return let(F.split(text, BEFORE_LINE), with_start)
+
+
 def _windows(lines: Column, size: int) -> Column:
     """Digests of all runs of ``size`` lines; white space around a line doesn't count."""
     return let(
@@ -51,7 +62,7 @@ def remove_repeated_lines(
     keyed = with_row_key(docs, id_col, text_col, key)
 
     windows = keyed.select(
-        F.col(key).alias("key"), F.posexplode(_windows(F.split(text_col, BEFORE_LINE), size)).alias("at", "window")
+        F.col(key).alias("key"), F.posexplode(_windows(_units(F.col(text_col)), size)).alias("at", "window")
     )
     firsts = windows.groupBy("window").agg(F.min(F.struct("key", "at")).alias("first"))
     by_doc = save(
@@ -67,7 +78,7 @@ def remove_repeated_lines(
     changed = F.size(repeats) > 0
     return (
         keyed.join(by_doc, key, "left")
-        .withColumn(units, F.split(text_col, BEFORE_LINE))
+        .withColumn(units, _units(F.col(text_col)))
         .withColumn(n_lines, F.coalesce(F.size(F.filter(units, lambda u: u.rlike(r"\S"))), F.lit(0)))
         .withColumn(n_removed, F.when(changed, F.size(F.array_distinct(covered))).otherwise(0))
         .withColumn(text_col, F.when(changed, text).otherwise(F.col(text_col)))

@@ -13,6 +13,7 @@ the number of documents for each combination of votes.
 from __future__ import annotations
 
 import math
+import warnings
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -157,7 +158,8 @@ def fit_votes(voted: DataFrame, vote_col: str, rules: list[str], max_rounds: int
         pairs += [(x[r], y[r]) for x, y in ((new.on_good, model.on_good), (new.on_bad, model.on_bad)) for r in rules]
         model = new
         if max(abs(a - b) for a, b in pairs) <= tolerance:
-            break
+            return model
+    warnings.warn(f"the rules' accuracies still change after {max_rounds} rounds")
     return model
 
 

@@ -113,11 +113,14 @@ def read_archive(stream) -> Iterator[bytes]:
     data = b""
     while True:
         unit = zstandard.ZstdDecompressor(dict_data=dictionary).decompressobj()
-        record = io.BytesIO()
+        record, started = io.BytesIO(), False
         while not unit.eof:
             data = data or stream.read(1 << 20)
+            if not data and started:
+                raise ValueError("the file ends inside a record")
             if not data:
                 return
+            started = True
             record.write(unit.decompress(data))
             data = unit.unused_data if unit.eof else b""
         yield record.getvalue()
@@ -147,7 +150,11 @@ def write_archives(
         F.col(url_col).cast("string").alias("url"),
         F.coalesce(F.col(html_col).cast("binary"), F.lit(b"")).alias("payload"),
     ).withColumn("digest", F.sha1("payload"))
-    newest = rows.where(F.octet_length("payload") >= least_bytes).groupBy("digest").agg(F.max("page").alias("newest"))
+    copied = rows.where(F.octet_length("payload") >= least_bytes).groupBy("digest").agg(
+        F.max("page").alias("newest"), F.count(F.lit(1)).alias("n")
+    )
+    # a table of its own lets Spark split the join where many pages have the same payload
+    newest = save(copied.where("n > 1").select("digest", "newest"), "copied-payloads")
     refers = F.when(~F.col("page").eqNullSafe(F.col("newest")), F.col("newest"))
     planned = rows.join(newest, "digest", "left").select("page", "url", "payload", refers.alias("refers_to"))
 
@@ -187,8 +194,8 @@ def read_archives(files: DataFrame, folder: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name in batch.column(0).to_pylist():
-                rows, size = [], 0
+            for name, records in zip(*(c.to_pylist() for c in batch.columns)):
+                rows, size, n = [], 0, 0
                 with open_file(folder, name) as stream:
                     for record in read_archive(stream):
                         warc, http, payload = parse_record(record)
@@ -201,9 +208,12 @@ def read_archives(files: DataFrame, folder: str) -> DataFrame:
                             warc["WARC-Type"], page(warc.get("WARC-Refers-To")), payload if full else None,
                         ))
                         size += len(payload)
+                        n += 1
                         if size > 8 << 20 or len(rows) >= 10_000:
                             yield batch_of(rows)
                             rows, size = [], 0
+                if n != records:
+                    raise ValueError(f"{name} has {n} records, not {records}")
                 if rows:
                     yield batch_of(rows)
 
@@ -212,5 +222,5 @@ def read_archives(files: DataFrame, folder: str) -> DataFrame:
         "refers_to bigint, payload binary"
     )
     tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return files.select("file").repartition(tasks).mapInArrow(run, schema)
+    return files.select("file", "records").repartition(tasks).mapInArrow(run, schema)
 
