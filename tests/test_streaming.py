@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from zonalytics.operators import clean
 from zonalytics.sources.tables import read_table
-from zonalytics.streaming.incremental import read_totals, start_incremental_totals
+from zonalytics.streaming.current_records import read_current_records
+from zonalytics.streaming.incremental import TOTALS_SCHEMA, start_incremental_totals, totals_table
 
 
 def test_stream_equals_batch_after_restart(spark, data_root):
@@ -50,10 +51,38 @@ def test_stream_equals_batch_after_restart(spark, data_root):
     publish(3)
     start_incremental_totals(spark, source, output, checkpoint, tracked, excluded, max_files_per_trigger=1).awaitTermination()
 
-    got = read_totals(spark, output).select("year", "zone", "category", "total", "n_rows")
+    table = totals_table(spark, output)
+    got = table.read().select("year", "zone", "category", "total", "n_rows")
     want = (
         clean.kept_totals(incidents, tracked, excluded)
         .where(F.col("year").isNotNull())
         .select(F.col("year").cast("int").alias("year"), "zone", "category", "total", F.col("n_rows").cast("bigint").alias("n_rows"))
     )
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+    table.compact()
+    (version,) = [name for name in os.listdir(output) if name.startswith("version")]
+    stored = spark.read.parquet(os.path.join(output, version))
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, want.collect()))  # one row for each key
+
+
+def test_versions_and_repeated_batches(spark, tmp_path):
+    root = str(tmp_path / "totals")
+    table = totals_table(spark, root)
+    assert table.read().count() == 0
+    table.compact()
+    table.most_batches = 3
+
+    def add(batch_id, n):
+        table.add(spark.createDataFrame([(2020, "A", "X", float(n), n)], TOTALS_SCHEMA), batch_id)
+
+    for batch_id, n in ((0, 1), (1, 10), (1, 10), (2, 100), (2, 100), (3, 1000)):  # a batch may come again, even once merged
+        add(batch_id, n)
+    broken = tmp_path / "totals" / "version-000000000009-ab"
+    broken.mkdir()  # a version whose writer was lost
+    assert [tuple(r) for r in table.read().collect()] == [(2020, "A", "X", 1111.0, 1111)]
+    assert len([name for name in os.listdir(root) if name.startswith("version")]) == 2
+
+
+def test_current_records_before_the_first_batch(spark, tmp_path):
+    assert read_current_records(spark, str(tmp_path / "none")).count() == 0

@@ -131,3 +131,13 @@ def classification_report(pred: DataFrame, truth: str = "risk_tier", predicted:
     weighted = tuple(sum(r[i] * r[4] for r in rows) / total if total else 0.0 for i in (1, 2, 3))
     out = rows + [("accuracy", acc, acc, acc, total), ("macro avg", *macro, total), ("weighted avg", *weighted, total)]
     return spark.createDataFrame(out, "label string, precision double, recall double, f1 double, support bigint")
+
+
+def macro_f1(pred: DataFrame, keys: Sequence[str], truth: str = "risk_tier", predicted: str = "predicted_tier") -> DataFrame:
+    """``keys`` and f1: the plain mean F1 of the labels that occur among a key's true and predicted ones."""
+    hit = (F.col(truth) == F.col(predicted)).cast("int")
+    sides = F.array(F.struct(F.col(truth).alias("label"), hit.alias("hit")), F.struct(F.col(predicted).alias("label"), F.lit(0).alias("hit")))
+    by_label = pred.select(*keys, F.inline(sides)).groupBy(*keys, "label")
+    # each hit stands for one true and one predicted label
+    scores = by_label.agg((2 * F.sum("hit") / F.count(F.lit(1))).alias("f1"))
+    return scores.groupBy(*keys).agg(F.avg("f1").alias("f1"))

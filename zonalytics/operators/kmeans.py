@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from zonalytics.operators.components import number_groups
 
 Centres = dict[int, list[list[float]]]
+#: Distances that a task holds at once.
+MOST_DISTANCES = 1 << 22
 
 STEP_SCHEMA = (
     "run int, c int, n bigint, cost double, sums array<double>, members bigint, "
@@ -31,6 +33,20 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def squared_distances_to(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Squared distance of every point (row) to every centre (column)."""
+    d2 = np.zeros((len(points), len(centres)))
+    for i in range(points.shape[1]):
+        d2 += (points[:, i, None] - centres[None, :, i]) ** 2
+    return d2
+
+
+def small_batches(batches: Iterator[pd.DataFrame], centres: int) -> Iterator[pd.DataFrame]:
+    """Batches without empty ones, in parts whose distances to that many centres fit in memory."""
+    rows = 1 + MOST_DISTANCES // centres
+    return (batch[at : at + rows] for batch in batches for at in range(0, len(batch), rows))
+
+
 def _step(centres: Centres, draw: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """One assignment step: a row per run and non-empty cluster of each batch.
 
@@ -40,18 +56,15 @@ def _step(centres: Centres, draw: int) -> Callable[[Iterator[pd.DataFrame]], Ite
     greatest log(u) / d2, u being a hash of point, run and ``draw``.
     """
 
+    most = max(map(len, centres.values()), default=1)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if batch.empty:
-                continue
+        for batch in small_batches(batches, most):
             points = np.stack(batch["features"].to_numpy())
             marks = batch["mark"].to_numpy().astype(np.uint64)
             rows = []
             for number, centre in centres.items():
-                c = np.array(centre)
-                d2 = np.zeros((len(points), len(c)))
-                for i in range(points.shape[1]):
-                    d2 += (points[:, i, None] - c[None, :, i]) ** 2
+                d2 = squared_distances_to(points, np.array(centre))
                 nearest = d2.argmin(axis=1)
                 least = d2[np.arange(len(points)), nearest]
                 salt = np.uint64((number << 20) + draw)
@@ -143,6 +156,12 @@ class KMeansRuns:
                     del moving[run]
         raise RuntimeError(f"k-means has not converged after {self.max_iter} steps")
 
+    def settle(self, centres: list[list[float]]) -> list[list[float]]:
+        """The given centres of a single run, moved until no point changes its cluster."""
+        (_, found), = self._lloyd({0: centres}, 0.0).values()
+        self.points.unpersist()
+        return found
+
     def best(self, tolerance: float = 1e-4) -> dict[int, tuple[float, list[list[float]]]]:
         """k -> (inertia, centres) of the start with the lowest inertia.
 

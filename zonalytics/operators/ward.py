@@ -20,6 +20,7 @@ from zonalytics.operators.tiles import over_tiles, squared_distances
 from zonalytics.session import cut_lineage, write_table
 
 CLUSTER = ["cid", "size", "c", "minleaf"]
+NO_TREE = "step int, left_id bigint, right_id bigint, height double, size bigint"
 
 
 def _nearest_in_block(some: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
@@ -70,12 +71,15 @@ def ward_linkage(points: DataFrame) -> DataFrame:
     Leaves are 0..n-1 in zone_id order; merges are numbered by height and
     merge s creates cluster n + s.  Fewer than two points give no rows.
     """
-    spark = points.sparkSession
     leaves = dense_index(points.select("zone_id", "features"), "zone_id", "cid")
-    n = left = leaves.count()
+    return linkage(leaves.select("cid", F.lit(1).cast("bigint").alias("size"), F.col("features").alias("c"), F.col("cid").alias("minleaf")))
+
+
+def linkage(start: DataFrame) -> DataFrame:
+    """``ward_linkage`` from clusters numbered from 0: (cid, size, c, minleaf), the last two being mean and number again."""
+    n = left = start.count()
     if n < 2:
-        return spark.createDataFrame([], "step int, left_id bigint, right_id bigint, height double, size bigint")
-    start = leaves.select("cid", F.lit(1).cast("bigint").alias("size"), F.col("features").alias("c"), F.col("cid").alias("minleaf"))
+        return start.sparkSession.createDataFrame([], NO_TREE)
     state = write_table(_with_nearest(start, start, n), "ward-clusters")
     rounds: list[DataFrame] = []
     refreshed = False

@@ -10,8 +10,8 @@ summaries reach the Spark driver.
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +23,14 @@ from zonalytics.session import cut_lineage
 from zonalytics.sources.tables import TableSet
 
 
-@dataclass
+#: Stages that depend on the input tables alone, or on what their name says after a colon.
+SHARED_STAGES = {
+    "categories", "excluded", "outliers", "kept_totals", "year", "median", "rates_wide", "features", "zone_table", "measures",
+    "spatial_zone_ids", "queen", "islands", "scheme",
+}
+
+
+@dataclass(frozen=True)
 class AnalysisConfig:
     """Parameters of one run; defaults are those of the original analysis."""
 
@@ -33,12 +40,12 @@ class AnalysisConfig:
     alpha: float = 0.05
     seed: int = 42
     knn_k: int = 4
-    ks: Sequence[int] = (2, 3, 4, 5, 6, 7, 8)
+    ks: tuple[int, ...] = (2, 3, 4, 5, 6, 7, 8)
     min_k: int = 3
     kmeans_starts: int = 10
     dbscan_eps: float = 1.0
     dbscan_min_samples: int = 2
-    dbscan_sweep: Sequence[float] = (0.5, 0.8, 1.0, 1.2, 1.5)
+    dbscan_sweep: tuple[float, ...] = (0.5, 0.8, 1.0, 1.2, 1.5)
     forest_trees: int = 200
     forest_depth: int = 5
     spatial_trees: int = 100
@@ -60,6 +67,12 @@ class ZoneAnalysis:
     def spark(self) -> SparkSession:
         return self.tables.spark
 
+    def with_parameters(self, **changes: Any) -> ZoneAnalysis:
+        """An analysis of the same input files with other parameters; stages that don't depend on them are shared."""
+        with self._lock:
+            shared = {name: value for name, value in self._stages.items() if name.split(":")[0] in SHARED_STAGES}
+        return ZoneAnalysis(self.tables, replace(self.config, **changes), shared)
+
     def stage(self, name: str, build: Callable[[], Any], persist: bool = True) -> Any:
         with self._lock:
             if name not in self._stages:
@@ -239,12 +252,19 @@ class ZoneAnalysis:
             "moran_observed", lambda: autocorrelation.moran_global(self.spatial_values, self.weights, self.variables)
         )
 
+    @property
+    def local_statistics(self) -> DataFrame:
+        """(zone_id, variable, lisa_i, quadrant) for every variable, without a test."""
+        return self.stage(
+            "local_statistics", lambda: autocorrelation.lisa(self.spatial_values, self.weights, self.variables)
+        )
+
     @property
     def local_moran(self) -> DataFrame:
         """(zone_id, variable, lisa_i, quadrant, lisa_p, hotspot) for every variable."""
 
         def build() -> DataFrame:
-            stats = autocorrelation.lisa(self.spatial_values, self.weights, self.variables)
+            stats = self.local_statistics
             pvals = autocorrelation.lisa_permutation_test(
                 self.spatial_values, self.weights, self.variables, self.config.permutations, self.config.seed
             )
@@ -420,7 +440,8 @@ class ZoneAnalysis:
         return self.stage("forest", build, persist=False)
 
     @property
-    def loo(self) -> DataFrame:
+    def loo_predictions(self) -> DataFrame:
+        """``loo`` with the codes of each zone's tier and of the one predicted for it."""
         from zonalytics.operators.forest import loo_folds
 
         def build() -> DataFrame:
@@ -428,12 +449,19 @@ class ZoneAnalysis:
             fitted = self._forest(loo_folds(frame), self.config.forest_trees, self.config.forest_depth)
             hits = fitted.predictions().withColumn("hit", (F.col("pred") == F.col("code")).cast("double"))
             return hits.groupBy(F.col("fold").alias("zone_id")).agg(
+                F.max(F.when(~F.col("train"), F.col("code"))).alias("code"),
+                F.max(F.when(~F.col("train"), F.col("pred"))).alias("pred"),
                 F.max(F.when(~F.col("train"), F.col("hit"))).alias("test_accuracy"),
                 F.max(F.when(~F.col("train"), F.col("hit"))).alias("test_f1_macro"),
                 F.avg(F.when(F.col("train"), F.col("hit"))).alias("train_accuracy"),
             )
 
-        return self.stage("loo", build)
+        return self.stage("loo_predictions", build)
+
+    @property
+    def loo(self) -> DataFrame:
+        """(zone_id, test_accuracy, test_f1_macro, train_accuracy) of every left-out zone."""
+        return self.loo_predictions.drop("code", "pred")
 
     @property
     def folds(self) -> DataFrame:
@@ -523,23 +551,21 @@ class ZoneAnalysis:
         return self.stage("cv_summary", build)
 
 
-
-_CACHE: dict[tuple[str, str], tuple[int, ZoneAnalysis]] = {}
+_CACHE: dict[tuple[str, str, AnalysisConfig], tuple[int, ZoneAnalysis]] = {}
 _CACHE_LOCK = threading.Lock()
 
 
-def analysis_for(spark: SparkSession, root: str, config: AnalysisConfig | None = None) -> ZoneAnalysis:
-    """The shared analysis of ``root`` in this Spark application (default config).
+def analysis_for(spark: SparkSession, root: str, config: AnalysisConfig = AnalysisConfig()) -> ZoneAnalysis:
+    """The shared analysis of ``root`` with these parameters in this Spark application.
 
     It is made anew when a file of the input tables is added, removed or
-    written again.
+    written again.  One that was made goes on with the files it began with.
     """
-    if config is not None:
-        return ZoneAnalysis(TableSet(spark, root), config)
-    key = (spark.sparkContext.applicationId, root.rstrip("/"))
+    key = (spark.sparkContext.applicationId, root.rstrip("/"), config)
     tables = TableSet(spark, root)
     version = tables.version()
     with _CACHE_LOCK:
         if key not in _CACHE or _CACHE[key][0] != version:
-            _CACHE[key] = version, ZoneAnalysis(tables)
+            tables.list_files()
+            _CACHE[key] = version, ZoneAnalysis(tables, config)
         return _CACHE[key][1]

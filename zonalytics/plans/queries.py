@@ -1,13 +1,13 @@
 """Runnable jobs: each takes (spark, tables_dir) and returns a DataFrame.
 
 ``tables_dir`` is a folder holding the input tables as
-``<name>.parquet``.  Jobs share one ``ZoneAnalysis`` per folder and Spark
-application, so stages are computed once.
+``<name>.parquet``, or an analysis with parameters of its own from
+``begin_analysis``.  Jobs share one ``ZoneAnalysis`` per folder, state of its files
+and Spark application, so stages are computed once.
 """
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,48 +15,59 @@ from pyspark.sql import functions as F
 
 from zonalytics.functions.numeric import round_half_even
 from zonalytics.operators import clean, indicators
-from zonalytics.plans.analysis import ZoneAnalysis, analysis_for
-from zonalytics.session import write_table
+from zonalytics.plans.analysis import AnalysisConfig, ZoneAnalysis, analysis_for
+from zonalytics.session import write_table, write_tables
 
-log = logging.getLogger(__name__)
+#: A folder of input tables, or an analysis begun with ``begin_analysis``.
+Tables = str | ZoneAnalysis
 
-def _a(spark: SparkSession, tables_dir: str) -> ZoneAnalysis:
-    return analysis_for(spark, tables_dir)
+
+def begin_analysis(spark: SparkSession, tables_dir: str, **parameters) -> ZoneAnalysis:
+    """An analysis with parameters of ``AnalysisConfig``, for use in place of a folder in every job.
+
+    Its jobs all see the input files that are there now.
+    """
+    return analysis_for(spark, tables_dir, AnalysisConfig(**parameters))
+
+
+def _a(spark: SparkSession, tables: Tables) -> ZoneAnalysis:
+    """The analysis that a job works on; a job looks it up once and hands it on to the jobs it calls."""
+    return tables if isinstance(tables, ZoneAnalysis) else analysis_for(spark, tables)
 
 
 # ---- cleaning ---------------------------------------------------------------
 
 
-def clean_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+def clean_incidents(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     """Cleaned incident rows, written as a table and read back."""
     a = _a(spark, tables_dir)
     cleaned = clean.clean_incidents(a.tables.incidents, a.categories, a.excluded)
     return write_table(cleaned, "clean_incidents")
 
 
-def zone_key_folding(spark: SparkSession, tables_dir: str) -> DataFrame:
+def zone_key_folding(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     return clean.zone_key_folding(_a(spark, tables_dir).tables.incidents)
 
 
-def category_normalization(spark: SparkSession, tables_dir: str) -> DataFrame:
+def category_normalization(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     a = _a(spark, tables_dir)
     return clean.category_normalization(a.tables.incidents, a.tables.catalog)
 
 
-def quantity_coercion(spark: SparkSession, tables_dir: str) -> DataFrame:
+def quantity_coercion(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     return clean.quantity_coercion(_a(spark, tables_dir).tables.incidents)
 
 
-def distinct_years(spark: SparkSession, tables_dir: str) -> DataFrame:
+def distinct_years(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     return clean.distinct_years(_a(spark, tables_dir).tables.incidents)
 
 
-def category_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+def category_frequency(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     """Twenty most frequent raw offence texts by row count."""
     return clean.value_counts(_a(spark, tables_dir).tables.incidents, "category", "raw_category", top=20)
 
 
-def kept_category_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+def kept_category_frequency(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     """Rows and quantity of each tracked category among kept rows, all years."""
     a = _a(spark, tables_dir)
     return a.kept_totals.groupBy("category").agg(
@@ -64,14 +75,14 @@ def kept_category_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def zone_category_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def zone_category_totals(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     a = _a(spark, tables_dir)
     return a.kept_totals.where(F.col("year").isNotNull()).select(
         F.col("year").cast("int").alias("year"), "zone", "category", "total", F.col("n_rows").cast("bigint").alias("n_rows")
     )
 
 
-def latest_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+def latest_year(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     a = _a(spark, tables_dir)
     y = a.year
     return (
@@ -81,7 +92,7 @@ def latest_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def profile_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+def profile_incidents(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     a = _a(spark, tables_dir)
     cleaned = clean.clean_incidents(a.tables.incidents, a.categories, a.excluded)
     return clean.profile_table(a.tables.incidents, cleaned)
@@ -90,38 +101,36 @@ def profile_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- rates and the zone table -------------------------------------------------
 
 
-def zone_category_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+def zone_category_rates(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     return _a(spark, tables_dir).rates_long()
 
 
-def population_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+def population_lookup(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     return _a(spark, tables_dir).rates_wide().select("zone", "population", "population_imputed")
 
 
-def category_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+def category_pivot(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     a = _a(spark, tables_dir)
     return a.rates_wide().select("zone", *[indicators.total_col(c) for c in a.categories])
 
 
-def zone_indicator_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+def zone_indicator_table(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     """Totals, rates and index of every zone and category.
 
-    Zones that fail the join of data and polygons are counted in the log;
-    ``unmatched_zone_keys`` lists them.
+    Zones that fail the join of data and polygons are written to the table
+    ``unmatched_zones`` beside the result's own.
     """
     a = _a(spark, tables_dir)
-    log.info("zones without a match: %d", unmatched_zone_keys(spark, tables_dir).count())
-    return a.indicator_table().select(
-        "zone_id", "zone", "category", "total", "population", "rate", "scaled", "composite_index"
-    )
+    columns = ["zone_id", "zone", "category", "total", "population", "rate", "scaled", "composite_index"]
+    return write_tables(zone_indicators=a.indicator_table().select(*columns), unmatched_zones=unmatched_zone_keys(spark, a))
 
 
-def unmatched_zone_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+def unmatched_zone_keys(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     a = _a(spark, tables_dir)
     return indicators.unmatched_zones(a.kept_features.select("zone_id", "zone"), a.rates_wide(), a.categories)
 
 
-def repair_zone_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+def repair_zone_names(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     """The zone probably meant by each incident or population name that matches no polygon."""
     from zonalytics.functions.text import fold_udf
     from zonalytics.operators.names import nearest_names
@@ -139,19 +148,19 @@ def repair_zone_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sources.join(found, "name").select("origin", "name", "n_nearest", "suggestion", "distance", "quantity")
 
 
-def distinct_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+def distinct_zones(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     a = _a(spark, tables_dir)
     incidents = a.rates_wide().select(F.lit("incidents").alias("source"), "zone")
     polygons = a.features.where(F.col("zone").isNotNull()).select(F.lit("polygons").alias("source"), "zone").distinct()
     return incidents.unionByName(polygons).orderBy("source", "zone")
 
 
-def minmax_scaled_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+def minmax_scaled_rates(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     a = _a(spark, tables_dir)
     return a.indicator_table().select("zone_id", "category", "rate", "min_rate", "max_rate", "scaled")
 
 
-def zero_data_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+def zero_data_zones(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     a = _a(spark, tables_dir)
     first = indicators.rate_col(a.categories[0])
     return a.zone_table().where(F.col(first) == 0.0).select("zone_id", "zone", "has_data")
@@ -170,12 +179,12 @@ def top_zones(zones: DataFrame, categories: Sequence[str], n: int = 10, places:
     )
 
 
-def top_zones_by_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_zones_by_index(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     a = _a(spark, tables_dir)
     return top_zones(a.zone_table(), a.categories)
 
 
-def yearly_composite_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+def yearly_composite_index(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     """Composite index of every polygon for each year with kept rows."""
     a = _a(spark, tables_dir)
     years = [r["year"] for r in a.kept_totals.where(F.col("year").isNotNull()).select("year").distinct().collect()]
@@ -194,47 +203,47 @@ def yearly_composite_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- geometry and weights -----------------------------------------------------
 
 
-def usable_geometries(spark: SparkSession, tables_dir: str) -> DataFrame:
+def usable_geometries(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     return _a(spark, tables_dir).features.select("zone_id", "usable", "reason")
 
 
-def reproject_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+def reproject_zones(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     from zonalytics.operators.geometry import vertex_table
 
     return vertex_table(_a(spark, tables_dir).features)
 
 
-def zone_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
+def zone_centroids(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     return _a(spark, tables_dir).measures.select("zone_id", "centroid_x", "centroid_y", "centroid_lon", "centroid_lat")
 
 
-def zone_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
+def zone_areas(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     return _a(spark, tables_dir).measures.select("zone_id", "area_km2")
 
 
-def queen_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
+def queen_neighbors(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     return _a(spark, tables_dir).queen
 
 
-def row_standardized_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+def row_standardized_weights(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     from zonalytics.operators.weights import row_standardize
 
     return row_standardize(_a(spark, tables_dir).queen)
 
 
-def island_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+def island_zones(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     return _a(spark, tables_dir).islands
 
 
-def knn_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
+def knn_neighbors(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     return _a(spark, tables_dir).knn
 
 
-def spatial_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+def spatial_weights(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     return _a(spark, tables_dir).weights.select("src", "dst", "weight", "scheme")
 
 
-def weights_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def weights_summary(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     a = _a(spark, tables_dir)
     n = a.spatial_zone_ids.count()
     edges = a.queen.count()
@@ -245,7 +254,7 @@ def weights_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def spatial_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+def spatial_lag(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     from zonalytics.operators.weights import spatial_lag as lag_of
 
     a = _a(spark, tables_dir)
@@ -257,37 +266,37 @@ def spatial_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- autocorrelation -----------------------------------------------------------
 
 
-def moran_global(spark: SparkSession, tables_dir: str) -> DataFrame:
+def moran_global(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     return _a(spark, tables_dir).moran_observed.where(F.col("variable") == "composite_index").select(
         "n", "s0", "moran_i", "expected_i"
     )
 
 
-def moran_permutation_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+def moran_permutation_test(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     return _a(spark, tables_dir).moran.where(F.col("variable") == "composite_index").select(
         "moran_i", "expected_i", "p", "z", "significant", "sign"
     )
 
 
-def moran_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+def moran_by_category(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     return _a(spark, tables_dir).moran.where(F.col("variable") != "composite_index").select(
         F.col("variable").alias("category"), "moran_i", "p", "z", F.coalesce("significant", F.lit(False)).alias("significant")
     )
 
 
-def defined_category_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+def defined_category_statistics(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     return moran_by_category(spark, tables_dir).where(F.col("moran_i").isNotNull())
 
 
-def rates_with_category_moran(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rates_with_category_moran(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     a = _a(spark, tables_dir)
-    stats = moran_by_category(spark, tables_dir).select("category", "moran_i", "significant")
+    stats = moran_by_category(spark, a).select("category", "moran_i", "significant")
     return a.indicator_table().select("zone_id", "category", "rate").join(F.broadcast(stats), "category", "left").select(
         "zone_id", "category", "rate", "moran_i", "significant"
     )
 
 
-def moran_scatter(spark: SparkSession, tables_dir: str) -> DataFrame:
+def moran_scatter(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     from zonalytics.operators.autocorrelation import moran_scatter as scatter
 
     a = _a(spark, tables_dir)
@@ -295,42 +304,42 @@ def moran_scatter(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scatter(values, a.weights)
 
 
-def _local(spark: SparkSession, tables_dir: str, variable: str | None = "composite_index") -> DataFrame:
+def _local(spark: SparkSession, tables_dir: Tables, variable: str | None = "composite_index") -> DataFrame:
     lm = _a(spark, tables_dir).local_moran
     if variable is None:
         return lm.where(F.col("variable") != "composite_index")
     return lm.where(F.col("variable") == variable)
 
 
-def local_moran(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _local(spark, tables_dir).select("zone_id", "lisa_i", "quadrant")
+def local_moran(spark: SparkSession, tables_dir: Tables) -> DataFrame:
+    stats = _a(spark, tables_dir).local_statistics
+    return stats.where(F.col("variable") == "composite_index").select("zone_id", "lisa_i", "quadrant")
 
 
-def local_moran_pvalues(spark: SparkSession, tables_dir: str) -> DataFrame:
+def local_moran_pvalues(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     return _local(spark, tables_dir).select("zone_id", "lisa_p")
 
 
-def hotspot_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hotspot_classes(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     return _local(spark, tables_dir).select("zone_id", "quadrant", "lisa_p", "hotspot")
 
 
-def category_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+def category_hotspots(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     return _local(spark, tables_dir, None).select(
         F.col("variable").alias("category"), "zone_id", "lisa_i", "quadrant", "lisa_p", "hotspot"
     )
 
 
-def hotspot_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hotspot_analysis(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     """Zone table with the local statistic, p-value and hotspot class of the index.
 
-    The index's global Moran statistic and its test go to the log.
+    The index's global Moran statistic and its test are written to the table
+    ``global_moran`` beside the result's own.
     """
     a = _a(spark, tables_dir)
-    overall = a.moran.where(F.col("variable") == "composite_index").first()
-    log.info("global Moran statistic: %s", overall.asDict() if overall else None)
-    local = _local(spark, tables_dir)
+    local = _local(spark, a)
     zt = a.zone_table().select("zone_id", "zone", "composite_index")
-    return zt.join(local, "zone_id").select(
+    hotspots = zt.join(local, "zone_id").select(
         "zone_id",
         "zone",
         "composite_index",
@@ -340,9 +349,10 @@ def hotspot_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("lisa_p") < F.lit(a.config.alpha)).alias("lisa_significant"),
         "hotspot",
     )
+    return write_tables(hotspots=hotspots, global_moran=moran_permutation_test(spark, a))
 
 
-def hotspot_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hotspot_history(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     """Hotspot class of every zone in every year, and for how many years it has lasted.
 
     The years are tested together, as variables of one local Moran analysis.
@@ -350,7 +360,7 @@ def hotspot_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     from zonalytics.operators import autocorrelation
 
     a = _a(spark, tables_dir)
-    index = yearly_composite_index(spark, tables_dir).join(a.spatial_zone_ids, "zone_id", "left_semi")
+    index = yearly_composite_index(spark, a).join(a.spatial_zone_ids, "zone_id", "left_semi")
     index = write_table(index.select("year", "zone_id", "composite_index"), "yearly_index")
     years = sorted(r["year"] for r in index.select("year").distinct().collect())
     if not years:
@@ -374,7 +384,7 @@ def hotspot_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- clustering ------------------------------------------------------------------
 
 
-def standardized_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+def standardized_features(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     a = _a(spark, tables_dir)
     parts = []
     for name, points, cols in (
@@ -391,48 +401,46 @@ def standardized_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def kmeans_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+def kmeans_zones(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     return _a(spark, tables_dir).kmeans_labels.select("zone_id", "cluster")
 
 
-def silhouette_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+def silhouette_score(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     sil = _a(spark, tables_dir).silhouettes
     mean = sil.agg(F.avg("silhouette").alias("m")).collect()[0]["m"]
     return sil.select("zone_id", "cluster", "silhouette", F.lit(mean).cast("double").alias("mean_silhouette"))
 
 
-def kmeans_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+def kmeans_sweep(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     return _a(spark, tables_dir).sweep
 
 
-def select_k(spark: SparkSession, tables_dir: str) -> DataFrame:
+def select_k(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     return _a(spark, tables_dir).chosen_k
 
 
-def cluster_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _a(spark, tables_dir).profiles.select(
-        F.col("cluster").cast("int").alias("cluster"), F.col("n_zones").cast("bigint").alias("n_zones"), *[
-            c for c in _a(spark, tables_dir).profiles.columns if c.startswith("mean_")
-        ]
-    )
+def cluster_profiles(spark: SparkSession, tables_dir: Tables) -> DataFrame:
+    profiles = _a(spark, tables_dir).profiles
+    means = [c for c in profiles.columns if c.startswith("mean_")]
+    return profiles.select(F.col("cluster").cast("int").alias("cluster"), F.col("n_zones").cast("bigint").alias("n_zones"), *means)
 
 
-def risk_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def risk_tiers(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     return _a(spark, tables_dir).tiers
 
 
-def k_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+def k_distance(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     from zonalytics.operators.clustering import k_distance as kdist
 
     a = _a(spark, tables_dir)
     return kdist(a.cluster_points, 3)
 
 
-def dbscan_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dbscan_zones(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     return _a(spark, tables_dir).dbscan().select("zone_id", "cluster")
 
 
-def dbscan_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dbscan_sweep(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     a = _a(spark, tables_dir)
     rows = []
     for eps in a.config.dbscan_sweep:
@@ -447,49 +455,81 @@ def dbscan_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- classification ---------------------------------------------------------------
 
 
-def label_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
+def label_encoding(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     from zonalytics.operators.classification import label_codes
 
     coded, _ = label_codes(_a(spark, tables_dir).tiers)
     return coded.select("zone_id", "risk_tier", "code")
 
 
-def class_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+def class_weights(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     from zonalytics.operators.classification import class_weights as weights_of
 
     return weights_of(_a(spark, tables_dir).tiers)
 
 
-def forest_risk_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+def forest_risk_prediction(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     return _a(spark, tables_dir).forest[0]
 
 
-def feature_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
+def feature_importances(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     return spark.createDataFrame(_a(spark, tables_dir).forest[1], "feature string, importance double, rank int")
 
 
-def loo_cross_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def loo_cross_validation(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     return _a(spark, tables_dir).loo
 
 
-def spatial_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
+def spatial_folds(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     return _a(spark, tables_dir).folds
 
 
-def spatial_cross_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def spatial_cross_validation(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     return _a(spark, tables_dir).spatial_cv
 
 
-def loo_by_spatial_block(spark: SparkSession, tables_dir: str) -> DataFrame:
+def loo_by_spatial_block(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     """Forest predictions of every zone, made without its spatial block and the zones next to it."""
     return _a(spark, tables_dir).block_cv
 
 
-def cv_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cv_summary(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     return _a(spark, tables_dir).cv_summary
 
 
-def validation_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def pooled_validation_scores(spark: SparkSession, tables_dir: Tables) -> DataFrame:
+    """Accuracy and macro F1 of each validation over all zones held out, and the mean F1 of its folds.
+
+    Folds of one zone have an F1 of 0 or 1, so their mean says nothing about rare tiers; the pooled one does.
+    """
+    from zonalytics.operators.classification import decode, macro_f1
+
+    a = _a(spark, tables_dir)
+    names = a.model_frame[1]
+    tiers = [decode(F.col(c), names).alias(t) for c, t in (("code", "risk_tier"), ("pred", "predicted_tier"))]
+    parts = {
+        "leave_one_out": a.loo_predictions.select(F.col("zone_id").alias("fold"), *tiers),
+        "spatial": a.spatial_cv.select("zone_id", "risk_tier", "predicted_tier"),
+        "block": a.block_cv.select(F.col("block").cast("bigint"), "risk_tier", "predicted_tier"),
+    }
+    rows = None
+    for name, part in parts.items():
+        part = part.select(F.lit(name).alias("validation"), "*")
+        rows = part if rows is None else rows.union(part)
+    hits = rows.groupBy("validation").agg(
+        F.count_distinct("fold").alias("n_folds"),
+        F.count(F.lit(1)).alias("n_zones"),
+        F.avg((F.col("risk_tier") == F.col("predicted_tier")).cast("int")).alias("accuracy"),
+    )
+    by_fold = macro_f1(rows, ["validation", "fold"]).groupBy("validation").agg(F.avg("f1").alias("f1_fold_mean"))
+    scores = spark.createDataFrame([(name,) for name in parts], "validation string").join(hits, "validation", "left")
+    scores = scores.join(macro_f1(rows, ["validation"]).withColumnRenamed("f1", "f1_macro"), "validation", "left")
+    return scores.join(by_fold, "validation", "left").fillna(0, ["n_folds", "n_zones"]).select(
+        "validation", "n_folds", "n_zones", "accuracy", "f1_macro", "f1_fold_mean"
+    )
+
+
+def validation_verdicts(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     a = _a(spark, tables_dir)
     s = {r["score"]: r["mean"] for r in a.cv_summary.collect()}
     sil = a.chosen_k.collect()[0]["best_silhouette"]
@@ -513,7 +553,7 @@ def validation_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def classification_report(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     from zonalytics.operators.classification import classification_report as report
 
     return report(_a(spark, tables_dir).forest[0])
@@ -541,7 +581,7 @@ def _matches(zone_col, text: str):
 
 
 def ranking_table(
-    spark: SparkSession, tables_dir: str, text: str = "", key: str = "composite_index", ascending: bool = False
+    spark: SparkSession, tables_dir: Tables, text: str = "", key: str = "composite_index", ascending: bool = False
 ) -> DataFrame:
     """Top ten by index first, then searched, re-sorted by ``key`` and numbered."""
     a = _a(spark, tables_dir)
@@ -551,7 +591,7 @@ def ranking_table(
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"), *top.columns)
 
 
-def zone_search(spark: SparkSession, tables_dir: str, text: str = "alto") -> DataFrame:
+def zone_search(spark: SparkSession, tables_dir: Tables, text: str = "alto") -> DataFrame:
     a = _a(spark, tables_dir)
     zones = a.zone_table().select("zone_id", "zone")
     counts = zones.agg(F.count(F.lit(1)).alias("t"), F.count_if(_matches(F.col("zone"), text)).alias("m")).collect()[0]
@@ -560,7 +600,7 @@ def zone_search(spark: SparkSession, tables_dir: str, text: str = "alto") -> Dat
     )
 
 
-def zone_profile(spark: SparkSession, tables_dir: str, names: Sequence[str] | None = None) -> DataFrame:
+def zone_profile(spark: SparkSession, tables_dir: Tables, names: Sequence[str] | None = None) -> DataFrame:
     """Each tracked rate, index, hotspot class and risk tier of the named zones."""
     from zonalytics.functions.text import fold_text
 
@@ -570,7 +610,7 @@ def zone_profile(spark: SparkSession, tables_dir: str, names: Sequence[str] | No
     else:
         wanted = [fold_text(n) for n in names if n is not None]
     long = a.indicator_table().where(F.col("zone").isin(wanted))
-    hot = _local(spark, tables_dir).select("zone_id", "hotspot")
+    hot = _local(spark, a).select("zone_id", "hotspot")
     return (
         long.join(hot, "zone_id", "left")
         .join(a.tiers.select("zone_id", "risk_tier"), "zone_id", "left")
@@ -599,11 +639,11 @@ def _pct_of_category_max(a: ZoneAnalysis, scope: str) -> DataFrame:
     return joined.select("zone_id", "category", "rate", F.coalesce(pct, F.lit(0.0)).alias("pct"))
 
 
-def percent_of_category_max(spark: SparkSession, tables_dir: str, scope: str = "all") -> DataFrame:
+def percent_of_category_max(spark: SparkSession, tables_dir: Tables, scope: str = "all") -> DataFrame:
     return _pct_of_category_max(_a(spark, tables_dir), scope)
 
 
-def percent_of_zone_max(spark: SparkSession, tables_dir: str) -> DataFrame:
+def percent_of_zone_max(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     a = _a(spark, tables_dir)
     zt = a.zone_table()
     top = F.greatest(*[F.col(indicators.rate_col(c)) for c in a.categories])
@@ -613,7 +653,7 @@ def percent_of_zone_max(spark: SparkSession, tables_dir: str) -> DataFrame:
     return long.select("zone_id", "category", "rate", F.coalesce(pct, F.lit(0.0)).alias("pct"))
 
 
-def dominant_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dominant_category(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     """Highest-rate category per zone; ties go to the first in display order."""
     a = _a(spark, tables_dir)
     cells = F.array(
@@ -626,7 +666,7 @@ def dominant_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     return a.zone_table().select("zone_id", best["category"].alias("category"), best["rate"].alias("rate"))
 
 
-def display_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+def display_labels(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     from zonalytics.functions.text import title_case
 
     a = _a(spark, tables_dir)
@@ -647,20 +687,20 @@ def display_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def index_bands(spark: SparkSession, tables_dir: str, cuts: tuple[float, float] = (0.8, 1.5)) -> DataFrame:
+def index_bands(spark: SparkSession, tables_dir: Tables, cuts: tuple[float, float] = (0.8, 1.5)) -> DataFrame:
     zt = _a(spark, tables_dir).zone_table()
     band = F.when(F.col("composite_index") > cuts[1], "high").when(F.col("composite_index") > cuts[0], "medium").otherwise("low")
     return zt.select("zone_id", "composite_index", band.alias("band"))
 
 
-def heat_bands(spark: SparkSession, tables_dir: str, scope: str = "all", cuts: tuple[float, float] = (0.33, 0.66)) -> DataFrame:
+def heat_bands(spark: SparkSession, tables_dir: Tables, scope: str = "all", cuts: tuple[float, float] = (0.33, 0.66)) -> DataFrame:
     pct = _pct_of_category_max(_a(spark, tables_dir), scope)
     share = F.col("pct") / 100.0
     band = F.when(share > cuts[1], "high").when(share > cuts[0], "medium").otherwise("low")
     return pct.select("zone_id", "category", share.alias("share"), band.alias("band"))
 
 
-def capped_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+def capped_scores(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     a = _a(spark, tables_dir)
     factors = a.tables.catalog.where(F.col("tracked")).select("category", "radar_factor", "gauge_ceiling")
     long = a.indicator_table().select("zone_id", "category", "rate").join(F.broadcast(factors), "category", "left")
@@ -676,7 +716,7 @@ def capped_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def choropleth_classes(spark: SparkSession, tables_dir: str, stops: int = 5) -> DataFrame:
+def choropleth_classes(spark: SparkSession, tables_dir: Tables, stops: int = 5) -> DataFrame:
     zt = _a(spark, tables_dir).zone_table()
     b = zt.agg(F.min("composite_index").alias("lo"), F.max("composite_index").alias("hi")).collect()[0]
     lo, hi = b["lo"], b["hi"]
@@ -702,15 +742,15 @@ def _shares(df: DataFrame, col: str) -> DataFrame:
     )
 
 
-def hotspot_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hotspot_shares(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     return _shares(_local(spark, tables_dir).select("zone_id", "hotspot"), "hotspot")
 
 
-def risk_tier_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+def risk_tier_shares(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     return _shares(_a(spark, tables_dir).tiers, "risk_tier")
 
 
-def tier_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+def tier_members(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     a = _a(spark, tables_dir)
     named = a.tiers.join(a.zone_table().select("zone_id", "zone"), "zone_id")
     return named.groupBy("risk_tier").agg(
@@ -719,14 +759,14 @@ def tier_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def top_total_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_total_rate(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     a = _a(spark, tables_dir)
     top = top_zones(a.zone_table(), a.categories)
     total = sum((F.coalesce(F.col(indicators.rate_col(c)), F.lit(0.0)) for c in a.categories[1:]), F.coalesce(F.col(indicators.rate_col(a.categories[0])), F.lit(0.0)))
     return top.agg(F.count(F.lit(1)).alias("n_zones"), F.coalesce(F.sum(total), F.lit(0.0)).alias("total_rate"))
 
 
-def sorted_zones(spark: SparkSession, tables_dir: str, key: str = "composite_index", ascending: bool = False) -> DataFrame:
+def sorted_zones(spark: SparkSession, tables_dir: Tables, key: str = "composite_index", ascending: bool = False) -> DataFrame:
     """Every zone ordered by ``key``; text keys use case-insensitive Unicode collation."""
     from zonalytics.operators.components import dense_index
 
@@ -742,7 +782,7 @@ def sorted_zones(spark: SparkSession, tables_dir: str, key: str = "composite_ind
     return ranked.select((F.col("pos") + 1).alias("position"), *wide.columns)
 
 
-def top_zones_by_category(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+def top_zones_by_category(spark: SparkSession, tables_dir: Tables, n: int = 10) -> DataFrame:
     a = _a(spark, tables_dir)
     wide = _wide(a)
     cells = F.array(*[F.struct(F.lit(c).alias("category"), F.col(indicators.rate_col(c)).alias("rate")) for c in a.categories])
@@ -752,14 +792,14 @@ def top_zones_by_category(spark: SparkSession, tables_dir: str, n: int = 10) ->
     return ranked.select("category", "rank", "zone_id", "zone", "rate", *[indicators.rate_col(c) for c in a.categories])
 
 
-def headline_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+def headline_kpis(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     a = _a(spark, tables_dir)
     zt = a.zone_table()
     lead = F.greatest(*[F.col(indicators.rate_col(c)) for c in a.categories])
     worst = zt.orderBy(F.desc("composite_index"), F.asc("zone_id")).limit(1).select("zone", "composite_index", lead.alias("lead")).collect()
     n = zt.count()
     n_high = a.tiers.where(F.col("risk_tier") == "High").count()
-    hh = _local(spark, tables_dir).where(F.col("hotspot") == "High-High").count()
+    hh = _local(spark, a).where(F.col("hotspot") == "High-High").count()
     w = worst[0] if worst else None
     row = (
         n,
@@ -778,7 +818,7 @@ def headline_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def run_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_metrics(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     a = _a(spark, tables_dir)
     m = a.moran.where(F.col("variable") == "composite_index").collect()[0]
     s = {r["score"]: r["mean"] for r in a.cv_summary.collect()}
@@ -809,7 +849,7 @@ def run_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def chart_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+def chart_series(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     """Six nested series in one row: each is a sorted array of structs."""
     a = _a(spark, tables_dir)
     def series(df: DataFrame, fields: Sequence[str], name: str) -> DataFrame:
@@ -819,14 +859,14 @@ def chart_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     imp = spark.createDataFrame(a.forest[1], "feature string, importance double, rank int")
     imp_s = imp.agg(F.transform(F.sort_array(F.collect_list(F.struct("rank", "feature", "importance"))), lambda x: F.struct(x["feature"].alias("feature"), x["importance"].alias("importance"))).alias("importances"))
     mor = series(
-        moran_by_category(spark, tables_dir).select("category", "moran_i", F.col("p"), "significant"),
+        moran_by_category(spark, a).select("category", "moran_i", F.col("p"), "significant"),
         ["category", "moran_i", "p", "significant"],
         "moran_by_category",
     )
-    hs = series(hotspot_shares(spark, tables_dir).select(F.col("hotspot").alias("label"), "n"), ["label", "n"], "hotspot_distribution")
-    ts = series(risk_tier_shares(spark, tables_dir).select(F.col("risk_tier").alias("label"), "n"), ["label", "n"], "tier_distribution")
+    hs = series(hotspot_shares(spark, a).select(F.col("hotspot").alias("label"), "n"), ["label", "n"], "hotspot_distribution")
+    ts = series(risk_tier_shares(spark, a).select(F.col("risk_tier").alias("label"), "n"), ["label", "n"], "tier_distribution")
     top = top_zones(a.zone_table(), a.categories)
-    top = top.join(_local(spark, tables_dir).select("zone_id", "hotspot"), "zone_id", "left").join(
+    top = top.join(_local(spark, a).select("zone_id", "hotspot"), "zone_id", "left").join(
         a.tiers.select("zone_id", "risk_tier"), "zone_id", "left"
     )
     top_s = top.agg(
@@ -845,11 +885,19 @@ def chart_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame([tuple(values)], StructType(fields))
 
 
-def ward_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ward_tree(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     return _a(spark, tables_dir).ward_tree
 
 
-def ward_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ward_tree_micro_clusters(spark: SparkSession, tables_dir: Tables) -> DataFrame:
+    """Approximate Ward tree for zone counts where the exact one takes too long."""
+    from zonalytics.operators.micro_clusters import approximate_ward
+
+    a = _a(spark, tables_dir)
+    return approximate_ward(a.cluster_points, a.config.seed)
+
+
+def ward_clusters(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     a = _a(spark, tables_dir)
     from zonalytics.operators.ward import flat_clusters
 
@@ -857,7 +905,7 @@ def ward_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flat_clusters(a.ward_tree, a.cluster_points, F.col("step") < F.lit(n - a.k)).select("zone_id", "cluster")
 
 
-def ward_cut(spark: SparkSession, tables_dir: str, fraction: float = 0.7) -> DataFrame:
+def ward_cut(spark: SparkSession, tables_dir: Tables, fraction: float = 0.7) -> DataFrame:
     a = _a(spark, tables_dir)
     from zonalytics.operators.ward import flat_clusters
 
@@ -867,44 +915,47 @@ def ward_cut(spark: SparkSession, tables_dir: str, fraction: float = 0.7) -> Dat
     return labels.select("zone_id", "cluster", F.lit(threshold).alias("threshold"))
 
 
-def clustering_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+def clustering_comparison(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     a = _a(spark, tables_dir)
     zt = a.zone_table().select("zone_id", "zone")
     return (
         zt.join(a.kmeans_labels.select("zone_id", F.col("cluster").alias("kmeans_cluster")), "zone_id", "left")
         .join(a.dbscan().select("zone_id", F.col("cluster").alias("dbscan_cluster")), "zone_id", "left")
-        .join(ward_clusters(spark, tables_dir).select("zone_id", F.col("cluster").alias("ward_cluster")), "zone_id", "left")
+        .join(ward_clusters(spark, a).select("zone_id", F.col("cluster").alias("ward_cluster")), "zone_id", "left")
     )
 
 
 # ---- streaming ----------------------------------------------------------------------
 
 
-def incremental_incident_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def incremental_incident_totals(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     """Run the incremental totals stream over the incident table and read the result."""
     from zonalytics.session import fresh_path
-    from zonalytics.streaming.incremental import read_totals, start_incremental_totals
+    from zonalytics.streaming.incremental import start_incremental_totals, totals_table
 
     a = _a(spark, tables_dir)
     output = fresh_path(spark, "incident_totals")
     checkpoint = fresh_path(spark, "incident_totals_checkpoint")
     # A file stream source watches a folder or a glob; the bracket makes the
     # glob match exactly the one table file.
-    source = f"{tables_dir.rstrip('/')}/incident_records.parque[t]"
+    source = f"{a.tables.root.rstrip('/')}/incident_records.parque[t]"
     query = start_incremental_totals(spark, source, output, checkpoint, a.categories, a.excluded)
     query.awaitTermination()
-    return read_totals(spark, output)
+    totals_table(spark, output).compact()
+    return totals_table(spark, output).read()
 
 
-def current_incident_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+def current_incident_records(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     """Stream all deliveries of the incident table and return each record's current version."""
     from zonalytics.session import fresh_path
-    from zonalytics.streaming.current_records import read_current_records, start_current_records
+    from zonalytics.streaming.current_records import read_current_records, records_table, start_current_records
 
     output = fresh_path(spark, "current_records")
     # the bracket makes a glob, which a file stream can watch, of the one table file
-    source = f"{tables_dir.rstrip('/')}/incident_records.parque[t]"
+    root = tables_dir.tables.root if isinstance(tables_dir, ZoneAnalysis) else tables_dir
+    source = f"{root.rstrip('/')}/incident_records.parque[t]"
     start_current_records(spark, source, output, fresh_path(spark, "current_records_checkpoint")).awaitTermination()
+    records_table(spark, output).compact()
     columns = ["record_id", "year", "zone", "category", "quantity", "reported_at", "loaded_at", "source_file", "narrative"]
     return read_current_records(spark, output).select(*columns, "n_deliveries")
 
@@ -912,11 +963,16 @@ def current_incident_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- exports and the whole run ---------------------------------------------------------
 
 
-def enriched_zones(spark: SparkSession, tables_dir: str, with_ward: bool = True) -> DataFrame:
+def enriched_zones(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     """One row per zone with every derived column of the analysis and its geometry."""
-    a = _a(spark, tables_dir)
+    return zone_results(_a(spark, tables_dir)).withColumn("hotspot", F.coalesce("hotspot", F.lit("Not significant")))
+
+
+def zone_results(a: ZoneAnalysis) -> DataFrame:
+    """``enriched_zones`` with null where a zone takes no part in a test."""
+    spark = a.spark
     zt = a.zone_attributes
-    local = _local(spark, tables_dir).select(
+    local = _local(spark, a).select(
         "zone_id", "lisa_i", "lisa_p", (F.col("lisa_p") < F.lit(a.config.alpha)).alias("lisa_significant"), "hotspot"
     )
     pred = a.forest[0].select("zone_id", "predicted_tier")
@@ -926,12 +982,8 @@ def enriched_zones(spark: SparkSession, tables_dir: str, with_ward: bool = True)
         .join(pred, "zone_id", "left")
         .join(a.dbscan().select("zone_id", F.col("cluster").alias("dbscan_cluster")), "zone_id", "left")
         .join(a.tables.shapes.select("zone_id", "geometry"), "zone_id", "left")
+        .join(ward_clusters(spark, a).select("zone_id", F.col("cluster").alias("ward_cluster")), "zone_id", "left")
     )
-    if with_ward:
-        out = out.join(ward_clusters(spark, tables_dir).select("zone_id", F.col("cluster").alias("ward_cluster")), "zone_id", "left")
-    else:
-        out = out.withColumn("ward_cluster", F.lit(None).cast("int"))
-    return out.withColumn("hotspot", F.coalesce("hotspot", F.lit("Not significant")))
 
 
 def export_columns(a: ZoneAnalysis) -> list[str]:
@@ -945,28 +997,28 @@ def export_columns(a: ZoneAnalysis) -> list[str]:
     )
 
 
-def export_geojson(spark: SparkSession, tables_dir: str) -> DataFrame:
+def export_geojson(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     """Write every zone as a GeoJSON Feature (one per line) and read the lines back."""
     from zonalytics.session import fresh_path
     from zonalytics.sources.export import export_table, write_geojson
 
     a = _a(spark, tables_dir)
     cols = export_columns(a)
-    table = export_table(enriched_zones(spark, tables_dir), cols)
+    table = export_table(enriched_zones(spark, a), cols)
     path = write_geojson(table, cols, fresh_path(spark, "zones_geojson"))
     return spark.read.text(path)
 
 
-def _bundle_parts(spark: SparkSession, tables_dir: str):
+def _bundle_parts(spark: SparkSession, tables_dir: Tables):
     from zonalytics.sources.export import export_table
 
     a = _a(spark, tables_dir)
     cols = export_columns(a)
-    features = export_table(enriched_zones(spark, tables_dir), cols).drop("geometry")
-    return features, run_metrics(spark, tables_dir), chart_series(spark, tables_dir)
+    features = export_table(enriched_zones(spark, a), cols).drop("geometry")
+    return features, run_metrics(spark, a), chart_series(spark, a)
 
 
-def export_result_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
+def export_result_bundle(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     """Write the result bundle; returns one row per section with its path and rows."""
     from zonalytics.session import fresh_path
     from zonalytics.sources.export import read_bundle, write_bundle
@@ -977,7 +1029,7 @@ def export_result_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "section string, path string, n_rows bigint")
 
 
-def read_result_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
+def read_result_bundle(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     """Write a bundle of these tables, load it back and return the zone features section."""
     from zonalytics.session import fresh_path
     from zonalytics.sources.export import read_bundle, write_bundle
@@ -987,7 +1039,7 @@ def read_result_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_bundle(spark, root, {"features": features.schema})["features"]
 
 
-def risk_model_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+def risk_model_run(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     """Tier, cluster and forest prediction per zone, with the run's k and accuracies."""
     a = _a(spark, tables_dir)
     s = {r["score"]: r["mean"] for r in a.cv_summary.collect()}
@@ -1001,23 +1053,49 @@ def risk_model_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def analyze_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
+def analyze_end_to_end(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     """The whole analysis: write GeoJSON and the bundle, return the enriched zone table."""
-    export_geojson(spark, tables_dir)
-    export_result_bundle(spark, tables_dir)
-    return enriched_zones(spark, tables_dir).drop("geometry")
+    a = _a(spark, tables_dir)
+    export_geojson(spark, a)
+    export_result_bundle(spark, a)
+    return enriched_zones(spark, a).drop("geometry")
+
+
+CHOSEN_YEAR_SCHEMA = (
+    "zone_id bigint, zone string, year int, composite_index double, lisa_i double, hotspot string, kmeans_cluster int, "
+    "risk_tier string, dbscan_cluster int, ward_cluster int, predicted_tier string"
+)
+
+
+def analyze_chosen_year(
+    spark: SparkSession, tables_dir: Tables, year: int | None = None, ks: Sequence[int] = tuple(range(2, 11)), radius: float = 0.8
+) -> DataFrame:
+    """The whole analysis of one year with the caller's parameters; its result bundle is written too.
+
+    Without ``year`` it is the last but one, as the latest may be incomplete.
+    If there is none, the result has no rows and nothing is written.
+    """
+    a = _a(spark, tables_dir)
+    if year is None:
+        year = a.kept_totals.where(F.col("year") < F.lit(a.year)).agg(F.max("year")).first()[0]
+    if year is None:
+        return spark.createDataFrame([], CHOSEN_YEAR_SCHEMA)
+    run = a.with_parameters(year=int(year), ks=tuple(ks), dbscan_eps=radius)
+    export_result_bundle(spark, run)
+    columns = [f.name for f in spark.createDataFrame([], CHOSEN_YEAR_SCHEMA).schema]
+    return zone_results(run).withColumn("year", F.lit(run.year)).select(*columns)
 
 
 # ---- raw export lines ------------------------------------------------------------------
 
 
-def normalize_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def normalize_headers(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     from zonalytics.sources.csv_lines import header_names
 
     return header_names(_a(spark, tables_dir).tables.csv_lines)
 
 
-def load_incident_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_incident_files(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     """Parse the raw export lines; write parsed rows and quarantined lines as tables."""
     from zonalytics.sources.csv_lines import parse_lines
 

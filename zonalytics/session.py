@@ -57,3 +57,22 @@ def write_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     target = path or fresh_path(spark, name)
     df.write.mode("errorifexists").parquet(target)
     return spark.read.schema(df.schema).parquet(target)
+
+
+def write_tables(**tables: DataFrame) -> DataFrame:
+    """Write named tables side by side in one fresh folder; return the first, read back.
+
+    ``inputFiles()`` of the result tells the folder, where a job's reports lie beside its result.
+    """
+    first, *_ = tables
+    folder = fresh_path(tables[first].sparkSession, first)
+    written = {name: write_table(df, name, f"{folder}/{name}") for name, df in tables.items()}
+    return written[first]
+
+
+def complete_tables(spark: SparkSession, pattern: str) -> list[str]:
+    """Addresses of the tables whose folder fits ``pattern`` and that were written to the end."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(status.getPath().getParent().toString() for status in found or [])

@@ -6,7 +6,7 @@ pruning and filter push-down reach the Parquet scan.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ SHAPES = "zone_shapes"
 POPULATION = "zone_population"
 CATALOG = "offence_catalog"
 EXCLUSIONS = "zone_exclusions"
+NAMES = (INCIDENTS, CSV_LINES, SHAPES, POPULATION, CATALOG, EXCLUSIONS)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -26,18 +27,29 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class TableSet:
-    """Lazy handles on the input tables of one analysis."""
+    """Lazy handles on the input tables of one analysis.
+
+    A table's files are listed when it is first asked for, and all later
+    uses see those files alone.
+    """
 
     spark: SparkSession
     root: str
+    _tables: dict[str, DataFrame] = field(default_factory=dict, compare=False)
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        if name not in self._tables:
+            self._tables[name] = read_table(self.spark, self.root, name)
+        return self._tables[name]
+
+    def list_files(self) -> None:
+        """List the files of all tables now."""
+        for name in NAMES:
+            self.table(name)
 
     def version(self) -> int:
         """A number that changes with the names, sizes or times of the tables' files; no file is read."""
-        names = (INCIDENTS, CSV_LINES, SHAPES, POPULATION, CATALOG, EXCLUSIONS)
-        paths = [f"{self.root.rstrip('/')}/{name}.parquet" for name in names]
+        paths = [f"{self.root.rstrip('/')}/{name}.parquet" for name in NAMES]
         files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
         mark = F.xxhash64("path", "length", "modificationTime")
         return files.agg(F.coalesce(F.bit_xor(mark), F.lit(0))).first()[0]

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonalytics.functions.text import fold_udf
+from zonalytics.session import write_table
 
 # Substrings that mark the property holding the zone name.
 NAME_KEY_PARTS = ("nombre", "name", "loca", "nomgeo")
@@ -23,12 +24,12 @@ NAME_KEY_PARTS = ("nombre", "name", "loca", "nomgeo")
 GEOMETRY_TYPE = "array<array<array<array<double>>>>"
 
 
-def name_property(properties: Column, parts: Sequence[str] = NAME_KEY_PARTS) -> Column:
-    """Value of the first property whose lower-cased key contains a name part."""
+def name_entry(properties: Column, parts: Sequence[str] = NAME_KEY_PARTS) -> Column:
+    """Key and value of the first property whose lower-cased key contains a name part, else of the first one."""
     entries = F.map_entries(properties)
     pattern = "|".join(parts)
     named = F.filter(entries, lambda e: F.lower(e["key"]).rlike(pattern))
-    return F.when(F.size(named) > 0, F.element_at(named, 1)["value"]).otherwise(F.element_at(entries, 1)["value"])
+    return F.when(F.size(named) > 0, F.get(named, F.lit(0))).otherwise(F.get(entries, F.lit(0)))
 
 
 def parse_coordinates(geometry: Column) -> Column:
@@ -43,7 +44,7 @@ def zone_features(shapes: DataFrame) -> DataFrame:
     """One row per feature: zone_id, raw name, folded zone name, parsed polygons."""
     named = shapes.select(
         "zone_id",
-        name_property(F.col("properties")).alias("raw_name"),
+        name_entry(F.col("properties"))["value"].alias("raw_name"),
         F.col("geometry"),
     )
     return named.select(
@@ -106,25 +107,32 @@ def usable_geometries(features: DataFrame) -> DataFrame:
     return features.withColumn("reason", reason).withColumn("usable", F.col("reason").isNull())
 
 
-def read_geojson(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Scan GeoJSON into the zone_shapes layout (zone_id, source_layer, properties, geometry).
+def read_geojson(spark: SparkSession, path: str) -> DataFrame:
+    """Features of GeoJSON collections as zone_id, source_layer, properties and geometry.
 
-    ``multi_line=True`` reads FeatureCollection documents (one task per
-    file); ``False`` reads one Feature per line, which splits across tasks.
+    ``zone_id`` is the feature's id, ``source_layer`` the collection's name or
+    else that of its file.  Coordinates stay JSON text.  A collection is
+    parsed by one task, whatever its line breaks; files are dealt out to many.
     """
-    feature = (
-        "struct<id: string, properties: map<string,string>, "
-        "geometry: struct<type: string, coordinates: string>>"
-    )
-    if multi_line:
-        raw = spark.read.schema(f"features array<{feature}>").option("multiLine", True).json(path)
-        feats = raw.select(F.inline("features"), F.input_file_name().alias("source_layer"))
-    else:
-        raw = spark.read.schema(feature).json(path)
-        feats = raw.select("*", F.input_file_name().alias("source_layer"))
-    return feats.select(
-        F.xxhash64("source_layer", "id", "properties", "geometry").alias("zone_id"),
-        F.regexp_extract("source_layer", r"([^/]+)$", 1).alias("source_layer"),
-        "properties",
-        "geometry",
+    feature = "struct<id: string, properties: map<string,string>, geometry: struct<type: string, coordinates: string>>"
+    raw = spark.read.schema(f"name string, features array<{feature}>").option("multiLine", True)
+    collections = raw.option("recursiveFileLookup", True).json(path)
+    layer = F.coalesce("name", F.regexp_extract("_metadata.file_name", r"^(.*?)(\.[^.]*)?$", 1))
+    return collections.select(layer.alias("source_layer"), F.inline("features")).select(
+        F.col("id").cast("bigint").alias("zone_id"), "source_layer", "properties", "geometry"
     )
+
+
+def import_zones(spark: SparkSession, path: str, target: str) -> DataFrame:
+    """Write the features of GeoJSON files as the table ``target``; return what is known of each.
+
+    Other jobs read the table as ``zone_shapes``.  Columns of the result:
+    zone_id, source_layer, name_key (of the property that names the zone), zone
+    (its folded value), usable, and n_vertices, which is 0 for unusable shapes.
+    """
+    shapes = write_table(read_geojson(spark, path), "zone_shapes", target)
+    known = usable_geometries(zone_features(shapes))
+    points = F.aggregate(F.flatten("polygons"), F.lit(0), lambda n, ring: n + F.size(ring))
+    return shapes.select("zone_id", "source_layer", name_entry(F.col("properties"))["key"].alias("name_key")).join(
+        known.select("zone_id", "zone", "usable", F.when(F.col("usable"), points).otherwise(0).cast("bigint").alias("n_vertices")), "zone_id"
+    ).select("zone_id", "source_layer", "name_key", "zone", "usable", "n_vertices")

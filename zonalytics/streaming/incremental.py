@@ -2,14 +2,7 @@
 
 ``incident_records`` is read as a file stream.  Each micro-batch is cleaned
 and aggregated with the batch operators to what it adds to each (year, zone,
-category), and only that is written, to ``<output>/batch=<id>-<attempt>/``.
-Readers add the batches up.  So a batch costs what its own rows cost, however
-long the history.
-
-The streaming checkpoint fixes each batch's input, so a batch that runs again
-after a restart writes the same rows as another attempt.  Readers take one
-complete attempt of each batch, told by Spark's ``_SUCCESS`` marker: nothing is
-lost or counted twice, and no file is deleted or overwritten.
+category), and upserted into a keyed table.
 
 Late rows (reported long ago) simply add to their own year: there is no
 watermark and nothing is dropped.
@@ -17,8 +10,6 @@ watermark and nothing is dropped.
 
 from __future__ import annotations
 
-import re
-import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,50 +17,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from zonalytics.operators import clean
+from zonalytics.streaming.keyed_table import KeyedTable
 
-KEYS = ["year", "zone", "category"]
-_ATTEMPT = re.compile(r"batch=(\d+)-[0-9a-f]+$")
 TOTALS_SCHEMA = "year int, zone string, category string, total double, n_rows bigint"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
-
-
-def complete_batches(spark: SparkSession, output: str) -> list[str]:
-    """Path of one complete attempt of every batch under ``output``."""
-    fs, root, jvm = _fs(spark, output)
-    if not fs.exists(root):
-        return []
-    found: dict[int, str] = {}
-    for status in fs.listStatus(root):
-        m = _ATTEMPT.match(status.getPath().getName())
-        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found[int(m.group(1))] = status.getPath().toString()
-    return list(found.values())
+def totals_table(spark: SparkSession, output: str) -> KeyedTable:
+    """(year, zone, category, total, n_rows), one row for each of the first three."""
 
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("year", "zone", "category").agg(F.sum("total").alias("total"), F.sum("n_rows").alias("n_rows"))
 
-def read_totals(spark: SparkSession, output: str) -> DataFrame:
-    """(year, zone, category, total, n_rows) over all complete batches."""
-    paths = complete_batches(spark, output)
-    if not paths:
-        return spark.createDataFrame([], TOTALS_SCHEMA)
-    added = spark.read.schema(TOTALS_SCHEMA).parquet(*paths)
-    return added.groupBy(*KEYS).agg(F.sum("total").alias("total"), F.sum("n_rows").alias("n_rows"))
+    return KeyedTable(spark, output, TOTALS_SCHEMA, merge)
 
 
-def write_batch(batch: DataFrame, batch_id: int, output: str, tracked: Sequence[str], excluded: Sequence[str]) -> None:
-    """Write what one micro-batch adds to the totals."""
+def batch_totals(batch: DataFrame, tracked: Sequence[str], excluded: Sequence[str]) -> DataFrame:
+    """What one micro-batch adds to the totals."""
     added = clean.kept_totals(batch, tracked, excluded).where(F.col("year").isNotNull())
-    added = added.select(F.col("year").cast("int").alias("year"), "zone", "category", "total", F.col("n_rows").cast("bigint").alias("n_rows"))
-    write_attempt(added, batch_id, output)
-
-
-def write_attempt(rows: DataFrame, batch_id: int, output: str) -> None:
-    """Write the result of one micro-batch as an attempt of its own."""
-    rows.write.mode("errorifexists").parquet(f"{output.rstrip('/')}/batch={batch_id:012d}-{uuid.uuid4().hex}")
+    return added.select(F.col("year").cast("int").alias("year"), "zone", "category", "total", F.col("n_rows").cast("bigint").alias("n_rows"))
 
 
 def start_stream(
@@ -108,7 +73,7 @@ def start_incremental_totals(
         spark,
         source,
         checkpoint,
-        lambda batch, batch_id: write_batch(batch, batch_id, output, tracked, excluded),
+        lambda batch, batch_id: totals_table(spark, output).add(batch_totals(batch, tracked, excluded), batch_id),
         max_files_per_trigger,
         available_now,
     )
