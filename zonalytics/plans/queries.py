@@ -976,7 +976,7 @@ def zone_results(a: ZoneAnalysis) -> DataFrame:
         "zone_id", "lisa_i", "lisa_p", (F.col("lisa_p") < F.lit(a.config.alpha)).alias("lisa_significant"), "hotspot"
     )
     pred = a.forest[0].select("zone_id", "predicted_tier")
-    out = (
+    return (
         zt.join(local, "zone_id", "left")
         .join(a.tiers.select("zone_id", "risk_tier", F.col("cluster").alias("kmeans_cluster")), "zone_id", "left")
         .join(pred, "zone_id", "left")
