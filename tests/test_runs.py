@@ -92,3 +92,34 @@ def test_approximate_ward_tree(spark):
     assert split(tree["height"].to_numpy(), m) >= 0.9 * ((values - values.mean(axis=0)) ** 2).sum()
     same = points.limit(5).selectExpr("zone_id", "array(1D, 2D) features")
     assert approximate_ward(same).count() == approximate_ward(same.limit(0)).count() == 0
+
+
+def test_exact_median(spark):
+    import random
+
+    from zonalytics.operators.indicators import exact_median
+
+    pick = random.Random(1)
+    for n in (0, 1, 2, 3, 50, 51):
+        for top in (1, 5, 10**12):
+            values = [pick.randint(-top, top) for _ in range(n)]
+            found = exact_median(spark.createDataFrame([(v,) for v in [*values, None]], "v bigint"), "v", buckets=3)
+            ordered = sorted(values)
+            assert found == ((ordered[(n - 1) // 2] + ordered[n // 2]) / 2 if n else None)
+
+
+def test_forecast_learns_from_earlier_years_only(spark):
+    from zonalytics.operators.forecast import forecast_bands
+
+    # a zone's band is that which its feature named the year before
+    bands = ["low", "medium", "high"]
+    past = [(z, y, [float((z + y) % 3), 1.0], bands[(z + y - 1) % 3]) for z in range(30) for y in range(2018, 2023)]
+    schema = "zone_id bigint, year int, features array<double>, band string"
+    table = spark.createDataFrame(past, schema)
+    found = {r["zone_id"]: r for r in forecast_bands(table, 2023, trees=20).collect()}
+    assert {z: r["predicted_band"] for z, r in found.items()} == {z: bands[(z + 2022) % 3] for z in range(30)}
+    assert {z: r["previous_band"] for z, r in found.items()} == {z: bands[(z + 2021) % 3] for z in range(30)}
+    assert forecast_bands(table, 2030, trees=5).count() == 0
+    assert forecast_bands(table.where("year = 2022"), 2023, trees=5).count() == 0
+    alike = forecast_bands(table.withColumn("band", table["band"].substr(9, 1)), 2023, trees=5)
+    assert {r["predicted_band"] for r in alike.collect()} == {""}

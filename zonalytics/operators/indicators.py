@@ -51,10 +51,31 @@ def pivot_totals(totals: DataFrame, categories: Sequence[str]) -> DataFrame:
     )
 
 
+def exact_median(values: DataFrame, column: str, buckets: int = 1000) -> float | None:
+    """Median of all non-null values (mean of the middle two when even), found by narrowing a range.
+
+    Each round counts the values in equal parts of the range and goes on with
+    the part that holds the middle, so no task gathers or sorts them.
+    """
+    value = F.col(column).cast("double")
+    n, low, high = values.agg(F.count(value), F.min(value), F.max(value)).first()
+    first, second = (n - 1) // 2, n // 2  # places of the middle two within the range
+    while n and low < high:
+        part = F.least(F.floor((value - low) / ((high - low) / buckets)), F.lit(buckets - 1)).alias("part")
+        inside = values.where((value >= low) & (value <= high)).groupBy(part)
+        parts = sorted(inside.agg(F.count(value), F.min(value), F.max(value)).collect())
+        at = 0
+        while first >= parts[at][1]:
+            first, second, at = first - parts[at][1], second - parts[at][1], at + 1
+        _, inside_part, low, high = parts[at]
+        if second >= inside_part:  # the other one begins the next part
+            return (high + parts[at + 1][2]) / 2
+    return low
+
+
 def population_median(population: DataFrame) -> float | None:
-    """Exact median of all non-null populations (mean of the middle two when even)."""
-    row = population.where(F.col("population").isNotNull()).agg(F.median("population").alias("m")).collect()[0]
-    return None if row["m"] is None else float(row["m"])
+    """Exact median of all non-null populations."""
+    return exact_median(population, "population")
 
 
 def folded_population(population: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonalytics.functions.numeric import round_half_even
@@ -559,6 +559,33 @@ def classification_report(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     return report(_a(spark, tables_dir).forest[0])
 
 
+def risk_forecast(spark: SparkSession, tables_dir: Tables) -> DataFrame:
+    """Each zone's severity band in the latest year, forecast from earlier years, next to the true one.
+
+    The forest learns from pairs of a year's rates and index with the band of
+    the year after, so incidents of the latest year never reach it.
+    """
+    from zonalytics.operators.forecast import forecast_bands
+
+    a = _a(spark, tables_dir)
+    years = [r["year"] for r in a.kept_totals.where(F.col("year") < F.lit(a.year)).select("year").distinct().collect()]
+    area = a.measures.select("zone_id", "area_km2")
+
+    def features(year: int) -> DataFrame:
+        known = a.zone_table(year).join(area, "zone_id", "left")
+        values = F.array(*(F.coalesce(c, F.lit(0.0)) for c in (*a.rate_columns, "composite_index", "area_km2")))
+        return known.select("zone_id", F.lit(year).cast("int").alias("year"), values.alias("features"), index_band().alias("band"))
+
+    past = None
+    for year in sorted(years):
+        past = features(year) if past is None else past.unionByName(features(year))
+    if past is None:
+        return spark.createDataFrame([], "zone_id bigint, year int, previous_band string, predicted_band string, band string")
+    predicted = forecast_bands(past, a.year, a.config.forest_trees, a.config.forest_depth, a.config.seed)
+    truth = a.zone_table().select("zone_id", index_band().alias("band"))
+    return predicted.join(truth, "zone_id").select("zone_id", F.lit(a.year).cast("int").alias("year"), "previous_band", "predicted_band", "band")
+
+
 # ---- reporting --------------------------------------------------------------------
 
 
@@ -687,10 +714,13 @@ def display_labels(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     )
 
 
+def index_band(cuts: tuple[float, float] = (0.8, 1.5)) -> Column:
+    """Severity band of ``composite_index``."""
+    return F.when(F.col("composite_index") > cuts[1], "high").when(F.col("composite_index") > cuts[0], "medium").otherwise("low")
+
+
 def index_bands(spark: SparkSession, tables_dir: Tables, cuts: tuple[float, float] = (0.8, 1.5)) -> DataFrame:
-    zt = _a(spark, tables_dir).zone_table()
-    band = F.when(F.col("composite_index") > cuts[1], "high").when(F.col("composite_index") > cuts[0], "medium").otherwise("low")
-    return zt.select("zone_id", "composite_index", band.alias("band"))
+    return _a(spark, tables_dir).zone_table().select("zone_id", "composite_index", index_band(cuts).alias("band"))
 
 
 def heat_bands(spark: SparkSession, tables_dir: Tables, scope: str = "all", cuts: tuple[float, float] = (0.33, 0.66)) -> DataFrame:
