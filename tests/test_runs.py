@@ -123,3 +123,28 @@ def test_forecast_learns_from_earlier_years_only(spark):
     assert forecast_bands(table.where("year = 2022"), 2023, trees=5).count() == 0
     alike = forecast_bands(table.withColumn("band", table["band"].substr(9, 1)), 2023, trees=5)
     assert {r["predicted_band"] for r in alike.collect()} == {""}
+
+
+def test_smoothed_rates(spark):
+    from zonalytics.operators.smoothing import smoothed_rates
+
+    people = {1: 1000.0, 2: 50.0, 3: 8000.0, 4: 0.0, 5: 300.0}
+    totals = {"X": {1: 10.0, 2: 9.0, 3: 20.0, 4: 5.0, 5: 0.0}, "Y": dict.fromkeys(people, 0.0)}
+    edges = [(1, 2), (1, 3), (2, 1), (2, 4), (3, 1), (3, 5), (5, 4)]
+    expected = {}
+    for category, total in totals.items():
+        for zone in (1, 2, 3, 5):
+            near = [z for z in (zone, *(b for a, b in edges if a == zone)) if people[z] > 0]
+            all_people = sum(people[z] for z in near)
+            mean = sum(total[z] for z in near) / all_people
+            spread = sum(people[z] * (total[z] / people[z] - mean) ** 2 for z in near) / all_people
+            real = spread - mean * len(near) / all_people
+            own = total[zone] / people[zone]
+            weight = real / (real + mean / people[zone]) if real > 0 and mean > 0 else 0.0
+            expected[zone, category] = (1e5 * own, 1e5 * (weight * own + (1 - weight) * mean), weight)
+    rows_in = [(z, c, t[z], people[z]) for c, t in totals.items() for z in people]
+    zones = spark.createDataFrame(rows_in, "zone_id bigint, category string, total double, population double")
+    found = {tuple(r)[:2]: tuple(r)[2:] for r in smoothed_rates(zones, spark.createDataFrame(edges, "src bigint, dst bigint")).collect()}
+    assert found.keys() == expected.keys()
+    assert all(found[key] == pytest.approx(expected[key]) for key in expected)
+    assert any(0 < weight < 1 for _, _, weight in found.values())

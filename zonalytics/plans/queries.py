@@ -105,6 +105,18 @@ def zone_category_rates(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     return _a(spark, tables_dir).rates_long()
 
 
+def smoothed_rates(spark: SparkSession, tables_dir: Tables) -> DataFrame:
+    """Latest-year rates of every zone and category, drawn towards the neighbourhood's where few people live."""
+    from zonalytics.operators.smoothing import smoothed_rates as smooth
+
+    a = _a(spark, tables_dir)
+    named = a.spatial_features.where("zone != ''").select("zone_id", "zone")
+    peopled = indicators.attach_population(named, a.tables.population, a.population_median)
+    totals = a.rates_wide().select("zone", *[indicators.total_col(c) for c in a.categories])
+    cells = F.array(*[F.struct(F.lit(c).alias("category"), F.coalesce(indicators.total_col(c), F.lit(0.0)).alias("total")) for c in a.categories])
+    return smooth(peopled.join(totals, "zone", "left").select("zone_id", "population", F.inline(cells)), a.weights)
+
+
 def population_lookup(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     return _a(spark, tables_dir).rates_wide().select("zone", "population", "population_imputed")
 
