@@ -60,13 +60,13 @@ def plain_alignment(rows):
             hashlib.sha256(";".join(",".join(map(str, a)) + "|" + ",".join(map(str, b)) for a, b in g).encode()).hexdigest() if g else "",
         )
         for (i, g), own in zip(found, links)
-    )
+    )
 
 
 ODD = [
     " ", "  ", " x", "x ", "x  ", "a\n b", "\n", "a \n\n  b\t", "<|endoftext|> <s> x", "a▁b", "日本語のテキスト です", "a b", "é 🙂🙂",
     "0" * 500, "\x00", "zz" * 300 + "  " * 50 + "ñ",
-]
+]
 
 
 @pytest.mark.parametrize("chunk_chars", [1 << 16, 16])

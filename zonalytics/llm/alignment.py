@@ -77,7 +77,7 @@ class Fragment:
             return cls(a, b, a_cuts, b_cuts, a_ends, b_ends, a_ends[:0], b_ends[:0])
         return cls(
             a, b, a_cuts, b_cuts, a_ends[: a_cuts[0]], b_ends[: b_cuts[0]], a_ends[a_cuts[-1] :], b_ends[b_cuts[-1] :]
-        )
+        )
 
     @classmethod
     def from_row(cls, row: pa.RecordBatch | pa.Table) -> Fragment:
@@ -96,7 +96,7 @@ class Fragment:
         seam = Fragment.of(
             none, np.concatenate([self.a_tail if ours else self.a_head, other.a_head]),
             none, np.concatenate([self.b_tail if ours else self.b_head, other.b_head]),
-        )
+        )
         closed = len(seam.a_cuts) > 0
         a_from, b_from = (self.a_cuts[-1], self.b_cuts[-1]) if ours else (0, 0)
         return Fragment(
@@ -408,5 +408,5 @@ def align_tokens(
     scored = (
         texts.where("all_links is null").drop("all_links", "holders").groupBy("part").cogroup(known.groupBy("of_part"))
         .applyInArrow(score, f"id {kind}, {counts}, n_best bigint, count_sum bigint, groups_sha256 string")
-    )
+    )
     return scored.withColumnRenamed("id", id_col)

@@ -30,7 +30,7 @@ CUES = [
     "konto", "kontonummer", "passwort", "reisepass",
     "compte", "mot de passe", "passeport",
     "contraseña", "cuenta", "pasaporte",
-]
+]
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
