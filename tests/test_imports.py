@@ -86,6 +86,6 @@ def test_geojson_whatever_its_layout(spark, tmp_path):
         assert list(shapes[1]["properties"]) == ["x", "NOMBRE_ZONA"]
     assert found[0] == found[1] == [
         (1, "layer", "NOMBRE_ZONA", "USAQUEN", True, 4), (2, "layer", "a", None, False, 0), (3, "layer", None, None, False, 0)
-    ]
+    ]
     (tmp_path / "plain.geojson").write_text(json.dumps({"features": features[:1]}))
     assert read_geojson(spark, str(tmp_path / "plain.geojson")).first()["source_layer"] == "plain"

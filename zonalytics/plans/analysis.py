@@ -27,7 +27,7 @@ from zonalytics.sources.tables import TableSet
 SHARED_STAGES = {
     "categories", "excluded", "outliers", "kept_totals", "year", "median", "rates_wide", "features", "zone_table", "measures",
     "spatial_zone_ids", "queen", "islands", "scheme",
-}
+}
 
 
 @dataclass(frozen=True)

@@ -79,7 +79,7 @@ def import_new_files(spark: SparkSession, folder: str, target: str, tracked: Seq
                 F.count(F.lit(1)).alias("n_kept"), F.sum("quantity").alias("total"),
                 F.min("year").alias("first_year"), F.max("year").alias("last_year"),
             ),
-        ]
+        ]
         files = spark.createDataFrame([(path,) for path in new], "file_id string")
         for figures in per_file:
             files = files.join(figures, "file_id", "left")

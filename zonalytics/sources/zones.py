@@ -40,12 +40,13 @@ def parse_coordinates(geometry: Column) -> Column:
     return F.when(kind.isin("Polygon", "MultiPolygon"), F.from_json(wrapped, GEOMETRY_TYPE))
 
 
-def zone_features(shapes: DataFrame) -> DataFrame:
-    """One row per feature: zone_id, raw name, folded zone name, parsed polygons."""
+def zone_features(shapes: DataFrame, *more: str) -> DataFrame:
+    """One row per feature: zone_id, raw name, folded zone name, parsed polygons, and ``more`` columns of ``shapes``."""
     named = shapes.select(
         "zone_id",
         name_entry(F.col("properties"))["value"].alias("raw_name"),
         F.col("geometry"),
+        *more,
     )
     return named.select(
         "zone_id",
@@ -54,6 +55,7 @@ def zone_features(shapes: DataFrame) -> DataFrame:
         F.col("geometry")["type"].alias("geometry_type"),
         parse_coordinates(F.col("geometry")).alias("polygons"),
         F.col("geometry"),
+        *more,
     )
 
 
@@ -131,8 +133,8 @@ def import_zones(spark: SparkSession, path: str, target: str) -> DataFrame:
     (its folded value), usable, and n_vertices, which is 0 for unusable shapes.
     """
     shapes = write_table(read_geojson(spark, path), "zone_shapes", target)
-    known = usable_geometries(zone_features(shapes))
+    keyed = shapes.withColumn("name_key", name_entry(F.col("properties"))["key"])
     points = F.aggregate(F.flatten("polygons"), F.lit(0), lambda n, ring: n + F.size(ring))
-    return shapes.select("zone_id", "source_layer", name_entry(F.col("properties"))["key"].alias("name_key")).join(
-        known.select("zone_id", "zone", "usable", F.when(F.col("usable"), points).otherwise(0).cast("bigint").alias("n_vertices")), "zone_id"
-    ).select("zone_id", "source_layer", "name_key", "zone", "usable", "n_vertices")
+    n_vertices = F.when(F.col("usable"), points).otherwise(0).cast("bigint").alias("n_vertices")
+    known = usable_geometries(zone_features(keyed, "source_layer", "name_key"))
+    return known.select("zone_id", "source_layer", "name_key", "zone", "usable", n_vertices)

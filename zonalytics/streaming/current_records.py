@@ -19,7 +19,7 @@ from zonalytics.streaming.keyed_table import KeyedTable
 ORDER = {
     "loaded_at": "timestamp", "source_file": "string", "year": "int", "zone": "string", "category": "string", "quantity": "string",
     "reported_at": "timestamp", "narrative": "string",
-}
+}
 RECORDS_SCHEMA = f"record_id bigint, version struct<{', '.join(f'{c}: {t}' for c, t in ORDER.items())}>, n_deliveries bigint"
 
 
