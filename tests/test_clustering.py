@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from zonalytics.operators.components import connected_components
-from zonalytics.operators import clustering, kmeans, tiles, ward
+from zonalytics.operators import clustering, kmeans, neighbors, tiles, ward
 
 LINE = [0.0, 1.0, 4.0, 6.0, 20.0]
 
@@ -131,6 +131,7 @@ def test_small_tiles_give_the_same_results(spark, monkeypatch):
 
     whole = results()
     monkeypatch.setattr(tiles.over_tiles, "__defaults__", (7,))
+    monkeypatch.setattr(neighbors, "BLOCK_ROWS", 7)
     assert results() == whole
 
 

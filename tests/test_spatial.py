@@ -65,6 +65,28 @@ def test_knn_matches_brute_force(spark):
             assert got[(i, rank)] == j
 
 
+def test_blocks_of_dense_and_far_points(spark, monkeypatch):
+    """Neighbours stay exact with a dense cluster, equal points and far outliers; blocks stay small."""
+    import random
+
+    from zonalytics.operators import neighbors
+
+    monkeypatch.setattr(neighbors, "BLOCK_ROWS", 16)
+    rnd = random.Random(3)
+    spots = [[rnd.gauss(0, 1e-4), rnd.gauss(0, 1e-4)] for _ in range(90)] + [[0.5, 0.5]] * 20
+    spots += [[rnd.uniform(-5, 5), rnd.uniform(-5, 5)] for _ in range(30)] + [[900.0, -900.0], [1e6, 0.0]]
+    rnd.shuffle(spots)
+    df = spark.createDataFrame(list(enumerate(spots)), "id bigint, p array<double>")
+    sizes = neighbors.NearBlocks(df, 2).points.groupBy("block").count().collect()
+    assert len(sizes) >= 9 and max(r["count"] for r in sizes) <= 16
+    got = {(r["src"], r["rank"]): r["dst"] for r in neighbors.knn(df, 4, 2).collect()}
+    want = {}
+    for i, p in enumerate(spots):
+        far = sorted((round(((p[0] - q[0]) ** 2 + (p[1] - q[1]) ** 2) ** 0.5, 9), j) for j, q in enumerate(spots) if j != i)
+        want |= {(i, rank): j for rank, (_, j) in enumerate(far[:4], start=1)}
+    assert got == want
+
+
 GRID3 = {
     "ramp": ([1, 2, 3, 4, 5, 6, 7, 8, 9], 0.355556, [0.711111, 0.0, 0.711111], ["Low-Low", "Low-Low", "High-High"]),
     "checker": ([1, 0, 1, 0, 1, 0, 1, 0, 1], -0.233333, [-0.355556, -0.088889, -0.355556], ["High-Low"] * 3),

@@ -1,7 +1,8 @@
 """Feature standardisation, silhouettes, density clusters and tiers.
 
-Points are ``(zone_id, features array<double>)``.  What compares all points
-with each other works on pairs of bounded blocks and keeps a few values a point.
+Points are ``(zone_id, features array<double>)``.  What compares points with
+each other works on pairs of bounded blocks and keeps a few values a point;
+only silhouettes need all pairs.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from zonalytics.functions.numeric import round_half_even
 from zonalytics.operators.components import connected_components, dense_index, number_groups
+from zonalytics.operators.neighbors import NearBlocks, knn, over_near_blocks
 from zonalytics.operators.tiles import over_tiles, squared_distances
 from zonalytics.session import cut_lineage
 
@@ -113,20 +115,21 @@ def risk_tiers(labels: DataFrame, profiles: DataFrame) -> DataFrame:
     return labels.join(F.broadcast(tiers), "cluster").select("zone_id", "cluster", "risk_tier")
 
 
+def _search_points(points: DataFrame) -> tuple[DataFrame, int]:
+    """The points as (id, p), and their number of features."""
+    first = points.first()
+    return points.select(F.col("zone_id").alias("id"), F.col("features").alias("p")), len(first["features"]) if first else 1
+
+
 def k_distance(points: DataFrame, k: int = 3) -> DataFrame:
     """Distance to the k-th nearest point counting the point itself, descending.
 
     Where there are fewer than k points, the farthest counts.
     """
-
-    def nearest(some: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
-        least = np.sort(np.sqrt(squared_distances(some["features"], others["features"])), axis=1)[:, :k]
-        return pd.DataFrame({"zone_id": some["zone_id"], "near": list(least)})
-
-    pts = points.select("zone_id", "features")
-    found = over_tiles(pts, pts, "zone_id", pts.count(), nearest, "zone_id bigint, near array<double>")
-    near = F.slice(F.sort_array(F.flatten(F.collect_list("near"))), 1, k)
-    out = found.groupBy("zone_id").agg(F.round(F.array_max(near), 9).alias("k_distance"))
+    pts, dims = _search_points(points)
+    far = knn(pts, k - 1, dims).groupBy(F.col("src").alias("zone_id")).agg(F.max("distance").alias("far"))
+    out = points.select("zone_id").join(far, "zone_id", "left")
+    out = out.select("zone_id", F.coalesce("far", F.lit(0.0)).alias("k_distance"))
     ranked = dense_index(out, [F.desc("k_distance"), F.asc("zone_id")], "pos")
     return ranked.select((F.col("pos") + 1).cast("int").alias("rank"), "zone_id", "k_distance")
 
@@ -156,36 +159,37 @@ def dbscan(points: DataFrame, eps: float = 1.0, min_samples: int = 2) -> DataFra
 
     Core points have at least ``min_samples`` points within ``eps``
     (itself included).  Clusters are connected components of core points;
-    a border point joins its lowest adjacent cluster.  Each pair of blocks
-    returns links that span its components, not all close pairs.
+    a border point joins its lowest adjacent cluster.  Points meet only the
+    blocks within ``eps`` of them, and each pair of blocks returns links that
+    span its components, not all close pairs.
     """
 
     def close(some: pd.DataFrame, others: pd.DataFrame) -> np.ndarray:
-        return np.sqrt(squared_distances(some["features"], others["features"])) <= eps
+        return np.sqrt(squared_distances(some["p"], others["p"])) <= eps
 
     def count(some: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"zone_id": some["zone_id"], "n": close(some, others).sum(axis=1)})
+        return pd.DataFrame({"id": some["id"], "n": close(some, others).sum(axis=1)})
 
     def link(some: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
-        links = _spanning_links(close(some, others), some["zone_id"].to_numpy(), others["zone_id"].to_numpy())
+        links = _spanning_links(close(some, others), some["id"].to_numpy(), others["id"].to_numpy())
         return pd.DataFrame(links, columns=["src", "dst"])
 
     def adjacent(some: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
         if some.empty or others.empty:
-            return pd.DataFrame(columns=["zone_id", "component"])
+            return pd.DataFrame(columns=["id", "component"])
         component = np.where(close(some, others), others["component"].to_numpy(float)[None, :], np.inf).min(axis=1)
-        return pd.DataFrame({"zone_id": some["zone_id"], "component": component})[np.isfinite(component)]
+        return pd.DataFrame({"id": some["id"], "component": component})[np.isfinite(component)]
 
-    pts = points.select("zone_id", "features")
-    n = pts.count()
-    counted = over_tiles(pts, pts, "zone_id", n, count, "zone_id bigint, n bigint").groupBy("zone_id").agg(F.sum("n").alias("n"))
-    pts = cut_lineage(pts.join(counted, "zone_id"))
+    blocks = NearBlocks(*_search_points(points))
+    pts, radius = blocks.points, F.lit(float(eps))
+    counted = over_near_blocks(blocks.near(pts, radius), pts, count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
+    pts = cut_lineage(pts.join(counted, "id"))
     core, rest = pts.where(F.col("n") >= min_samples), pts.where(F.col("n") < min_samples)
-    links = over_tiles(core, core, "zone_id", n, link, "src bigint, dst bigint")
-    found = connected_components(core.select(F.col("zone_id").alias("id")), links).withColumnRenamed("id", "zone_id")
-    found = cut_lineage(core.join(found, "zone_id").select("zone_id", "features", "component"))
-    border = over_tiles(rest, found, "zone_id", n, adjacent, "zone_id bigint, component double").groupBy("zone_id").agg(
+    once = blocks.near(core, radius).where(F.col("other") >= F.col("block"))
+    links = over_near_blocks(once, core, link, "src bigint, dst bigint")
+    found = cut_lineage(core.join(connected_components(core.select("id"), links), "id").select("id", "p", "block", "component"))
+    border = over_near_blocks(blocks.near(rest, radius), found, adjacent, "id bigint, component double").groupBy("id").agg(
         F.min("component").cast("bigint").alias("component")
     )
-    labelled = found.select("zone_id", "component").unionByName(border)
-    return number_groups(pts.select("zone_id").join(labelled, "zone_id", "left"), "component", "cluster")
+    labelled = found.select("id", "component").unionByName(border).withColumnRenamed("id", "zone_id")
+    return number_groups(points.select("zone_id").join(labelled, "zone_id", "left"), "component", "cluster")

@@ -1,113 +1,142 @@
-"""Exact neighbour search as grid-cell equi-joins.
+"""Exact neighbour search over blocks of points that lie close together.
 
-A distance predicate alone plans as a nested-loop join, so points are
-bucketed into cells of side ``r`` on up to three coordinates and each
-query point is joined to the points of the adjacent cells; the full
-distance is then filtered exactly.  Every point within ``r`` is found this
-way.  For k-nearest neighbours a point is final once its k-th distance is
-within ``r``; the rest retry with a doubled radius, so dense areas finish
-early with small cells and sparse ones widen only for themselves.
+``NearBlocks`` sorts the points along one coordinate after the other and cuts
+each order into parts of equal length.  So a block never holds more than
+``BLOCK_ROWS`` points, however dense they lie, and far outliers cost no empty
+cells.  Every block has a bounding box; a point meets only the blocks whose
+box lies within its search radius.
 
 Points are a DataFrame ``(id bigint, p array<double>)``.
 """
 
 from __future__ import annotations
 
-import itertools
-import math
+from collections.abc import Callable
+from math import ceil
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from zonalytics.operators.components import dense_index
+from zonalytics.operators.tiles import squared_distances
 from zonalytics.session import cut_lineage
 
-MAX_GRID_DIMS = 3
-
-
-def _distance(p: Column, q: Column, dims: int) -> Column:
-    total = F.lit(0.0)
-    for i in range(dims):
-        d = p[i] - q[i]
-        total = total + d * d
-    return F.sqrt(total)
-
-
-def _grid_dims(points: DataFrame, dims: int) -> tuple[list[int], dict]:
-    """Pick the (up to three) coordinates with the widest spread to bucket on."""
-    aggs = []
-    for i in range(dims):
-        aggs += [F.min(F.col("p")[i]).alias(f"lo{i}"), F.max(F.col("p")[i]).alias(f"hi{i}")]
-    row = points.agg(F.count(F.lit(1)).alias("n"), *aggs).collect()[0].asDict()
-    spans = sorted(range(dims), key=lambda i: -((row[f"hi{i}"] or 0.0) - (row[f"lo{i}"] or 0.0)))
-    return sorted(spans[: min(MAX_GRID_DIMS, dims)]), row
+BLOCK_ROWS = 2048
+
+
+class NearBlocks:
+    """``points`` with their ``block``, and the search for blocks near a point."""
+
+    def __init__(self, points: DataFrame, dims: int):
+        spread = [F.max(F.col("p")[i]) - F.min(F.col("p")[i]) for i in range(dims)]
+        self.n, *spans = points.agg(F.count(F.lit(1)), *spread).first()
+        self.dims = dims
+        placed = points.select("id", "p", F.lit(0).alias("block"))
+        cuts = self._cuts(ceil(self.n / BLOCK_ROWS))
+        widest = sorted(range(dims), key=lambda i: -(spans[i] or 0.0))
+        length = ceil(self.n / int(np.prod(cuts)))
+        self.slab_blocks = int(np.prod(cuts[1:]))
+        for i, axis in enumerate(widest[: len(cuts)]):
+            part = length * int(np.prod(cuts[i + 1 :]))
+            placed = dense_index(placed, ["block", F.col("p")[axis], "id"], "_pos").select(
+                "id", "p", F.floor(F.col("_pos") / part).cast("int").alias("block")
+            )
+        if cuts:
+            # Blocks count in the shortest parts, so a slab is a run of their numbers.
+            self.axis = widest[0]
+            self.points = cut_lineage(placed)
+            self._measure()
+        else:
+            self.points = placed
+
+    def _cuts(self, blocks: int) -> list[int]:
+        """Parts to cut each coordinate's order into, for at least ``blocks`` blocks."""
+        cuts = []
+        for left in range(self.dims, 0, -1):
+            if blocks > 1:
+                cuts.append(max(2, ceil(round(blocks ** (1 / left), 9))))
+                blocks = ceil(blocks / cuts[-1])
+        return cuts
+
+    def _measure(self) -> None:
+        ends = [F.array(*[f(F.col("p")[i]) for i in range(self.dims)]) for f in (F.min, F.max)]
+        boxes = self.points.groupBy(F.col("block").alias("other")).agg(ends[0].alias("lo"), ends[1].alias("hi"))
+        slab = F.floor(F.col("other") / self.slab_blocks).cast("int").alias("slab")
+        self.boxes = cut_lineage(boxes.select("*", slab))
+        # At most one row for each part of the first coordinate: the square root of the blocks, or fewer.
+        low, high = F.min(F.col("lo")[self.axis]), F.max(F.col("hi")[self.axis])
+        self.slabs = self.boxes.groupBy("slab").agg(low.alias("low"), high.alias("high")).collect()
+
+    def near(self, queries: DataFrame, radius: Column) -> DataFrame:
+        """``queries`` (with ``p``), once for each block (``other``) that may hold points within ``radius``."""
+        if self.n <= BLOCK_ROWS:
+            return queries.withColumn("other", F.lit(0))
+        at = F.col("p")[self.axis]
+        slabs = F.array(*[F.struct(*[F.lit(v).alias(k) for k, v in s.asDict().items()]) for s in self.slabs])
+        touched = F.filter(slabs, lambda s: (s["low"] - at <= F.col("_r")) & (at - s["high"] <= F.col("_r")))
+        gap = F.lit(0.0)
+        for i in range(self.dims):
+            beyond = F.greatest(F.col("lo")[i] - F.col("p")[i], F.col("p")[i] - F.col("hi")[i], F.lit(0.0))
+            gap = gap + beyond * beyond
+        return (
+            queries.withColumn("_r", radius)
+            .withColumn("slab", F.explode(F.transform(touched, lambda s: s["slab"])))
+            .join(self.boxes, "slab")
+            .where(F.sqrt(gap) <= F.col("_r"))
+            .select(*queries.columns, "other")
+        )
 
 
-def _cells(p: Column, grid: list[int], r: float) -> list[Column]:
-    return [F.floor(p[i] / F.lit(r)).cast("bigint") for i in grid]
+def over_near_blocks(
+    queries: DataFrame,
+    points: DataFrame,
+    function: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
+    schema: str,
+) -> DataFrame:
+    """Rows of ``function(queries of a block, points of another)`` for the pairs that ``near`` found."""
+    pairs = queries.select("block", "other").distinct()
+    others = points.withColumnRenamed("block", "other").join(pairs, "other")
+    # New column identities keep the sides apart where both come from one table.
+    others = others.select(*[F.col(c).alias(c) for c in others.columns])
+    return queries.groupBy("block", "other").cogroup(others.groupBy("block", "other")).applyInPandas(function, schema)
 
 
-def knn(points: DataFrame, k: int, dims: int, places: int = 9, start_radius: float | None = None) -> DataFrame:
+def knn(points: DataFrame, k: int, dims: int, places: int = 9) -> DataFrame:
     """Directed edges (src, dst, distance, rank) to the k nearest other points.
 
     Distances are rounded to ``places`` decimals before ranking; ties go to
-    the smaller dst.  Exact: a point is settled only when every point that
-    could outrank its k-th neighbour lies inside the searched radius.
+    the smaller dst.  The k nearest within a point's own block bound the radius
+    in which other blocks are searched, so the result is exact.
     """
-    grid, stats = _grid_dims(points, dims)
-    n = stats["n"]
-    spark = points.sparkSession
-    empty = spark.createDataFrame([], "src bigint, dst bigint, distance double, rank int")
-    if n <= 1 or k <= 0:
-        return empty
-    want = min(k, n - 1)
-    extent = math.sqrt(sum(((stats[f"hi{i}"] or 0.0) - (stats[f"lo{i}"] or 0.0)) ** 2 for i in range(dims)))
-    if start_radius is None:
-        volume = 1.0
-        for i in grid:
-            volume *= max((stats[f"hi{i}"] or 0.0) - (stats[f"lo{i}"] or 0.0), 1e-12)
-        start_radius = max((volume * want / n) ** (1.0 / len(grid)), extent * 1e-6, 1e-9)
-    r = start_radius
-    pending = points.select(F.col("id").alias("qid"))
-    settled: list[DataFrame] = []
-    slack = 10.0 ** (-places)
-    while True:
-        full = r >= extent + slack
-        offsets = [list(o) for o in itertools.product((-1, 0, 1), repeat=len(grid))]
-        keyed = points.select("id", "p", F.array(*_cells(F.col("p"), grid, r)).alias("cell"))
-        query = keyed.join(pending, keyed["id"] == pending["qid"], "left_semi").select(
-            F.col("id").alias("src"),
-            F.col("p").alias("sp"),
-            F.explode(
-                F.transform(
-                    F.array(*[F.array(*[F.lit(v) for v in o]) for o in offsets]),
-                    lambda o: F.transform(F.col("cell"), lambda c, j: c + o[j]),
-                )
-            ).alias("cell"),
-        )
-        build = keyed.select(F.col("id").alias("dst"), F.col("p").alias("dp"), "cell")
-        cand = (
-            query.join(build, "cell")
-            .where(F.col("src") != F.col("dst"))
-            .select("src", "dst", F.round(_distance(F.col("sp"), F.col("dp"), dims), places).alias("distance"))
-        )
-        w = Window.partitionBy("src").orderBy("distance", "dst")
-        ranked = cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= want)
-        kth = ranked.groupBy("src").agg(F.count(F.lit(1)).alias("m"), F.max("distance").alias("dk"))
-        ok = kth.where((F.col("m") >= want) & (F.col("dk") <= F.lit(r - slack)) | F.lit(full)).select("src")
-        ranked = cut_lineage(ranked)
-        ok = cut_lineage(ok)
-        settled.append(ranked.join(ok, "src", "left_semi"))
-        pending = cut_lineage(pending.join(ok.withColumnRenamed("src", "qid"), "qid", "left_anti"))
-        if full or pending.isEmpty():
-            break
-        r *= 2.0
-    # The settled parts are small; one checkpoint keeps later plans short.
-    return cut_lineage(_union(settled)).select("src", "dst", "distance", F.col("rank").cast("int").alias("rank"))
-
-
-def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
 
+    def nearest(some: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        others = others.sort_values("id")
+        src, dst = some["id"].to_numpy(), others["id"].to_numpy()
+        far = np.round(np.sqrt(squared_distances(some["p"], others["p"])), places)
+        far[src[:, None] == dst[None, :]] = np.inf
+        order = np.argsort(far, axis=1, kind="stable")[:, :k]
+        found = pd.DataFrame(
+            {
+                "src": np.repeat(src, order.shape[1]),
+                "dst": dst[order].ravel(),
+                "distance": np.take_along_axis(far, order, axis=1).ravel(),
+            }
+        )
+        return found[np.isfinite(found["distance"])]
+
+    schema = "src bigint, dst bigint, distance double"
+    blocks = NearBlocks(points, dims)
+    own = blocks.points.withColumn("other", F.col("block"))
+    found = over_near_blocks(own, blocks.points, nearest, schema)
+    if blocks.n > BLOCK_ROWS:
+        found = cut_lineage(found)
+        bound = found.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("m"), F.max("distance").alias("kth"))
+        # Rounded distances may tie with points that lie a little farther.
+        radius = F.when(F.col("m") >= k, F.col("kth") + 10.0**-places).otherwise(F.lit(float("inf")))
+        queries = blocks.near(blocks.points.join(bound, "id", "left"), radius).where(F.col("other") != F.col("block"))
+        found = found.unionByName(over_near_blocks(queries.select("id", "p", "block", "other"), blocks.points, nearest, schema))
+    order = Window.partitionBy("src").orderBy("distance", "dst")
+    ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return cut_lineage(ranked.select("src", "dst", "distance", "rank"))

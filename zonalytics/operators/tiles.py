@@ -1,7 +1,6 @@
 """Work on all pairs of points, one pair of bounded blocks at a time.
 
-Exact Ward trees, silhouettes and density clusters compare every point with
-every other.  ``over_tiles`` deals both sides into blocks of about ``rows``
+Exact Ward trees and silhouettes compare every point with every other.  ``over_tiles`` deals both sides into blocks of about ``rows``
 points and hands each pair of blocks to a NumPy function, which returns a
 few values a point (a nearest neighbour, sums, a count), never the pairs.
 """
