@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from zonalytics.functions.numeric import round_half_even
 from zonalytics.operators import clean, indicators
 from zonalytics.plans.analysis import AnalysisConfig, ZoneAnalysis, analysis_for
-from zonalytics.session import write_table, write_tables
+from zonalytics.session import cut_lineage, write_table, write_tables
 
 #: A folder of input tables, or an analysis begun with ``begin_analysis``.
 Tables = str | ZoneAnalysis
@@ -117,6 +117,45 @@ def smoothed_rates(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     return smooth(peopled.join(totals, "zone", "left").select("zone_id", "population", F.inline(cells)), a.weights)
 
 
+def rate_trends(spark: SparkSession, tables_dir: Tables) -> DataFrame:
+    """Whether the rates of every zone and category rise or fall over the years before the latest.
+
+    The population and rate of every single year are written to the table
+    ``yearly_rates`` beside the result's own.
+    """
+    from zonalytics.operators import trends
+
+    a = _a(spark, tables_dir)
+    totals = a.kept_totals.where(F.col("year") < F.lit(a.year))
+    years = sorted(r["year"] for r in totals.select("year").distinct().collect())
+    if not years:
+        schema = "zone string, category string, n_years int, first_rate double, last_rate double, slope double, s int, p double, trend string"
+        return spark.createDataFrame([], schema)
+    population = cut_lineage(trends.yearly_population(a.tables.figures, years))
+    rates = cut_lineage(trends.yearly_rates(totals, population, a.categories, years))
+    return write_tables(rate_trends=trends.rate_trends(rates), yearly_rates=rates)
+
+
+def nowcast_late_reports(spark: SparkSession, tables_dir: Tables) -> DataFrame:
+    """Incidents of every month known by now, and how many there will be once late reports are in."""
+    from zonalytics.operators.reports import nowcast
+
+    a = _a(spark, tables_dir)
+    return nowcast(a.tables.incidents, a.categories, a.excluded)
+
+
+def near_repeat_test(spark: SparkSession, tables_dir: Tables) -> DataFrame:
+    """Whether incidents follow each other in the same or a neighbouring zone more often than by chance."""
+    from zonalytics.operators import reports
+
+    a = _a(spark, tables_dir)
+    # Of several polygons with one name, the first stands for all its incidents.
+    places = a.spatial_features.groupBy("zone").agg(F.min("zone_id").alias("place"))
+    days = reports.count_current(a.tables.incidents, a.categories, a.excluded, day=reports.utc_day(F.col("reported_at")))
+    days = days.join(places, "zone").select("category", "place", "day", "n")
+    return reports.near_repeats(days, a.queen.select("src", "dst"), a.categories)
+
+
 def population_lookup(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     return _a(spark, tables_dir).rates_wide().select("zone", "population", "population_imputed")
 

@@ -6,8 +6,10 @@ pruning and filter push-down reach the Parquet scan.
 
 from __future__ import annotations
 
+from contextlib import suppress
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ POPULATION = "zone_population"
 CATALOG = "offence_catalog"
 EXCLUSIONS = "zone_exclusions"
 NAMES = (INCIDENTS, CSV_LINES, SHAPES, POPULATION, CATALOG, EXCLUSIONS)
+#: Yearly population figures, which a folder may lack; only rate trends need them.
+FIGURES = "population_figures"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -46,10 +50,13 @@ class TableSet:
         """List the files of all tables now."""
         for name in NAMES:
             self.table(name)
+        with suppress(AnalysisException):
+            self.table(FIGURES)
 
     def version(self) -> int:
         """A number that changes with the names, sizes or times of the tables' files; no file is read."""
         paths = [f"{self.root.rstrip('/')}/{name}.parquet" for name in NAMES]
+        paths[-1] = f"{self.root.rstrip('/')}/{{{EXCLUSIONS},{FIGURES}}}.parquet"  # fits with or without the figures
         files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
         mark = F.xxhash64("path", "length", "modificationTime")
         return files.agg(F.coalesce(F.bit_xor(mark), F.lit(0))).first()[0]
@@ -70,6 +77,10 @@ class TableSet:
     def population(self) -> DataFrame:
         return self.table(POPULATION)
 
+    @property
+    def figures(self) -> DataFrame:
+        return self.table(FIGURES)
+
     @property
     def catalog(self) -> DataFrame:
         return self.table(CATALOG)
