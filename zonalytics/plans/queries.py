@@ -1026,16 +1026,31 @@ def incremental_incident_totals(spark: SparkSession, tables_dir: Tables) -> Data
     return totals_table(spark, output).read()
 
 
+def _incident_files(tables_dir: Tables) -> str:
+    """The incident table as a stream's source."""
+    # the bracket makes a glob, which a file stream can watch, of the one table file
+    root = tables_dir.tables.root if isinstance(tables_dir, ZoneAnalysis) else tables_dir
+    return f"{root.rstrip('/')}/incident_records.parque[t]"
+
+
+def surge_alerts(spark: SparkSession, tables_dir: Tables) -> DataFrame:
+    """Stream all deliveries and return the weeks in which a zone had far more incidents than in the year before."""
+    from zonalytics.session import fresh_path
+    from zonalytics.streaming.surge_alerts import read_surge_alerts, start_surge_alerts
+
+    a, output = _a(spark, tables_dir), fresh_path(spark, "surge_alerts")
+    checkpoint = fresh_path(spark, "surge_alerts_checkpoint")
+    start_surge_alerts(spark, _incident_files(tables_dir), output, checkpoint, a.categories, a.excluded).awaitTermination()
+    return read_surge_alerts(spark, output)
+
+
 def current_incident_records(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     """Stream all deliveries of the incident table and return each record's current version."""
     from zonalytics.session import fresh_path
     from zonalytics.streaming.current_records import read_current_records, records_table, start_current_records
 
     output = fresh_path(spark, "current_records")
-    # the bracket makes a glob, which a file stream can watch, of the one table file
-    root = tables_dir.tables.root if isinstance(tables_dir, ZoneAnalysis) else tables_dir
-    source = f"{root.rstrip('/')}/incident_records.parque[t]"
-    start_current_records(spark, source, output, fresh_path(spark, "current_records_checkpoint")).awaitTermination()
+    start_current_records(spark, _incident_files(tables_dir), output, fresh_path(spark, "current_records_checkpoint")).awaitTermination()
     records_table(spark, output).compact()
     columns = ["record_id", "year", "zone", "category", "quantity", "reported_at", "loaded_at", "source_file", "narrative"]
     return read_current_records(spark, output).select(*columns, "n_deliveries")

@@ -23,14 +23,20 @@ ORDER = {
 RECORDS_SCHEMA = f"record_id bigint, version struct<{', '.join(f'{c}: {t}' for c, t in ORDER.items())}>, n_deliveries bigint"
 
 
-def _newest(rows: DataFrame) -> DataFrame:
+def newest_versions(rows: DataFrame) -> DataFrame:
     """One row per record: its greatest ``version`` (null lowest) and all its deliveries."""
     return rows.groupBy("record_id").agg(F.max("version").alias("version"), F.sum("n_deliveries").alias("n_deliveries"))
 
 
+def with_versions(rows: DataFrame) -> DataFrame:
+    """Delivered rows as (record_id, version, n_deliveries)."""
+    version = F.struct(*(F.col(c).cast(t).alias(c) for c, t in ORDER.items())).alias("version")
+    return rows.select("record_id", version, F.lit(1).cast("bigint").alias("n_deliveries"))
+
+
 def records_table(spark: SparkSession, output: str) -> KeyedTable:
     """(record_id, version, n_deliveries), one row for each record."""
-    return KeyedTable(spark, output, RECORDS_SCHEMA, _newest)
+    return KeyedTable(spark, output, RECORDS_SCHEMA, newest_versions)
 
 
 def start_current_records(
@@ -39,8 +45,7 @@ def start_current_records(
     """Process what ``source`` holds beyond the last run, then stop."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        version = F.struct(*(F.col(c).cast(t).alias(c) for c, t in ORDER.items())).alias("version")
-        records_table(spark, output).add(_newest(batch.select("record_id", version, F.lit(1).cast("bigint").alias("n_deliveries"))), batch_id)
+        records_table(spark, output).add(newest_versions(with_versions(batch)), batch_id)
 
     return start_stream(spark, source, checkpoint, upsert, max_files_per_trigger)
 

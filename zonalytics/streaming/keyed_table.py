@@ -55,11 +55,18 @@ class KeyedTable:
         if batches:
             self._write(self.read(), "version", max(batches))
 
-    def read(self) -> DataFrame:
-        """One row for each key, all complete batches included."""
+    def holds(self, batch_id: int) -> bool:
+        """Whether a complete attempt of the batch is in the table."""
+        version, batches = self._parts()
+        return batch_id in batches or (version is not None and int(_NAME.search(version)[2]) >= batch_id)
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """One row for each key, or for those in ``keys`` alone; all complete batches included."""
         version, batches = self._parts()
         paths = [*([version] if version else []), *batches.values()]
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         rows = self.spark.read.schema(self.schema).parquet(*paths)
+        if keys is not None:
+            rows = rows.join(keys, keys.columns, "left_semi")
         return self.merge(rows) if batches else rows
