@@ -1149,6 +1149,24 @@ def risk_model_run(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     )
 
 
+def map_tiles(spark: SparkSession, tables_dir: Tables) -> DataFrame:
+    """Zones, coverage and index of every web map tile from zoom 11 to 16.
+
+    The tiles themselves are written as GeoJSON to the folder ``tiles`` beside the result's own.
+    """
+    from zonalytics.operators import map_tiles as tiles
+    from zonalytics.session import fresh_path
+
+    a = _a(spark, tables_dir)
+    index = a.zone_table().select("zone_id", F.col("zone").alias("name"), "composite_index")
+    told = index.join(_local(spark, a).select("zone_id", "hotspot"), "zone_id", "left")
+    told = told.join(a.forest[0].select("zone_id", "predicted_tier"), "zone_id", "left")
+    folder = fresh_path(spark, "map_tiles")
+    parts = write_table(tiles.zone_parts(a.spatial_features.select("zone_id", "polygons")), "zone_parts", f"{folder}/zone_parts")
+    tiles.write_tiles(parts, told, f"{folder}/tiles")
+    return write_table(tiles.tile_summary(parts, index.select("zone_id", "composite_index")), "map_tiles", f"{folder}/map_tiles")
+
+
 def analyze_end_to_end(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     """The whole analysis: write GeoJSON and the bundle, return the enriched zone table."""
     a = _a(spark, tables_dir)
