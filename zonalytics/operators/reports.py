@@ -81,13 +81,18 @@ def nowcast(incidents: DataFrame, tracked: Sequence[str], excluded: Sequence[str
     )
 
 
-def _links(count: Column, partners: Column) -> list[Column]:
-    """Pairs of incidents, and ordered pairs of such pairs that share an incident.
+def _link_counts(rows: DataFrame, partners: dict[str, Column]) -> dict[str, dict[str, tuple[int, int]]]:
+    """By category and name of ``partners``: pairs of incidents, and ordered pairs of such pairs that share an incident.
 
-    ``count`` incidents have ``partners`` partners each.  Decimals keep the sums exact.
+    The ``n`` incidents of a row have that many partners each.  Decimals keep the sums exact.
     """
-    n, k = count.cast("decimal(12,0)"), partners.cast("decimal(12,0)")
-    return [F.coalesce(F.sum(n * k), F.lit(0)).alias("ends"), F.coalesce(F.sum(n * (k * (k - 1))), F.lit(0)).alias("forks")]
+    n = F.col("n").cast("decimal(12,0)")
+    sums = []
+    for name in partners:
+        k = F.col(name).cast("decimal(12,0)")
+        sums += [F.sum(n * k).alias(f"{name}_ends"), F.sum(n * (k * (k - 1))).alias(f"{name}_forks")]
+    found = rows.select("category", "n", *[c.alias(name) for name, c in partners.items()]).groupBy("category").agg(*sums)
+    return {r["category"]: {name: (int(r[f"{name}_ends"]) // 2, int(r[f"{name}_forks"])) for name in partners} for r in found.collect()}
 
 
 def _chance(n: int, near: tuple[int, int], soon: tuple[int, int]) -> tuple[float, float]:
@@ -132,7 +137,8 @@ def near_repeats(days: DataFrame, neighbors: DataFrame, categories: Sequence[str
 
     weeks = range(WEEKS)
     near = both.select("category", "n", *[around("n", timeline, w).alias(f"same{w}") for w in weeks], *[around("beside", timeline, w).alias(f"neighbour{w}") for w in weeks])
-    sums = [F.sum(exact(F.col("n")) * exact(F.col(f"same{w}") - (1 if w == 0 else 0))).alias(f"same{w}") for w in weeks]
+    sums = [F.sum("n").alias("n")]
+    sums += [F.sum(exact(F.col("n")) * exact(F.col(f"same{w}") - (1 if w == 0 else 0))).alias(f"same{w}") for w in weeks]
     sums += [F.sum(exact(F.col("n")) * exact(F.col(f"neighbour{w}"))).alias(f"neighbour{w}") for w in weeks]
     pairs = {r["category"]: r for r in near.groupBy("category").agg(*sums).collect()}
 
@@ -143,22 +149,18 @@ def near_repeats(days: DataFrame, neighbors: DataFrame, categories: Sequence[str
     by_day = days.groupBy("category", "day").agg(F.sum("n").alias("n"))
     calendar = Window.partitionBy("category").orderBy("day")  # one row a day
 
-    def shapes(rows: DataFrame, partners: Column) -> dict[str, tuple[int, int]]:
-        found = rows.select("category", "n", partners.alias("k")).groupBy("category").agg(*_links(F.col("n"), F.col("k")))
-        return {r["category"]: (int(r["ends"]) // 2, int(r["forks"])) for r in found.collect()}
-
-    near_shapes = {"same": shapes(places, F.col("n") - 1), "neighbour": shapes(places, F.col("m"))}
-    soon = [shapes(by_day, around("n", calendar, w) - (1 if w == 0 else 0)) for w in weeks]
-    totals = {r["category"]: r["n"] for r in days.groupBy("category").agg(F.sum("n").alias("n")).collect()}
+    near_links = _link_counts(places, {"same": F.col("n") - 1, "neighbour": F.col("m")})
+    soon_links = _link_counts(by_day, {f"week{w}": around("n", calendar, w) - (1 if w == 0 else 0) for w in weeks})
     rows = []
     for category in categories:
-        for band, shape in near_shapes.items():
+        total = pairs[category]["n"] if category in pairs else 0
+        for band in ("same", "neighbour"):
             for week in weeks:
                 seen, mean, deviation = 0, 0.0, 0.0
-                if totals.get(category, 0) > 1:
+                if total > 1:
                     # Within one place every pair is seen from both ends.
                     seen = int(pairs[category][f"{band}{week}"]) // (2 if band == "same" else 1)
-                    mean, deviation = _chance(totals[category], shape[category], soon[week][category])
+                    mean, deviation = _chance(total, near_links[category][band], soon_links[category][f"week{week}"])
                 ratio = seen / mean if mean else None
                 rows.append((category, band, week, seen, mean, deviation, ratio, (seen - mean) / deviation if deviation else None))
     schema = "category string, place_band string, week_lag int, pairs bigint, expected double, sd double, ratio double, z double"
