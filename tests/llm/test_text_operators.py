@@ -91,6 +91,13 @@ def test_fingerprint_links_are_complete(spark):
         assert near or list(found.values()).count(found.get(a)) <= 1
 
 
+def test_index_rows_stay_small(spark):
+    text = " ".join(f"w{i}" for i in range(20_000))
+    index = decontamination.build_index(spark.createDataFrame([(1, text), (2, text)], "doc_id bigint, text string"), "doc_id", "text")
+    sizes = [len(str(tuple(r))) for r in index.collect()]
+    assert sizes and max(sizes) < 1_000
+
+
 def test_benchmark_matches(spark, docs):
     items = [(1, ROWS[12][1]), (12, "w1 w2"), (3, None), (5, "one, TWO three"), (5, "nowhere to be found"), (7, ROWS[13][1][:90])]
     fold = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(t))

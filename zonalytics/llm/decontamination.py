@@ -1,9 +1,10 @@
 """Search of benchmark texts in a training corpus by a positional inverted index.
 
-The index is split by documents: each row holds a shard of some hundred
-thousand words, as the sorted list of its terms and, for each term, the
-ascending positions where it stands.  So a frequent word never gathers in
-one place, and adding documents only adds shards.
+The index is split by documents into shards of some hundred thousand words.
+Each holds the list of its terms and, for each term, the ascending positions
+where it stands.  So a frequent word never gathers in one place, and adding
+documents only adds shards.  Shards take megabytes each and lie in files,
+from which a worker reads one at a time; the index table tells where.
 
 Test windows are written in bounded blocks, and every shard answers one block
 after another, all its windows together.  For each window it starts
@@ -44,7 +45,16 @@ TASK_BYTES = 8_000_000
 #: Positions that are intersected at once.
 STEP = 2_000_000
 
-INDEX = "keys array<bigint>, starts array<int>, terms array<binary>, ends array<int>, positions array<int>"
+#: Columns of a shard: documents' keys and starts, terms, the end of each term's positions, and the positions.
+SHARD = pa.schema(
+    {
+        "keys": pa.list_(pa.int64()),
+        "starts": pa.list_(pa.int32()),
+        "terms": pa.list_(pa.binary()),
+        "ends": pa.list_(pa.int32()),
+        "positions": pa.list_(pa.int32()),
+    }
+)
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -78,7 +88,7 @@ class Windows:
 
 
 class Shard:
-    """One row of the index, ready for search."""
+    """One shard of the index, ready for search."""
 
     def __init__(self, keys, starts, terms, ends, positions):
         self.keys, self.starts, self.terms = keys, starts, terms
@@ -132,7 +142,11 @@ class Shard:
 
 
 def build_index(docs: DataFrame, key_col: str, text_col: str) -> DataFrame:
-    """Write the index of all words of ``docs`` and return it; ``key_col`` holds unique whole numbers."""
+    """Write the index of all words of ``docs``; ``key_col`` holds unique whole numbers.
+
+    Returns the folder, file and number within the file of every shard.
+    """
+    folder = fresh_path(docs.sparkSession, "word-index-shards")
 
     def shard(keys: list[int], texts: list[list[bytes]]) -> pa.RecordBatch:
         sizes = np.array([len(t) for t in texts], np.int64)
@@ -142,14 +156,11 @@ def build_index(docs: DataFrame, key_col: str, text_col: str) -> DataFrame:
         positions = np.arange(len(codes)) + np.repeat(np.arange(len(texts)) * GAP, sizes)
         order = np.argsort(codes, kind="stable")
         ends = np.cumsum(np.bincount(codes, minlength=len(numbers)))
-        columns = [
-            (keys, pa.int64()), (starts, pa.int32()), (list(numbers), pa.binary()),
-            (ends, pa.int32()), (positions[order], pa.int32()),
-        ]
-        lists = [pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), pa.array(v, k)) for v, k in columns]
-        return pa.RecordBatch.from_arrays(lists, ["keys", "starts", "terms", "ends", "positions"])
+        columns = [keys, starts, list(numbers), ends, positions[order]]
+        lists = [pa.ListArray.from_arrays([0, len(c)], pa.array(c, k.value_type)) for c, k in zip(columns, SHARD.types)]
+        return pa.RecordBatch.from_arrays(lists, schema=SHARD)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, texts, n = [], [], 0
         for batch in slices(batches):
             for key, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1))):
@@ -162,7 +173,23 @@ def build_index(docs: DataFrame, key_col: str, text_col: str) -> DataFrame:
         if keys:
             yield shard(keys, texts)
 
-    return save(docs.select(key_col, text_col).mapInArrow(run, INDEX), "word-index")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name, out = new_file(folder, ".shards")
+        n = 0
+        with out, pa.ipc.new_file(out, SHARD, options=pa.ipc.IpcWriteOptions(compression="lz4")) as file:
+            for n, one in enumerate(shards(batches), 1):
+                file.write_batch(one)
+        places = [pa.array([folder] * n, pa.string()), pa.array([name] * n, pa.string()), pa.array(range(n), pa.int32())]
+        yield pa.RecordBatch.from_arrays(places, ["folder", "file", "shard"])
+
+    return save(docs.select(key_col, text_col).mapInArrow(run, "folder string, file string, shard int"), "word-index")
+
+
+def read_shard(folder: str, name: str, number: int) -> Shard:
+    """A shard that ``build_index`` wrote to a file."""
+    with open_file(folder, name) as stream:
+        row = [column[0].values for column in pa.ipc.open_file(stream).get_batch(number)]
+        return Shard(*(c if k == 2 else c.to_numpy(zero_copy_only=False) for k, c in enumerate(row)))
 
 
 def write_windows(texts: DataFrame, folder: str, size: int) -> list[str]:
@@ -227,9 +254,8 @@ def search_index(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = lru_cache(maxsize=1)(lambda name: read_windows(folder, name))  # a single block is read once
         for batch in batches:
-            for i in range(batch.num_rows):
-                row = [batch.column(c)[i].values for c in range(5)]
-                shard = Shard(*(c if k == 2 else c.to_numpy(zero_copy_only=False) for k, c in enumerate(row)))
+            for place in zip(*(c.to_pylist() for c in batch.columns)):
+                shard = read_shard(*place)
                 starts = shard.starts
                 hit = np.zeros(shard.span + 1, np.int64)
                 names: list[list[set[str]]] = [[set() for _ in shard.keys] for _ in range(2)]
@@ -253,7 +279,8 @@ def search_index(
                 )
 
     schema = "key bigint, n_words bigint, n_hit bigint, items array<string>, near_items array<string>"
-    return index.mapInArrow(run, schema)
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return index.repartition(tasks).mapInArrow(run, schema)
 
 
 def match_documents(
