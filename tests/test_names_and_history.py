@@ -39,6 +39,13 @@ def test_nearest_names_equal_all_pairs(spark):
     assert set(map(tuple, got.collect())) == want
 
 
+def test_forms_of_names_are_not_broadcast(spark):
+    names, targets = (spark.createDataFrame([(n,) for n in side], "name string") for side in (["PRADO 1"], ["PRADOS 1", "PRADOS 2"]))
+    plan = nearest_names(names, targets)._jdf.queryExecution().sparkPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "form#" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 def test_missing_year_and_changed_class_end_a_streak(spark):
     rows = [(1, 2018, "a"), (1, 2019, "a"), (1, 2021, "a"), (1, 2022, "b"), (1, 2023, "a"), (2, 2019, "a")]
     got = with_streaks(spark.createDataFrame(rows, "zone_id bigint, year int, hotspot string"))

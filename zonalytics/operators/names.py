@@ -27,21 +27,19 @@ def nearest_names(names: DataFrame, targets: DataFrame) -> DataFrame:
     characters, if it holds the same digits in the same order.  ``n_nearest``
     counts the candidates at the smallest distance; ``suggestion`` is set if
     there is exactly one.  Two texts so close share a form with at most two
-    characters removed from each, so an equi-join on these forms finds every
-    candidate without comparing all pairs.
+    characters removed from each, so an equi-join on their digits and these
+    forms finds every candidate without comparing all pairs.
     """
+    digits = F.regexp_replace("name", r"\P{Nd}", "").alias("digits")
+    form = F.explode(_shortened(F.col("name"))).alias("form")
     longest = targets.agg(F.max(F.length("name"))).first()[0] or 0
     comparable = names.where(F.length("name") <= longest + MAX_EDITS)  # longer ones are near to none
-    left = comparable.select("name", F.explode(_shortened(F.col("name"))).alias("form"))
-    right = targets.select(F.col("name").alias("target"), F.explode(_shortened(F.col("name"))).alias("form"))
-    pairs = left.join(right, "form").select("name", "target").distinct()
-
-    def digits(name: str) -> Column:
-        return F.regexp_replace(name, r"\P{Nd}", "")
-
-    near = pairs.withColumn("edits", F.levenshtein("name", "target")).where(
-        F.col("edits").between(1, MAX_EDITS) & (digits("name") == digits("target"))
-    )
+    left = comparable.select("name", digits, form)
+    possible = targets.select("name", digits).join(comparable.select(digits).distinct(), "digits", "left_semi")
+    right = possible.select(F.col("name").alias("target"), "digits", form)
+    # a name has hundreds of forms, which Spark's size estimate leaves out: it would broadcast them all
+    pairs = left.join(right.hint("merge"), ["digits", "form"]).select("name", "target").distinct()
+    near = pairs.withColumn("edits", F.levenshtein("name", "target")).where(F.col("edits").between(1, MAX_EDITS))
     counted = near.groupBy("name", "edits").agg(F.count(F.lit(1)).alias("n"), F.min("target").alias("target"))
     best = counted.groupBy("name").agg(F.min(F.struct("edits", "n", "target")).alias("best"))
     only = F.col("best.n") == 1
