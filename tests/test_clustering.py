@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import random
+import statistics
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,6 +49,27 @@ def test_singleton_cluster_scores_zero(spark):
     assert got[2] == 0.0
 
 
+def test_silhouettes_of_many_labellings_in_blocks(spark):
+    """Each block returns one row a point, and close points far from the origin keep their exact distance."""
+    rnd = random.Random(8)
+    points = [[1e4 + rnd.choice([0, 1e-3, 5]), 1e4 + rnd.choice([0, 2e-3, 7])] for _ in range(60)]
+    pts = spark.createDataFrame(list(enumerate(points)), "zone_id bigint, features array<double>")
+    kinds = {k: [rnd.randrange(k) for _ in points] for k in (2, 4)}
+    labels = spark.createDataFrame([(i, c, k) for k, own in kinds.items() for i, c in enumerate(own)], "zone_id bigint, cluster int, k int")
+    want = {}
+    for k, own in kinds.items():
+        for i, p in enumerate(points):
+            means = {
+                c: statistics.mean(math.dist(p, q) for j, q in enumerate(points) if own[j] == c and j != i) for c in range(k)
+            }
+            a, b = means.pop(own[i]), min(means.values())
+            want[k, i] = (b - a) / max(a, b)
+    got = clustering.silhouette(pts, labels, ["k"], rows=20).collect()
+    assert {(r["k"], r["zone_id"]): r["silhouette"] for r in got} == pytest.approx(want, abs=1e-9)
+    some = pd.DataFrame({"zone_id": range(60), "features": points, "clusters": [[c] for c in kinds[4]]})
+    assert len(clustering._distance_sums(some, some, 4)) == 60
+
+
 def test_kmeans_fixed_point_and_numbering(spark):
     rnd = random.Random(1)
     rows = [(i, [rnd.gauss(c, 0.3), rnd.gauss(-c, 0.3)]) for i, c in enumerate([0, 5, 10] * 10)]
