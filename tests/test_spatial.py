@@ -133,6 +133,46 @@ def test_permutation_p_values_are_bounded(spark):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, local))
 
 
+def test_permutations_of_values_by_blocks(spark):
+    """Zones on a ring: products have the mean and spread of all permutations, from one block or several."""
+    from statistics import fmean, pvariance
+
+    n, p = 600, 200
+    z = [float(i * i % 37) for i in range(n)]
+    z = [x - fmean(z) for x in z]
+    vals = spark.createDataFrame([(i, [z[i], -2 * z[i]]) for i in range(n)], "zone_id bigint, z array<double>")
+    ring = [(i, (i + d) % n, 0.5) for i in range(n) for d in (1, -1)]
+    w = spark.createDataFrame(ring, "src bigint, dst bigint, weight double")
+    whole, parts = (
+        {r["perm"]: r["c"] for r in autocorrelation._permuted_products(vals, w, 2, n, p, 5, block).collect()} for block in (n, 301)
+    )
+    assert sorted(whole) == sorted(parts) == list(range(p))
+    for perm, (c, scaled) in whole.items():
+        assert parts[perm] == pytest.approx([c, scaled]) and scaled == pytest.approx(4 * c)
+    found = [c for c, _ in whole.values()]
+    # n products z_i z_j, each with mean -m2 / (n - 1) and about the variance (m2 / n) ** 2
+    m2 = sum(x * x for x in z)
+    assert fmean(found) == pytest.approx(-m2 * n / (n * (n - 1)), abs=4 * m2 / (n * p) ** 0.5)
+    assert pvariance(found) == pytest.approx(m2 * m2 / n, rel=0.3)
+
+
+def test_permutations_write_no_rows_of_their_own(spark, monkeypatch):
+    """Orders of the values grow with the zones, not with zones times permutations."""
+    sizes = []
+    indexed = autocorrelation.dense_index
+
+    def counted(df, key, out="pos"):
+        sizes.append(df.count())
+        return indexed(df, key, out)
+
+    monkeypatch.setattr(autocorrelation, "dense_index", counted)
+    n = 12_000
+    vals = spark.range(n).selectExpr("id as zone_id", "array(cast(id % 7 as double)) as y")
+    w = spark.range(n).selectExpr("id as src", f"(id + 1) % {n} as dst", "1.0D as weight")
+    test = autocorrelation.moran_permutation_test(vals, w, ["v"], permutations=100).first()
+    assert max(sizes) == n and 0 < test["p"] <= 0.5
+
+
 def test_local_p_values_do_not_depend_on_the_memory_bound(spark):
     """Zones on a ring: near the share of all pairs of other zones, and the same from one block of draws or several."""
     n, p = 60, 999
