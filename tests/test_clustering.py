@@ -6,6 +6,7 @@ import math
 import random
 import statistics
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -49,6 +50,21 @@ def test_singleton_cluster_scores_zero(spark):
     assert got[2] == 0.0
 
 
+@pytest.mark.parametrize("kinds", [3, 700])
+def test_distance_sums_of_equal_close_and_far_points(kinds):
+    """Few or many combinations of clusters; sums stay exact where points nearly coincide."""
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(900, 3))
+    x[50:90], x[90:120], x[200] = x[0], x[1] + 1e-7, 1e5
+    clusters = np.stack([np.arange(900) % kinds % 5, 5 + np.arange(900) % kinds % 7], axis=1)
+    points = pd.DataFrame({"zone_id": range(900), "features": list(x), "clusters": list(clusters)})
+    found = clustering._distance_sums(points[:300], points, 12)
+    distances = np.sqrt(((x[:300, None] - x[None]) ** 2).sum(axis=2))
+    want = np.stack([distances[:, (clusters == c).any(axis=1)].sum(axis=1) for c in range(12)], axis=1)
+    assert found["zone_id"].tolist() == list(range(300))
+    assert np.stack(found["sums"]) == pytest.approx(want, rel=1e-9)
+
+
 def test_silhouettes_of_many_labellings_in_blocks(spark):
     """Each block returns one row a point, and close points far from the origin keep their exact distance."""
     rnd = random.Random(8)
