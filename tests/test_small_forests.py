@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from zonalytics.operators.forest import BatchedForest, loo_folds
+from zonalytics.operators.forest import BatchedForest, all_zone_fold, loo_folds
 
 
 def test_both_ways_grow_the_same_trees(spark):
@@ -28,3 +28,13 @@ def test_held_out_rows_alone(spark):
     forest = BatchedForest(rows, loo_folds(rows), 2, 2, trees=12, depth=2, score_training=False).fit()
     found = forest.predictions().collect()
     assert sorted(r["zone_id"] for r in found) == list(range(10)) and not any(r["train"] for r in found)
+
+
+def test_large_folds_keep_one_row_for_each_zone(spark):
+    """What is written of a fold in parts does not grow with the trees."""
+    points = [(i, [float(i % 7), float(i % 5)], i % 7 // 4) for i in range(60)]
+    rows = spark.createDataFrame(points, "zone_id bigint, features array<double>, code int")
+    forest = BatchedForest(rows, all_zone_fold(rows), 2, 2, trees=20, depth=3, most_task_rows=25).fit()
+    assert forest.instances.count() == 60 and forest.splits.count() == 20
+    found = {r["zone_id"]: (r["code"], r["pred"]) for r in forest.predictions().collect()}
+    assert len(found) == 60 and all(code == pred for code, pred in found.values())
